@@ -16,8 +16,11 @@ MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun",
 # Two-digit years from this value up mean 19xx; below it 20xx.
 TWO_DIGIT_YEAR_PIVOT = 69
 
-_NUMERIC_DATE = r"^([0-9]{1,2})([/-])([0-9]{1,2})\2([0-9]{4}|[0-9]{2})$"
-_NAMED_DATE = r"^([0-9]{1,2})(?:\s+([A-Za-z]{3})\s+|-([A-Za-z]{3})-)([0-9]{4}|[0-9]{2})$"
+# The whole (trimmed) text must have one of the date shapes: day, then
+# '/m/' or '-m-' or ' b ' (white space runs) or '-b-', then the year.
+_DATE_SHAPE = (r"(?U)^[0-9]{1,2}(?:/[0-9]{1,2}/|-[0-9]{1,2}-|\s+[A-Za-z]{3}\s+|-[A-Za-z]{3}-)"
+               r"(?:[0-9]{4}|[0-9]{2})$")
+_DATE_SEPARATORS = r"(?U)[/\s-]+"
 
 
 def _col(c: Column | str) -> Column:
@@ -29,10 +32,6 @@ def strip_ws(c: Column | str) -> Column:
     return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
 
 
-def _int_group(text: Column, pattern: str, idx: int) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, idx), F.lit("")).try_cast("int")
-
-
 def parse_date(c: Column | str) -> Column:
     """Parse a day-first statement date; NULL when no format matches.
 
@@ -41,24 +40,27 @@ def parse_date(c: Column | str) -> Column:
     or two digits, Y four digits, y two digits (69-99 mean 19xx, 00-68 mean
     20xx), b an English month abbreviation in any case. Impossible calendar
     dates give NULL.
+
+    One regular-expression test of the whole shape, then one split into
+    day, month and year; words that do not start with a digit are rejected
+    before any regular expression runs.
     """
-    t = strip_ws(c)
+    raw = _col(c)
+    t = strip_ws(raw)
+    parts = F.split(t, _DATE_SEPARATORS)
     months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
                             for x in (F.lit(m), F.lit(i + 1))])
-    named_month = F.lower(F.coalesce(F.nullif(F.regexp_extract(t, _NAMED_DATE, 2), F.lit("")),
-                                     F.nullif(F.regexp_extract(t, _NAMED_DATE, 3), F.lit(""))))
-    day = F.coalesce(_int_group(t, _NUMERIC_DATE, 1), _int_group(t, _NAMED_DATE, 1))
-    month = F.coalesce(_int_group(t, _NUMERIC_DATE, 3), F.try_element_at(months, named_month))
-    year_text = F.coalesce(F.nullif(F.regexp_extract(t, _NUMERIC_DATE, 4), F.lit("")),
-                           F.nullif(F.regexp_extract(t, _NAMED_DATE, 4), F.lit("")))
+    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    month_text = F.try_element_at(parts, F.lit(2))
+    month = F.coalesce(month_text.try_cast("int"), F.try_element_at(months, F.lower(month_text)))
+    year_text = F.try_element_at(parts, F.lit(3))
     y = year_text.try_cast("int")
     year = (F.when(F.length(year_text) == 2,
                    F.when(y >= TWO_DIGIT_YEAR_PIVOT, y + 1900).otherwise(y + 2000))
             .otherwise(y))
     iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return (F.when(day.isNotNull() & month.isNotNull() & (year >= 1),
-                   F.try_to_date(iso, "yyyy-MM-dd"))
-            .cast("date"))
+    candidate = raw.rlike(r"(?U)^\s*[0-9]") & t.rlike(_DATE_SHAPE)
+    return F.when(candidate & (year >= 1), F.try_to_date(iso, "yyyy-MM-dd")).cast("date")
 
 
 def parse_amount(c: Column | str) -> Column:

@@ -23,7 +23,7 @@ TRANSACTION_COLUMNS = ["statement_id", "seq", "date", "narration", "ref_no", "va
 def word_transactions(table: WordTable) -> DataFrame:
     """Transactions of all word-layout statements, with bank, layout and page."""
     merged = merge_lines(table.table_lines())
-    return sequence_by_page(merged, ["page"], ["line"])
+    return sequence_by_page(merged, ["page"], ["line"], materialise=True)
 
 
 def extract_layout(table: WordTable, layout: str) -> DataFrame:

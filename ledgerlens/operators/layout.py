@@ -202,21 +202,24 @@ def _gap_tenths(layout: Column) -> Column:
     return expr
 
 
-def _with_gap_lines(words: DataFrame) -> DataFrame:
-    """Add ``line`` by the gap rule, per page.
-
-    y is top rounded half away from zero to a tenth of a point, held as
-    integer tenths so the comparison with the gap is exact. Consecutive words
-    in y order with a step above the gap start a new line; a running sum of
-    the starts numbers the lines from 1.
+def _with_lines(words: DataFrame) -> DataFrame:
+    """Add ``line`` per page: the grid rule for HDFC, the gap rule otherwise.
+
+    Gap rule: y is top rounded half away from zero to a tenth of a point,
+    held as integer tenths so the comparison with the gap is exact.
+    Consecutive words in y order with a step above the gap start a new line;
+    a running sum of the starts numbers the lines from 1. Both rules are one
+    projection over one window, so the words are read once.
     """
     y10 = (F.round(F.col("top").cast("decimal(20,6)"), 1) * 10).cast("long")
     w = Window.partitionBy(*PAGE).orderBy("_y10", "word_idx")
     prev = F.lag("_y10").over(w)
     starts = F.when(prev.isNull() | ((F.col("_y10") - prev) > _gap_tenths(F.col("layout"))), 1).otherwise(0)
+    gap_line = F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long")
     return (words.withColumn("_y10", y10)
             .withColumn("_start", starts)
-            .withColumn("line", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("long"))
+            .withColumn("line", F.when(F.col("layout") == F.lit(DEFAULT_LAYOUT), grid_line(F.col("top")))
+                        .otherwise(gap_line))
             .drop("_y10", "_start"))
 
 
@@ -231,9 +234,7 @@ class WordTable:
         self.pages = table_start(words, page_text)
         below = (words.join(self.pages.filter(F.col("header_top").isNotNull()), PAGE)
                  .filter(F.col("top") > F.col("header_top")))
-        grid = below.filter(F.col("layout") == F.lit(DEFAULT_LAYOUT)).withColumn("line", grid_line(F.col("top")))
-        gap = _with_gap_lines(below.filter(F.col("layout").isin(*LINE_GAPS.keys())))
-        self.words = _band_join(grid.unionByName(gap), layouts, "left")
+        self.words = _band_join(_with_lines(below), layouts, "left")
         self.layouts = layouts
 
     def lines(self) -> DataFrame:
@@ -249,14 +250,15 @@ class WordTable:
         hdfc = F.col("layout") == F.lit(DEFAULT_LAYOUT)
         k1 = F.when(hdfc, F.col("x0")).otherwise(F.col("top"))
         k2 = F.when(hdfc, F.lit(0.0)).otherwise(F.col("x0"))
-        iob_parsed = parse_date(F.regexp_replace("text", r"^[()]+|[()]+$", ""))
+        iob_date_word = (F.col("layout") == F.lit("IOB")) & (F.col("column_name") == F.lit("date"))
+        iob_parsed = F.when(iob_date_word, parse_date(F.regexp_replace("text", r"^[()]+|[()]+$", "")))
         aggs = [
             F.upper(F.array_join(F.transform(
                 F.sort_array(F.collect_list(F.struct("x0", "word_idx", "text"))), lambda x: x["text"]), ""))
             .alias("footer_text"),
             F.count("column_name").alias("banded_words"),
-            F.min_by(iob_parsed, F.when((F.col("column_name") == "date") & iob_parsed.isNotNull(),
-                                        F.struct("top", "x0", "word_idx"))).alias("iob_date"),
+            F.min_by(iob_parsed, F.when(iob_parsed.isNotNull(), F.struct("top", "x0", "word_idx")))
+            .alias("iob_date"),
         ]
         for out, names in CELL_COLUMNS.items():
             picked = F.collect_list(F.when(F.col("column_name").isin(*names),
@@ -351,13 +353,19 @@ def merge_lines(lines: DataFrame) -> DataFrame:
     return merged.select(*cols)
 
 
-def sequence_by_page(df: DataFrame, page_cols: list[str], order_cols: list[str]) -> DataFrame:
+def sequence_by_page(df: DataFrame, page_cols: list[str], order_cols: list[str],
+                     materialise: bool = False) -> DataFrame:
     """Number rows 1.. per statement in (page_cols, order_cols) order as ``seq``.
 
     Rows are numbered within each page (a bounded window); a statement-level
     prefix sum runs over the much smaller per-page row counts and is joined
     back, so a statement with very many rows is never one task's window.
+    The rows feed both the counts and the join; with ``materialise`` they
+    are checkpointed once (reliable checkpoint in the shared folder) so an
+    expensive upstream plan is not evaluated twice.
     """
+    if materialise:
+        df = df.checkpoint(eager=True)
     within = Window.partitionBy("statement_id", *page_cols).orderBy(*order_cols)
     numbered = df.withColumn("_n", F.row_number().over(within))
     counts = numbered.groupBy("statement_id", *page_cols).agg(F.count(F.lit(1)).alias("_c"))
