@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.parsing import sql_of, sql_string
 from ledgerlens.session import CONFIG_BROADCAST_MAX_ROWS, broadcast_if_small
 
 INCOME_FALLBACK = "Other Income"
@@ -39,20 +40,24 @@ def _compiled_rules(rules: DataFrame) -> list | None:
     return None if len(rows) > CONFIG_BROADCAST_MAX_ROWS else rows
 
 
-def category_expression(rows: list, text: Column, credit: Column) -> Column:
-    """CASE expression applying compiled rules in order."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    positive_credit = F.coalesce(credit, F.lit(0)) > 0
-    expr = None
+def category_expression(rows: list, text: str, credit: str) -> Column:
+    """One CASE expression applying compiled rules in order.
+
+    ``text`` and ``credit`` are column names (or SQL expression text)."""
+    lowered = f"lower(coalesce({sql_of(text)}, ''))"
+    positive_credit = f"coalesce({sql_of(credit)}, 0) > 0"
+    branches = []
     for r in rows:
         if r["keyword"] is None:
             continue
-        cond = lowered.contains(F.lit(r["keyword"]))
+        cond = f"contains({lowered}, {sql_string(r['keyword'])})"
         if r["requires_credit"]:
-            cond = cond & positive_credit
-        expr = F.when(cond, F.lit(r["category"])) if expr is None else expr.when(cond, F.lit(r["category"]))
-    fallback = fallback_category(credit)
-    return fallback if expr is None else expr.otherwise(fallback)
+            cond = f"{cond} AND {positive_credit}"
+        branches.append(f"WHEN {cond} THEN {sql_string(r['category'])}")
+    fallback = f"CASE WHEN {positive_credit} THEN {sql_string(INCOME_FALLBACK)} ELSE {sql_string(EXPENSE_FALLBACK)} END"
+    if not branches:
+        return F.expr(fallback)
+    return F.expr("CASE " + " ".join(branches) + f" ELSE {fallback} END")
 
 
 def keyword_matches(df: DataFrame, rules: DataFrame, text: str, credit: str) -> DataFrame:
@@ -73,7 +78,7 @@ def categorise(df: DataFrame, rules: DataFrame, text: str, credit: str,
     """
     rows = _compiled_rules(rules)
     if rows is not None:
-        return df.withColumn(out, category_expression(rows, F.col(text), F.col(credit)))
+        return df.withColumn(out, category_expression(rows, text, credit))
     best = (keyword_matches(df.select(*keys, text, credit), rules, text, credit)
             .groupBy(*keys)
             .agg(F.min(F.struct("_rule_rank", "_rule_category"))["_rule_category"].alias("_best")))

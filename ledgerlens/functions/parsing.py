@@ -1,7 +1,9 @@
 """Column expressions that parse printed statement values.
 
-All of them are built-in Spark expressions (regular expressions, ``try_*``
-casts), so they run inside whole-stage code generation.
+Builders take the input as a column name or SQL expression text and return
+one Spark SQL expression, parsed on the JVM in a single call. All of them are
+built-in expressions (regular expressions, ``try_*`` casts), so they run
+inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -18,21 +20,54 @@ TWO_DIGIT_YEAR_PIVOT = 69
 
 # The whole (trimmed) text must have one of the date shapes: day, then
 # '/m/' or '-m-' or ' b ' (white space runs) or '-b-', then the year.
-_DATE_SHAPE = (r"(?U)^[0-9]{1,2}(?:/[0-9]{1,2}/|-[0-9]{1,2}-|\s+[A-Za-z]{3}\s+|-[A-Za-z]{3}-)"
-               r"(?:[0-9]{4}|[0-9]{2})$")
-_DATE_SEPARATORS = r"(?U)[/\s-]+"
+DATE_SHAPE = (r"(?U)^[0-9]{1,2}(?:/[0-9]{1,2}/|-[0-9]{1,2}-|\s+[A-Za-z]{3}\s+|-[A-Za-z]{3}-)"
+              r"(?:[0-9]{4}|[0-9]{2})$")
+DATE_SEPARATORS = r"(?U)[/\s-]+"
+DATE_LEAD = r"(?U)^\s*[0-9]"
+OUTER_WHITE_SPACE = r"(?U)^\s+|\s+$"
 
 
-def _col(c: Column | str) -> Column:
-    return F.col(c) if isinstance(c, str) else c
+def sql_string(s: str | None) -> str:
+    """A Spark SQL string literal holding exactly ``s`` (NULL for None)."""
+    if s is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def strip_ws(c: Column | str) -> Column:
-    """Remove leading and trailing white space (Unicode-aware)."""
-    return F.regexp_replace(_col(c), r"(?U)^\s+|\s+$", "")
+def sql_of(c: str) -> str:
+    """SQL text of an input: a column name or an SQL expression."""
+    if isinstance(c, Column):
+        raise TypeError("pass a column name or SQL expression text")
+    return c
+
 
+def strip_ws_sql(x: str) -> str:
+    return f"regexp_replace({sql_of(x)}, {sql_string(OUTER_WHITE_SPACE)}, '')"
 
-def parse_date(c: Column | str) -> Column:
+
+def strip_ws(x: str) -> Column:
+    """Remove leading and trailing white space (Unicode-aware)."""
+    return F.expr(strip_ws_sql(x))
+
+
+def parse_date_sql(x: str) -> str:
+    x = sql_of(x)
+    t = strip_ws_sql(x)
+    parts = f"split({t}, {sql_string(DATE_SEPARATORS)})"
+    months = ", ".join(f"'{m}', {i + 1}" for i, m in enumerate(MONTH_ABBREVIATIONS))
+    day = f"try_cast(try_element_at({parts}, 1) AS INT)"
+    month_text = f"try_element_at({parts}, 2)"
+    month = f"coalesce(try_cast({month_text} AS INT), try_element_at(map({months}), lower({month_text})))"
+    year_text = f"try_element_at({parts}, 3)"
+    y = f"try_cast({year_text} AS INT)"
+    year = (f"CASE WHEN length({year_text}) = 2 THEN CASE WHEN {y} >= {TWO_DIGIT_YEAR_PIVOT} THEN {y} + 1900 "
+            f"ELSE {y} + 2000 END ELSE {y} END")
+    return (f"CASE WHEN {x} RLIKE {sql_string(DATE_LEAD)} AND {t} RLIKE {sql_string(DATE_SHAPE)} "
+            f"AND {year} >= 1 THEN try_to_date(format_string('%04d-%02d-%02d', {year}, {month}, {day}), "
+            f"'yyyy-MM-dd') END")
+
+
+def parse_date(x: str) -> Column:
     """Parse a day-first statement date; NULL when no format matches.
 
     Formats, first match wins after trimming: d/m/Y, d-m-Y, d/m/y, d-m-y,
@@ -42,28 +77,20 @@ def parse_date(c: Column | str) -> Column:
     dates give NULL.
 
     One regular-expression test of the whole shape, then one split into
-    day, month and year; words that do not start with a digit are rejected
-    before any regular expression runs.
+    day, month and year; texts that do not start with a digit are rejected
+    before the shape test runs.
     """
-    raw = _col(c)
-    t = strip_ws(raw)
-    parts = F.split(t, _DATE_SEPARATORS)
-    months = F.create_map(*[x for i, m in enumerate(MONTH_ABBREVIATIONS)
-                            for x in (F.lit(m), F.lit(i + 1))])
-    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
-    month_text = F.try_element_at(parts, F.lit(2))
-    month = F.coalesce(month_text.try_cast("int"), F.try_element_at(months, F.lower(month_text)))
-    year_text = F.try_element_at(parts, F.lit(3))
-    y = year_text.try_cast("int")
-    year = (F.when(F.length(year_text) == 2,
-                   F.when(y >= TWO_DIGIT_YEAR_PIVOT, y + 1900).otherwise(y + 2000))
-            .otherwise(y))
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    candidate = raw.rlike(r"(?U)^\s*[0-9]") & t.rlike(_DATE_SHAPE)
-    return F.when(candidate & (year >= 1), F.try_to_date(iso, "yyyy-MM-dd")).cast("date")
-
-
-def parse_amount(c: Column | str) -> Column:
+    return F.expr(parse_date_sql(x))
+
+
+def parse_amount_sql(x: str) -> str:
+    digits = f"regexp_replace(coalesce({sql_of(x)}, ''), '[^0-9.]', '')"
+    number = sql_string(r"^[0-9]*\.?[0-9]*$")
+    return (f"coalesce(try_cast(round(try_cast(CASE WHEN {digits} RLIKE {number} AND {digits} RLIKE '[0-9]' "
+            f"THEN {digits} END AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)), CAST(0 AS DECIMAL(18,2)))")
+
+
+def parse_amount(x: str) -> Column:
     """Parse a printed amount into a non-negative DECIMAL(18,2).
 
     Only digits and dots are kept, so signs, grouping commas, currency marks
@@ -71,12 +98,9 @@ def parse_amount(c: Column | str) -> Column:
     a number (two dots, a lone dot) gives 0; otherwise the value is rounded
     half up to two decimals.
     """
-    digits = F.regexp_replace(F.coalesce(_col(c), F.lit("")), r"[^0-9.]", "")
-    valid = digits.rlike(r"^[0-9]*\.?[0-9]*$") & digits.rlike(r"[0-9]")
-    value = F.round(F.when(valid, digits).try_cast("decimal(38,18)"), 2).try_cast("decimal(18,2)")
-    return F.coalesce(value, F.lit(0).cast("decimal(18,2)"))
+    return F.expr(parse_amount_sql(x))
 
 
 def to_money(c: Column | str) -> Column:
     """A stored amount (double or decimal) as DECIMAL(18,2)."""
-    return _col(c).try_cast("decimal(18,2)")
+    return (F.col(c) if isinstance(c, str) else c).try_cast("decimal(18,2)")

@@ -1,14 +1,18 @@
-"""Merchant names derived from narrations, and letter-run title casing."""
+"""Merchant names derived from narrations, and letter-run title casing.
+
+Builders take a column name or SQL expression text and return one Spark SQL
+expression.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.parsing import strip_ws
+from ledgerlens.functions.parsing import sql_of, sql_string, strip_ws_sql
 
 # A run of cased letters, or a run of anything else.
-_LETTER_RUNS = r"([\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+)"
+LETTER_RUNS = r"([\p{Lu}\p{Ll}\p{Lt}]+|[^\p{Lu}\p{Ll}\p{Lt}]+)"
 
 # Report-side merchant patterns, case-insensitive, tried in this order:
 # a leading UPI payee, a POS merchant anywhere, a NEFT/IMPS/RTGS payee anywhere.
@@ -24,37 +28,50 @@ WAREHOUSE_POS = r"^POS\s+([A-Z][A-Z0-9 &']+)"
 WAREHOUSE_TRANSFER = r"^(?:NEFT|IMPS|RTGS)[-/ :]+\S+[-/ :]+([A-Z][A-Z0-9 ]+)"
 
 
-def title_case(c: Column) -> Column:
+def title_case_sql(x: str) -> str:
+    x = sql_of(x)
+    return (f"CASE WHEN {x} IS NOT NULL THEN array_join(transform(regexp_extract_all({x}, "
+            f"{sql_string(LETTER_RUNS)}, 1), p -> concat(upper(substring(p, 1, 1)), lower(substring(p, 2)))), '') END")
+
+
+def title_case(x: str) -> Column:
     """Upper-case the first letter of each run of letters, lower-case the rest."""
-    pieces = F.regexp_extract_all(c, F.lit(_LETTER_RUNS), 1)
-    cased = F.transform(pieces, lambda p: F.concat(F.upper(F.substring(p, 1, 1)),
-                                                   F.lower(F.substring(p, 2, 1 << 30))))
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
+    return F.expr(title_case_sql(x))
 
 
-def _first_capture(text: Column, *patterns: str) -> Column:
-    return F.coalesce(*[F.nullif(F.regexp_extract(text, p, 1), F.lit("")) for p in patterns])
+def _first_capture(text: str, *patterns: str) -> str:
+    return "coalesce(" + ", ".join(f"nullif(regexp_extract({text}, {sql_string(p)}, 1), '')"
+                                   for p in patterns) + ")"
 
 
-def merchant_report(narration: Column) -> Column:
+def merchant_report_sql(narration: str) -> str:
+    s = strip_ws_sql(narration)
+    name = _first_capture(s, REPORT_UPI, REPORT_POS, REPORT_TRANSFER)
+    n = REPORT_MERCHANT_MAX_CHARS
+    return (f"CASE WHEN {name} IS NOT NULL THEN substring({title_case_sql(strip_ws_sql(name))}, 1, {n}) "
+            f"ELSE substring({s}, 1, {n}) END")
+
+
+def merchant_report(narration: str) -> Column:
     """Merchant name as the statement report shows it.
 
     The first matching payee pattern gives the name, trimmed, title-cased and
     cut to 40 characters; without a match the stripped narration's first 40
     characters are used unchanged.
     """
-    s = strip_ws(narration)
-    name = _first_capture(s, REPORT_UPI, REPORT_POS, REPORT_TRANSFER)
-    return (F.when(name.isNotNull(),
-                   F.substring(title_case(strip_ws(name)), 1, REPORT_MERCHANT_MAX_CHARS))
-            .otherwise(F.substring(s, 1, REPORT_MERCHANT_MAX_CHARS)))
+    return F.expr(merchant_report_sql(narration))
+
+
+def merchant_warehouse_sql(narration: str) -> str:
+    u = f"upper({sql_of(narration)})"
+    name = _first_capture(u, WAREHOUSE_UPI, WAREHOUSE_POS, WAREHOUSE_TRANSFER)
+    return title_case_sql(f"coalesce({name}, {u})")
 
 
-def merchant_warehouse(narration: Column) -> Column:
+def merchant_warehouse(narration: str) -> Column:
     """Merchant name as the warehouse stores it.
 
     Patterns run on the upper-cased, untrimmed narration; the fallback is the
     whole narration. The result is title-cased, never trimmed or cut.
     """
-    u = F.upper(narration)
-    return title_case(F.coalesce(_first_capture(u, WAREHOUSE_UPI, WAREHOUSE_POS, WAREHOUSE_TRANSFER), u))
+    return F.expr(merchant_warehouse_sql(narration))

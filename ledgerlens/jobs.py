@@ -116,13 +116,13 @@ def normalise_dates(spark: SparkSession, root: str) -> DataFrame:
     words = _t(spark, root, "statement_words").select("text")
     cells = _t(spark, root, "statement_cells").select(F.try_element_at("cells", F.lit(2)).alias("text"))
     texts = words.unionByName(cells).filter(F.col("text").isNotNull()).distinct()
-    return texts.select("text", parse_date(F.col("text")).alias("parsed_date"))
+    return texts.select("text", parse_date("text").alias("parsed_date"))
 
 
 def normalise_amounts(spark: SparkSession, root: str) -> DataFrame:
     cells = _t(spark, root, "statement_cells").filter(F.col("cells").isNotNull())
     texts = cells.select(F.explode(F.array(*[F.try_element_at("cells", F.lit(i)) for i in (6, 7, 8)])).alias("text"))
-    return texts.distinct().select("text", parse_amount(F.col("text")).alias("amount"))
+    return texts.distinct().select("text", parse_amount("text").alias("amount"))
 
 
 # ---- report path -------------------------------------------------------------
@@ -142,12 +142,12 @@ def dedupe_statement(spark: SparkSession, root: str) -> DataFrame:
 
 def merchant_report(spark: SparkSession, root: str) -> DataFrame:
     n = _t(spark, root, "raw_transactions").select("narration").filter(F.col("narration").isNotNull()).distinct()
-    return n.select("narration", merchant_report_expr(F.col("narration")).alias("merchant"))
+    return n.select("narration", merchant_report_expr("narration").alias("merchant"))
 
 
 def merchant_warehouse(spark: SparkSession, root: str) -> DataFrame:
     n = _t(spark, root, "raw_transactions").select("narration").distinct()
-    return n.select("narration", merchant_warehouse_expr(F.col("narration")).alias("merchant"))
+    return n.select("narration", merchant_warehouse_expr("narration").alias("merchant"))
 
 
 def categorise(spark: SparkSession, root: str) -> DataFrame:

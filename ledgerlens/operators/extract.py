@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.parsing import parse_amount, parse_date, strip_ws
+from ledgerlens.functions.parsing import parse_amount, parse_date, sql_string, strip_ws
 from ledgerlens.operators.layout import WordTable, detect_bank, merge_lines, sequence_by_page
 
 TRANSACTION_COLUMNS = ["statement_id", "seq", "date", "narration", "ref_no", "value_date",
@@ -31,8 +31,8 @@ def extract_layout(table: WordTable, layout: str) -> DataFrame:
     return word_transactions(table).filter(F.col("layout") == layout).select(*TRANSACTION_COLUMNS)
 
 
-def _cell(i: int):
-    return F.coalesce(F.try_element_at(F.col("cells"), F.lit(i)), F.lit(""))
+def _cell(i: int) -> str:
+    return f"coalesce(try_element_at(cells, {i}), '')"
 
 
 def extract_pnb(cells: DataFrame) -> DataFrame:
@@ -43,15 +43,15 @@ def extract_pnb(cells: DataFrame) -> DataFrame:
     NULL cells read as ''. The balance keeps digits, commas and dots and
     loses trailing dots ('Cr.'/'Dr.' suffixes).
     """
-    first, second = _cell(1), _cell(2)
-    header = first.contains("Txn") & first.contains("No")
-    date = parse_date(second)
-    balance_text = F.regexp_replace(
-        F.regexp_replace(F.regexp_replace(_cell(8), "\n", " "), r"[^0-9,.]", ""), r"\.+$", "")
+    first = _cell(1)
+    header = F.expr(f"contains({first}, 'Txn') AND contains({first}, 'No')")
+    date = parse_date(_cell(2))
+    balance_text = (f"regexp_replace(regexp_replace(replace({_cell(8)}, '\\n', ' '), '[^0-9,.]', ''), "
+                    f"{sql_string(r'[.]+$')}, '')")
     rows = (cells.filter(F.col("cells").isNotNull() & (F.size("cells") >= 7) & ~header & date.isNotNull())
             .select("statement_id", "page", "table_idx", "row_idx",
                     date.alias("date"),
-                    strip_ws(F.regexp_replace(_cell(3), "\n", " ")).alias("narration"),
+                    strip_ws(f"replace({_cell(3)}, '\\n', ' ')").alias("narration"),
                     strip_ws(first).alias("ref_no"),
                     date.alias("value_date"),
                     parse_amount(_cell(6)).alias("debit"),

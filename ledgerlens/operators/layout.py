@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.parsing import parse_amount, parse_date, strip_ws
+from ledgerlens.functions.parsing import parse_amount, parse_date, parse_date_sql, sql_string, strip_ws
 from ledgerlens.session import broadcast_if_small
 
 # Bank signatures in the order they are tested; the first one contained in the
@@ -99,13 +99,9 @@ def detect_bank(page_text: DataFrame, signatures: list[tuple[str, str]] = BANK_S
              .withColumn("_r", F.row_number().over(w))
              .filter(F.col("_r") <= 2))
     joined = first.groupBy("statement_id").agg(
-        F.upper(F.array_join(F.transform(F.sort_array(F.collect_list(F.struct("page", "text"))),
-                                         lambda p: p["text"]), " ")).alias("_t"))
-    bank = None
-    for sig, code in signatures:
-        cond = F.col("_t").contains(F.lit(sig))
-        bank = F.when(cond, F.lit(code)) if bank is None else bank.when(cond, F.lit(code))
-    return joined.select("statement_id", bank.otherwise(F.lit(UNKNOWN_BANK)).alias("bank"))
+        F.expr("upper(array_join(sort_array(collect_list(struct(page, text))).text, ' '))").alias("_t"))
+    branches = " ".join(f"WHEN contains(_t, {sql_string(sig)}) THEN {sql_string(code)}" for sig, code in signatures)
+    return joined.select("statement_id", F.expr(f"CASE {branches} ELSE {sql_string(UNKNOWN_BANK)} END").alias("bank"))
 
 
 def layout_of(bank: Column) -> Column:
@@ -131,7 +127,7 @@ def _header_candidates(words: DataFrame) -> DataFrame:
     already inside a layout's fallback zone.
     """
     text, x0, top, idx = F.col("text"), F.col("x0"), F.col("top"), F.col("word_idx")
-    is_date = parse_date(text).isNotNull()
+    is_date = parse_date("text").isNotNull()
     return words.groupBy(*PAGE).agg(
         F.min_by(top, F.when(text.isin("Date", "Narration"), idx)).alias("h_HDFC"),
         F.min_by(top, F.when((text == "Date") & (x0 < 50), idx)).alias("h_CUB"),
@@ -247,33 +243,27 @@ class WordTable:
         first date-column word, in (top, x0) order, that parses as a date once
         outer parentheses are removed.
         """
-        hdfc = F.col("layout") == F.lit(DEFAULT_LAYOUT)
-        k1 = F.when(hdfc, F.col("x0")).otherwise(F.col("top"))
-        k2 = F.when(hdfc, F.lit(0.0)).otherwise(F.col("x0"))
-        iob_date_word = (F.col("layout") == F.lit("IOB")) & (F.col("column_name") == F.lit("date"))
-        iob_parsed = F.when(iob_date_word, parse_date(F.regexp_replace("text", r"^[()]+|[()]+$", "")))
+        k1 = f"CASE WHEN layout = '{DEFAULT_LAYOUT}' THEN x0 ELSE top END"
+        k2 = f"CASE WHEN layout = '{DEFAULT_LAYOUT}' THEN 0D ELSE x0 END"
+        unparen = "regexp_replace(text, '^[()]+|[()]+$', '')"
+        iob = f"CASE WHEN layout = 'IOB' AND column_name = 'date' THEN {parse_date_sql(unparen)} END"
         aggs = [
-            F.upper(F.array_join(F.transform(
-                F.sort_array(F.collect_list(F.struct("x0", "word_idx", "text"))), lambda x: x["text"]), ""))
+            F.expr("upper(array_join(sort_array(collect_list(struct(x0, word_idx, text))).text, ''))")
             .alias("footer_text"),
             F.count("column_name").alias("banded_words"),
-            F.min_by(iob_parsed, F.when(iob_parsed.isNotNull(), F.struct("top", "x0", "word_idx")))
-            .alias("iob_date"),
+            F.expr(f"min_by({iob}, CASE WHEN {iob} IS NOT NULL THEN struct(top, x0, word_idx) END)").alias("iob_date"),
         ]
         for out, names in CELL_COLUMNS.items():
-            picked = F.collect_list(F.when(F.col("column_name").isin(*names),
-                                           F.struct(k1.alias("k1"), k2.alias("k2"), "word_idx", "text")))
-            aggs.append(F.array_join(F.transform(F.sort_array(picked), lambda x: x["text"]), " ").alias(out))
+            wanted = ", ".join(sql_string(n) for n in names)
+            picked = (f"collect_list(CASE WHEN column_name IN ({wanted}) THEN "
+                      f"named_struct('k1', {k1}, 'k2', {k2}, 'word_idx', word_idx, 'text', text) END)")
+            aggs.append(F.expr(f"array_join(sort_array({picked}).text, ' ')").alias(out))
         lines = self.words.groupBy("statement_id", "page", "line", "bank", "layout").agg(*aggs)
-        marker = None
+        branches = []
         for bank, markers in FOOTER_MARKERS.items():
-            hit = None
-            for m in markers:
-                c = F.col("footer_text").contains(F.lit(m))
-                hit = c if hit is None else hit | c
-            cond = F.col("layout") == F.lit(bank)
-            marker = F.when(cond, hit) if marker is None else marker.when(cond, hit)
-        lines = lines.withColumn("is_footer", F.coalesce(marker, F.lit(False)))
+            hit = " OR ".join(f"contains(footer_text, {sql_string(m)})" for m in markers)
+            branches.append(f"WHEN layout = {sql_string(bank)} THEN {hit}")
+        lines = lines.withColumn("is_footer", F.expr(f"coalesce(CASE {' '.join(branches)} END, false)"))
         cutoff = F.min(F.when(F.col("is_footer"), F.col("line"))).over(_page_window())
         return lines.withColumn("cutoff_line", cutoff)
 
@@ -315,14 +305,14 @@ def merge_lines(lines: DataFrame) -> DataFrame:
     """
     layout = F.col("layout")
     w = Window.partitionBy(*PAGE).orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    dated = F.when(layout == F.lit("IOB"), F.col("iob_date")).otherwise(parse_date(F.col("date_text")))
+    dated = F.when(layout == F.lit("IOB"), F.col("iob_date")).otherwise(parse_date("date_text"))
     merging = layout.isin(*CONTINUATION_FILLS.keys())
     staged = (lines.withColumn("_date", dated)
               .withColumn("_txn", F.sum(F.when(F.col("_date").isNotNull(), 1).otherwise(0)).over(w))
               .filter((F.col("_txn") > 0) & (merging | F.col("_date").isNotNull()))
               .select("statement_id", "page", "line", "bank", "layout", "_txn", "_date", "narration_text",
                       "ref_text", "value_date_text",
-                      *[parse_amount(F.col(f"{a}_text")).alias(a) for a in AMOUNTS]))
+                      *[parse_amount(f"{a}_text").alias(a) for a in AMOUNTS]))
     cont = F.col("_date").isNull()
     aggs = [
         F.min_by(F.struct("line", "_date", "narration_text", "ref_text", "value_date_text", *AMOUNTS),
@@ -333,16 +323,15 @@ def merge_lines(lines: DataFrame) -> DataFrame:
     for a in AMOUNTS:
         aggs.append(F.min_by(a, F.when(cont & (F.col(a) != 0), F.col("line"))).alias(f"_fill_{a}"))
     merged = staged.groupBy("statement_id", "page", "bank", "layout", "_txn").agg(*aggs)
-    narration = F.concat(F.col("_open.narration_text"),
-                         F.array_join(F.transform("_more", lambda m: F.concat(F.lit(" "), m["narration_text"])), ""))
+    narration = F.expr("concat_ws(' ', _open.narration_text, _more.narration_text)")
     date = F.col("_open._date")
     gap_layout = layout.isin("CUB", "IOB")
     cols = [F.col("statement_id"), F.col("page"), F.col("bank"), F.col("layout"),
             F.col("_open.line").alias("line"), date.alias("date"), narration.alias("narration"),
-            F.when(layout == F.lit("CUB"), strip_ws(F.regexp_replace(F.col("_open.ref_text"), "-", "")))
+            F.when(layout == F.lit("CUB"), strip_ws("replace(_open.ref_text, '-', '')"))
             .otherwise(F.col("_open.ref_text")).alias("ref_no"),
             F.when(gap_layout, date)
-            .otherwise(F.coalesce(parse_date(F.col("_open.value_date_text")), date)).alias("value_date")]
+            .otherwise(F.coalesce(parse_date("_open.value_date_text"), date)).alias("value_date")]
     for a in AMOUNTS:
         v = F.col(f"_open.{a}")
         fills = F.lit(False)

@@ -58,17 +58,17 @@ def surrogate_keys(raw: DataFrame) -> DataFrame:
 def stage_transactions(raw: DataFrame) -> DataFrame:
     """Staged warehouse rows: one per kept raw row."""
     kept = dedupe_loads(raw)
-    ref = strip_ws(F.col("ref_no"))
+    ref = strip_ws("ref_no")
     return kept.select(
         transaction_id(F.col("account_id"), F.col("txn_date"), F.col("narration"),
                        F.col("debit"), F.col("credit")).alias("transaction_id"),
         "account_id", "statement_id", "seq", "txn_date", "value_date",
-        strip_ws(F.col("narration")).alias("narration"),
+        strip_ws("narration").alias("narration"),
         F.when(ref != "", ref).alias("ref_no"),
         to_money(F.coalesce("debit", F.lit(0.0))).alias("debit_amount"),
         to_money(F.coalesce("credit", F.lit(0.0))).alias("credit_amount"),
         to_money("balance").alias("balance"),
-        merchant_warehouse(F.col("narration")).alias("merchant"),
+        merchant_warehouse("narration").alias("merchant"),
         F.coalesce("bank_name", F.lit("UNKNOWN")).alias("bank_name"),
         "statement_period_start", "statement_period_end", "_loaded_at")
 

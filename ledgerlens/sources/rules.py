@@ -29,7 +29,7 @@ def load_category_rules(rules: DataFrame) -> DataFrame:
     The rule table is fixed-size configuration, so ranking it in one window
     partition is cheap.
     """
-    flag = F.lower(strip_ws(F.col("requires_credit")))
+    flag = F.lower(strip_ws("requires_credit"))
     order = Window.orderBy(F.col("priority").asc_nulls_last(), F.col("line_no").asc())
     return rules.select(
         F.row_number().over(order).cast("long").alias("rule_rank"),
