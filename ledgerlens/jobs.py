@@ -131,6 +131,12 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
     return report.enrich(report.ledger_from_raw(_t(spark, root, "raw_transactions")), _rules(spark, root))
 
 
+def _enriched_shared(spark: SparkSession, root: str) -> DataFrame:
+    """Enriched rows checkpointed once, for jobs that read them from several
+    branches (statistics, rankings, anomalies)."""
+    return _enriched(spark, root).checkpoint(eager=True)
+
+
 def category_rules_load(spark: SparkSession, root: str) -> DataFrame:
     return _rules(spark, root)
 
@@ -183,28 +189,28 @@ def spending_stats(spark: SparkSession, root: str) -> DataFrame:
 
 
 def statement_summary(spark: SparkSession, root: str) -> DataFrame:
-    return report.statement_summary(_enriched(spark, root))
+    return report.statement_summary(_enriched_shared(spark, root))
 
 
 def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
-    return report.detect_anomalies(_enriched(spark, root))
+    return report.detect_anomalies(_enriched_shared(spark, root))
 
 
 def anomaly_reasons(spark: SparkSession, root: str) -> DataFrame:
-    return report.anomaly_reasons(_enriched(spark, root))
+    return report.anomaly_reasons(_enriched_shared(spark, root))
 
 
 def statement_digest(spark: SparkSession, root: str) -> DataFrame:
-    return report.statement_digest(_enriched(spark, root))
+    return report.statement_digest(_enriched_shared(spark, root))
 
 
 def summary_messages(spark: SparkSession, root: str) -> DataFrame:
-    return report.summary_messages(report.statement_summary(_enriched(spark, root)))
+    return report.summary_messages(report.statement_summary(_enriched_shared(spark, root)))
 
 
 def summary_json(spark: SparkSession, root: str) -> DataFrame:
     """Writes one JSON document per statement and returns them."""
-    docs = report_batch.summary_json(report.statement_summary(_enriched(spark, root)))
+    docs = report_batch.summary_json(report.statement_summary(_enriched_shared(spark, root)))
     out = job_dir(spark, "summary_json")
     docs.write.mode("overwrite").json(out)
     return spark.read.schema("statement_id string, summary_json string").json(out)
@@ -212,7 +218,7 @@ def summary_json(spark: SparkSession, root: str) -> DataFrame:
 
 def report_tables(spark: SparkSession, root: str) -> DataFrame:
     """Writes the six report datasets; returns rows written per dataset and statement."""
-    enriched = _enriched(spark, root).checkpoint(eager=True)
+    enriched = _enriched_shared(spark, root)
     out = job_dir(spark, "report_tables")
     report_batch.write_reports(enriched, out)
     frames = [spark.read.parquet(f"{out}/{name}").groupBy("statement_id").agg(F.count(F.lit(1)).alias("rows"))
@@ -331,8 +337,7 @@ def merchant_category_history(spark: SparkSession, root: str) -> DataFrame:
 # ---- data quality ----------------------------------------------------------------
 
 def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    tables = warehouse_jobs.full_refresh_tables(_raw(spark, root), _rules(spark, root))
-    return warehouse_jobs.materialise(tables).as_dict()
+    return warehouse_jobs.full_refresh_tables(_raw(spark, root), _rules(spark, root), materialise=True).as_dict()
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -393,7 +398,7 @@ def model_explanations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_sql(spark: SparkSession, root: str) -> DataFrame:
-    tables = warehouse_jobs.materialise(warehouse_jobs.full_refresh_tables(_raw(spark, root), _rules(spark, root)))
+    tables = warehouse_jobs.full_refresh_tables(_raw(spark, root), _rules(spark, root), materialise=True)
     return warehouse_jobs.mart_sql(tables, SAMPLE_MART_QUESTION)
 
 

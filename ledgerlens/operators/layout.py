@@ -227,6 +227,9 @@ class WordTable:
     """
 
     def __init__(self, words: DataFrame, page_text: DataFrame, layouts: DataFrame):
+        # One shuffle of the words by page; the header search, the join back
+        # to the page rows and every later window reuse this partitioning.
+        words = words.repartition(*PAGE)
         self.pages = table_start(words, page_text)
         below = (words.join(self.pages.filter(F.col("header_top").isNotNull()), PAGE)
                  .filter(F.col("top") > F.col("header_top")))

@@ -160,17 +160,20 @@ def build_marts(staged: DataFrame, categorised: DataFrame, fact: DataFrame) -> W
                            agg_category_spend=marts.agg_category_spend(fact, cats))
 
 
-def full_refresh_tables(raw: DataFrame, rules: DataFrame) -> WarehouseTables:
-    """Every warehouse table rebuilt from the whole raw table."""
-    staged = stage_transactions(raw)
-    categorised = categorised_transactions(staged, rules)
-    return build_marts(staged, categorised, fact_transactions(categorised))
+def full_refresh_tables(raw: DataFrame, rules: DataFrame, materialise: bool = False) -> WarehouseTables:
+    """Every warehouse table rebuilt from the whole raw table.
 
-
-def materialise(tables: WarehouseTables) -> WarehouseTables:
-    """Checkpoint every table once (shared checkpoint folder) before the
-    checks and sinks scan them repeatedly."""
-    return WarehouseTables(**{k: v.checkpoint(eager=True) for k, v in tables.as_dict().items()})
+    With ``materialise`` the categorised rows and the fact are checkpointed
+    (shared checkpoint folder) once, so the dimensions, aggregates and the
+    checks that scan them repeatedly never recompute staging.
+    """
+    categorised = categorised_transactions(stage_transactions(raw), rules)
+    if materialise:
+        categorised = categorised.checkpoint(eager=True)
+    fact = fact_transactions(categorised)
+    if materialise:
+        fact = fact.checkpoint(eager=True)
+    return build_marts(categorised, categorised, fact)
 
 
 def write_tables(tables: WarehouseTables, folder: str) -> None:
