@@ -91,6 +91,13 @@ def statement_decode(admitted: DataFrame, decoder: Decoder) -> DataFrame:
     'reject' row carrying the error text. Split the result with
     :func:`decoded_tables`.
     """
+    fields = [f.name for f in DECODED_SCHEMA.fields]
+
+    def record(**values) -> dict:
+        rec = dict.fromkeys(fields)
+        rec.update(values)
+        return rec
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out: list[dict] = []
@@ -98,17 +105,17 @@ def statement_decode(admitted: DataFrame, decoder: Decoder) -> DataFrame:
                 try:
                     doc = decoder(bytes(body) if body is not None else b"")
                 except Exception as exc:  # a bad file must not fail the job
-                    out.append({"kind": "reject", "statement_id": sid, "text": f"decode_error: {exc}"})
+                    out.append(record(kind="reject", statement_id=sid, text=f"decode_error: {exc}"))
                     continue
                 for page, text in doc.get("pages", []):
-                    out.append({"kind": "page", "statement_id": sid, "page": page, "text": text})
+                    out.append(record(kind="page", statement_id=sid, page=page, text=text))
                 for page, idx, text, x0, top in doc.get("words", []):
-                    out.append({"kind": "word", "statement_id": sid, "page": page, "word_idx": idx,
-                                "text": text, "x0": float(x0), "top": float(top)})
+                    out.append(record(kind="word", statement_id=sid, page=page, word_idx=idx, text=text,
+                                      x0=float(x0), top=float(top)))
                 for page, table, row, cells in doc.get("cells", []):
-                    out.append({"kind": "cells", "statement_id": sid, "page": page, "table_idx": table,
-                                "row_idx": row, "cells": list(cells) if cells is not None else None})
-            yield pd.DataFrame(out, columns=[f.name for f in DECODED_SCHEMA.fields])
+                    out.append(record(kind="cells", statement_id=sid, page=page, table_idx=table, row_idx=row,
+                                      cells=list(cells) if cells is not None else None))
+            yield pd.DataFrame(out, columns=fields, dtype=object)
 
     return admitted.select("statement_id", "content").mapInPandas(run, DECODED_SCHEMA)
 
