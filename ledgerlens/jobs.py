@@ -21,7 +21,7 @@ from ledgerlens.functions.text import merchant_warehouse as merchant_warehouse_e
 from ledgerlens.functions.categories import categorise as categorise_rows
 from ledgerlens.operators import extract, incremental, layout, marts, quality, report, warehouse
 from ledgerlens.plans import report_batch, warehouse_jobs
-from ledgerlens.session import job_dir
+from ledgerlens.session import checkpoint, job_dir
 from ledgerlens.sources import files as file_ops
 from ledgerlens.sources.rules import load_category_rules
 from ledgerlens.sources.tables import read_table
@@ -134,7 +134,7 @@ def _enriched(spark: SparkSession, root: str) -> DataFrame:
 def _enriched_shared(spark: SparkSession, root: str) -> DataFrame:
     """Enriched rows checkpointed once, for jobs that read them from several
     branches (statistics, rankings, anomalies)."""
-    return _enriched(spark, root).checkpoint(eager=True)
+    return checkpoint(_enriched(spark, root))
 
 
 def category_rules_load(spark: SparkSession, root: str) -> DataFrame:

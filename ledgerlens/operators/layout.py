@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import parse_amount, parse_date, parse_date_sql, sql_string, strip_ws
-from ledgerlens.session import broadcast_if_small
+from ledgerlens.session import broadcast_if_small, checkpoint
 
 # Bank signatures in the order they are tested; the first one contained in the
 # upper-cased text of a statement's first two pages decides its bank.
@@ -357,7 +357,7 @@ def sequence_by_page(df: DataFrame, page_cols: list[str], order_cols: list[str],
     expensive upstream plan is not evaluated twice.
     """
     if materialise:
-        df = df.checkpoint(eager=True)
+        df = checkpoint(df)
     within = Window.partitionBy("statement_id", *page_cols).orderBy(*order_cols)
     numbered = df.withColumn("_n", F.row_number().over(within))
     counts = numbered.groupBy("statement_id", *page_cols).agg(F.count(F.lit(1)).alias("_c"))

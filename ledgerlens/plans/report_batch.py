@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.extract import extract_transactions
 from ledgerlens.operators.report import (ENRICHED_COLUMNS, category_summary, detect_anomalies, enrich,
                                          monthly_summary, statement_summary, top_merchants)
+from ledgerlens.session import checkpoint
 from ledgerlens.sources.files import statement_admission
 
 REPORT_COLUMNS = ["path", "statement_id", "status", "reject_reason", "bank", "total_spend", "total_income",
@@ -104,7 +105,7 @@ def statement_report_batch(inputs: StatementInputs, out_dir: str | None = None)
     tx = admitted_transactions(inputs, admission)
     enriched = enrich(ledger_from_extracted(tx), inputs.rules)
     if out_dir is not None:
-        enriched = enriched.checkpoint(eager=True)
+        enriched = checkpoint(enriched)
         write_reports(enriched, out_dir)
     banks = enriched.groupBy("statement_id").agg(F.max("bank_name").alias("bank"))
     return report_rows(admission, statement_summary(enriched), banks).select(*REPORT_COLUMNS)

@@ -21,6 +21,7 @@ from ledgerlens.operators.extract import extract_transactions
 from ledgerlens.operators.report import dedupe_statement, reason_text
 from ledgerlens.operators.warehouse import (anomaly_context, categorised_transactions, fact_transactions,
                                             stage_transactions)
+from ledgerlens.session import checkpoint
 from ledgerlens.sources.tables import RAW_TRANSACTIONS, conform
 
 MART_VIEWS = ["fct_transactions", "dim_date", "dim_merchant", "dim_category", "agg_monthly_summary",
@@ -169,10 +170,10 @@ def full_refresh_tables(raw: DataFrame, rules: DataFrame, materialise: bool = Fa
     """
     categorised = categorised_transactions(stage_transactions(raw), rules)
     if materialise:
-        categorised = categorised.checkpoint(eager=True)
+        categorised = checkpoint(categorised)
     fact = fact_transactions(categorised)
     if materialise:
-        fact = fact.checkpoint(eager=True)
+        fact = checkpoint(fact)
     return build_marts(categorised, categorised, fact)
 
 

@@ -67,6 +67,13 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` once in the shared checkpoint folder (reliable
+    checkpoint: survives executor loss) and cut its lineage."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = CONFIG_BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast a configuration table after checking its row count.
 
