@@ -146,6 +146,11 @@ def dedupe_statement(spark: SparkSession, root: str) -> DataFrame:
         "statement_id", "seq")
 
 
+def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
+    """Repeat groups collapsed by the statement de-duplication, for review."""
+    return report.duplicate_payments(report.ledger_from_raw(_t(spark, root, "raw_transactions")))
+
+
 def merchant_report(spark: SparkSession, root: str) -> DataFrame:
     n = _t(spark, root, "raw_transactions").select("narration").filter(F.col("narration").isNotNull()).distinct()
     return n.select("narration", merchant_report_expr("narration").alias("merchant"))
@@ -327,7 +332,9 @@ def fact_incremental(spark: SparkSession, root: str) -> DataFrame:
 def fact_full_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Overwrites a fact table with a full rebuild and returns its rows."""
     path = f"{job_dir(spark, 'fact_full_refresh')}/fact"
-    return warehouse_jobs.overwrite_fact(_raw(spark, root), _rules(spark, root), path)
+    fact = warehouse_jobs.overwrite_fact(_raw(spark, root), _rules(spark, root), path)
+    return fact.select("statement_id", "seq", "_loaded_at", "transaction_id", "account_id", "txn_date",
+                       "debit_amount", "credit_amount", "category", "is_anomaly")
 
 
 def merchant_category_history(spark: SparkSession, root: str) -> DataFrame:
