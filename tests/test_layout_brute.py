@@ -105,3 +105,49 @@ def test_extract_transactions(spark, case):
 
 def test_normalise_dates_examples():
     assert brute.parse_date("22/05/2026").isoformat() == "2026-05-22"
+
+
+def test_statement_report_batch(spark, case):
+    import re as _re
+    import brute_ledger as BL
+    files = [r.asDict() for r in read_table(spark, case["root"], "statement_files").collect()]
+    pnb_ids = {s for s, b in case["banks"].items() if b == "PNB"}
+    tx = [dict(t) for t in brute.transactions(case["built"])] + \
+        [dict(t, bank="PNB") for t in brute.pnb_transactions([c for c in case["cells"] if c["statement_id"] in pnb_ids])]
+    rules = BL.load_rules([r.asDict() for r in read_table(spark, case["root"], "category_rules").collect()])
+
+    def admission(f):
+        p, body = f["path"], f["content"]
+        if not p.lower().endswith(".pdf"):
+            return "not_pdf"
+        if f["length"] == 0 or not body:
+            return "empty"
+        if f["length"] > 20 * 1048576:
+            return "too_large"
+        if bytes(body[:5]) != b"%PDF-":
+            return "bad_header"
+        return None
+
+    admitted_ids = {_re.sub(r"\.[^.]*$", "", f["path"].rsplit("/", 1)[-1]) for f in files if admission(f) is None}
+    raw = [{"statement_id": t["statement_id"], "seq": t["seq"], "txn_date": t["date"], "narration": t["narration"],
+            "ref_no": t["ref_no"], "value_date": t["value_date"], "debit": float(t["debit"]),
+            "credit": float(t["credit"]), "balance": float(t["balance"]), "bank_name": t["bank"],
+            "_loaded_at": 0} for t in tx if t["statement_id"] in admitted_ids]
+    summaries = BL.summaries(BL.enriched(raw, rules))
+    bank_of = {t["statement_id"]: t["bank"] for t in tx}
+    want = []
+    for f in files:
+        sid = _re.sub(r"\.[^.]*$", "", f["path"].rsplit("/", 1)[-1])
+        reason = admission(f)
+        row = {"path": f["path"], "statement_id": sid, "status": "rejected", "reject_reason": reason, "bank": None,
+               "total_spend": None, "transactions": None, "anomalies": None, "top_category": None}
+        if reason is None:
+            if sid in summaries:
+                s = summaries[sid]
+                row.update(status="ok", bank=bank_of[sid], total_spend=s["total_spend"],
+                           transactions=s["transactions"], anomalies=s["anomalies"], top_category=s["top_category"])
+            else:
+                row.update(reject_reason="no_transactions")
+        want.append(row)
+    cols = list(want[0].keys())
+    assert spark_rows(jobs.statement_report_batch(spark, case["root"]), cols) == rows_of(want, cols)
