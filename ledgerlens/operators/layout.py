@@ -110,14 +110,22 @@ def layout_of(bank: Column) -> Column:
 
 
 def statement_banks(ids: DataFrame, page_text: DataFrame) -> DataFrame:
-    """statement_id, bank (detected, UNKNOWN when the statement has no page text)
-    and layout, for every statement id in ``ids``."""
+    """Add bank (detected; UNKNOWN without page text) and layout to rows
+    keyed by statement_id, such as one row per page. Joining the small
+    per-page rows (not the words) to the per-statement banks keeps the words
+    in their page partitioning."""
     detected = detect_bank(page_text)
-    return (ids.select("statement_id").distinct()
-            .join(detected, "statement_id", "left")
-            .select("statement_id",
-                    F.coalesce("bank", F.lit(UNKNOWN_BANK)).alias("bank"),
-                    layout_of(F.col("bank")).alias("layout")))
+    return (ids.join(detected, "statement_id", "left")
+            .withColumn("bank", F.coalesce("bank", F.lit(UNKNOWN_BANK)))
+            .withColumn("layout", layout_of(F.col("bank"))))
+
+
+def words_by_page(words: DataFrame) -> DataFrame:
+    """Words hash-partitioned by (statement_id, page), the partitioning every
+    page-level step reuses. Key columns are never NULL; stating it before the
+    shuffle lets every branch share one exchange."""
+    return (words.filter(F.col("statement_id").isNotNull() & F.col("page").isNotNull() & F.col("top").isNotNull())
+            .repartition(*PAGE))
 
 
 def _header_candidates(words: DataFrame) -> DataFrame:
@@ -155,11 +163,9 @@ def table_start(words: DataFrame, page_text: DataFrame) -> DataFrame:
     else the topmost fallback word's top minus 5, else NULL (the page then
     yields no transactions). PNB statements are skipped.
     """
-    pages = _header_candidates(words)
-    banks = statement_banks(pages, page_text).filter(F.col("layout") != F.lit("PNB"))
+    pages = statement_banks(_header_candidates(words), page_text).filter(F.col("layout") != F.lit("PNB"))
     header = F.coalesce(_select_by_layout("h"), _select_by_layout("f") - F.lit(FALLBACK_HEADER_OFFSET))
-    return (pages.join(banks, "statement_id")
-            .select("statement_id", "page", "bank", "layout", header.alias("header_top")))
+    return pages.select("statement_id", "page", "bank", "layout", header.alias("header_top"))
 
 
 def _band_join(words: DataFrame, layouts: DataFrame, how: str) -> DataFrame:
@@ -173,8 +179,9 @@ def _band_join(words: DataFrame, layouts: DataFrame, how: str) -> DataFrame:
 def assign_columns(words: DataFrame, page_text: DataFrame, layouts: DataFrame) -> DataFrame:
     """Every word of a word-layout statement with its layout column (NULL when
     x0 lies in no half-open band ``[x_start, x_end)``)."""
-    banks = statement_banks(words, page_text).filter(F.col("layout") != F.lit("PNB"))
-    tagged = words.join(banks, "statement_id")
+    words = words_by_page(words)
+    pages = statement_banks(words.select(*PAGE).distinct(), page_text).filter(F.col("layout") != F.lit("PNB"))
+    tagged = words.join(pages, PAGE)
     return (_band_join(tagged, layouts, "left")
             .select("statement_id", "page", "word_idx", F.col("layout").alias("bank"), "column_name"))
 
@@ -229,7 +236,7 @@ class WordTable:
     def __init__(self, words: DataFrame, page_text: DataFrame, layouts: DataFrame):
         # One shuffle of the words by page; the header search, the join back
         # to the page rows and every later window reuse this partitioning.
-        words = words.repartition(*PAGE)
+        words = words_by_page(words)
         self.pages = table_start(words, page_text)
         below = (words.join(self.pages.filter(F.col("header_top").isNotNull()), PAGE)
                  .filter(F.col("top") > F.col("header_top")))
