@@ -245,7 +245,9 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _categorised(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.categorised_transactions(_staged(spark, root), _rules(spark, root))
+    """Categorised staged rows, checkpointed once: the fact reads them twice
+    (rows and account statistics), and so do the marts built on it."""
+    return checkpoint(warehouse.categorised_transactions(_staged(spark, root), _rules(spark, root)))
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:

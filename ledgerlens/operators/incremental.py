@@ -23,7 +23,9 @@ Two forms of the same daily process:
 
 Windows run over per-(account, run) and per-(merchant, category, run)
 aggregates, never over raw rows, so a hot account or merchant costs one
-row per run, not one per transaction.
+row per run, not one per transaction. The categorised rows feed three
+branches (rows, first runs, statistics), so the replay checkpoints them
+once instead of de-duplicating the raw table three times.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ from ledgerlens.operators.marts import dominant_category
 from ledgerlens.operators.warehouse import (FACT_COLUMNS, FACT_Z, categorised_transactions, fact_transactions,
                                             stage_transactions)
 from ledgerlens.functions.keys import name_key
+from ledgerlens.session import checkpoint
 
 INCREMENTAL_COLUMNS = ["statement_id", "seq", "_loaded_at", "transaction_id", "account_id", "txn_date",
                        "merchant", "debit_amount", "credit_amount", "category", "is_anomaly", "inserted_at"]
@@ -58,7 +61,8 @@ def fact_increment(raw_visible: DataFrame, rules: DataFrame, existing_ids: DataF
 
 def replay_fact_increments(raw: DataFrame, rules: DataFrame, z: float = FACT_Z) -> DataFrame:
     """The fact table after every daily run, with inserted_at."""
-    cat = categorised_transactions(stage_transactions(raw), rules).withColumn("run_at", run_instant(F.col("_loaded_at")))
+    cat = checkpoint(categorised_transactions(stage_transactions(raw), rules)
+                     .withColumn("run_at", run_instant(F.col("_loaded_at"))))
     debit = F.when(F.col("debit_amount") > 0, F.col("debit_amount").cast("double"))
     per_run = cat.groupBy("account_id", "run_at").agg(
         F.count(debit).alias("n"), F.sum(debit).alias("s"), F.sum(debit * debit).alias("ss"))
