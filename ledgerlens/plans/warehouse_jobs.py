@@ -21,12 +21,15 @@ from ledgerlens.operators.extract import extract_transactions
 from ledgerlens.operators.report import dedupe_statement, reason_text
 from ledgerlens.operators.warehouse import (anomaly_context, categorised_transactions, fact_transactions,
                                             stage_transactions)
-from ledgerlens.session import checkpoint
+from ledgerlens.session import broadcast_if_small, checkpoint
 from ledgerlens.sources.tables import RAW_TRANSACTIONS, conform
 
 MART_VIEWS = ["fct_transactions", "dim_date", "dim_merchant", "dim_category", "agg_monthly_summary",
               "agg_category_spend"]
 MART_SQL_MAX_ROWS = 100
+# The per-load-day running totals are broadcast when they cover at most this
+# many days.
+LOAD_DAYS_BROADCAST_MAX = 100_000
 
 
 class DataQualityError(RuntimeError):
@@ -88,7 +91,7 @@ def raw_append_report(raw: DataFrame) -> DataFrame:
     days = days.withColumn("_before", F.coalesce(F.sum("_day_rows").over(before), F.lit(0))).drop("_day_rows")
     within = Window.partitionBy("_day").orderBy("_loaded_at", "statement_id").rowsBetween(
         Window.unboundedPreceding, 0)
-    return (loads.join(F.broadcast(days), "_day")
+    return (loads.join(broadcast_if_small(days, LOAD_DAYS_BROADCAST_MAX), "_day")
             .select("statement_id", "_loaded_at", "loaded_rows",
                     (F.col("_before") + F.sum("loaded_rows").over(within)).cast("long").alias("total_rows")))
 
