@@ -53,66 +53,81 @@ def _word_table(spark: SparkSession, root: str) -> layout.WordTable:
 # ---- layout reconstruction -------------------------------------------------
 
 def detect_bank(spark: SparkSession, root: str) -> DataFrame:
+    """Each statement's issuing bank from the upper-cased text of its first two pages."""
     return layout.detect_bank(_t(spark, root, "page_text"))
 
 
 def table_start(spark: SparkSession, root: str) -> DataFrame:
+    """Per word-layout page, the top of the table header (or the fallback position); NULL skips the page."""
     return layout.table_start(_t(spark, root, "statement_words"), _t(spark, root, "page_text")).select(
         "statement_id", "page", F.col("layout").alias("bank"), "header_top")
 
 
 def assign_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of a word-layout statement with its layout column by left edge (half-open bands)."""
     return layout.assign_columns(_t(spark, root, "statement_words"), _t(spark, root, "page_text"),
                                  _t(spark, root, "bank_layouts"))
 
 
 def lines_by_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every word's line on the fixed 8.6-point grid (halves to even)."""
     return layout.lines_by_grid(_t(spark, root, "statement_words"))
 
 
 def lines_by_gap(spark: SparkSession, root: str) -> DataFrame:
+    """Words below the header of gap-layout pages (CUB, IOB, SBI) with their line numbers."""
     return layout.lines_by_gap(_word_table(spark, root))
 
 
 def footer_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    """Per page, the first summary/footer line; it and everything below it are not transactions."""
     return _word_table(spark, root).footer_cutoff()
 
 
 def line_cells(spark: SparkSession, root: str) -> DataFrame:
+    """One row per table line with the joined text of each layout column."""
     return layout.line_cells(_word_table(spark, root))
 
 
 def merge_continuations(spark: SparkSession, root: str) -> DataFrame:
+    """HDFC-layout transactions: dated lines with their undated continuation lines merged in."""
     tx = extract.word_transactions(_word_table(spark, root)).filter(F.col("layout") == "HDFC")
     return tx.select("statement_id", "seq", "page", "narration", "debit", "credit", "balance")
 
 
 def extract_hdfc(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of statements read with the HDFC layout (also unknown banks)."""
     return extract.extract_layout(_word_table(spark, root), "HDFC")
 
 
 def extract_cub(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of City Union Bank statements."""
     return extract.extract_layout(_word_table(spark, root), "CUB")
 
 
 def extract_iob(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of Indian Overseas Bank statements."""
     return extract.extract_layout(_word_table(spark, root), "IOB")
 
 
 def extract_sbi(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of State Bank of India statements."""
     return extract.extract_layout(_word_table(spark, root), "SBI")
 
 
 def extract_pnb(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of Punjab National Bank statements from their ruled-table rows."""
     return extract.extract_pnb(_t(spark, root, "statement_cells"))
 
 
 def extract_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Every statement's transactions from its own bank's extractor, with the detected bank."""
     return extract.extract_transactions(_t(spark, root, "statement_words"), _t(spark, root, "statement_cells"),
                                         _t(spark, root, "page_text"), _t(spark, root, "bank_layouts"))
 
 
 def normalise_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct word and PNB date cell text with its parsed day-first date (NULL if none)."""
     words = _t(spark, root, "statement_words").select("text")
     cells = _t(spark, root, "statement_cells").select(F.try_element_at("cells", F.lit(2)).alias("text"))
     texts = words.unionByName(cells).filter(F.col("text").isNotNull()).distinct()
@@ -120,6 +135,7 @@ def normalise_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalise_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct PNB amount cell text with its parsed non-negative amount."""
     cells = _t(spark, root, "statement_cells").filter(F.col("cells").isNotNull())
     texts = cells.select(F.explode(F.array(*[F.try_element_at("cells", F.lit(i)) for i in (6, 7, 8)])).alias("text"))
     return texts.distinct().select("text", parse_amount("text").alias("amount"))
@@ -138,10 +154,12 @@ def _enriched_shared(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_rules_load(spark: SparkSession, root: str) -> DataFrame:
+    """The keyword rule file normalised and ranked in application order."""
     return _rules(spark, root)
 
 
 def dedupe_statement(spark: SparkSession, root: str) -> DataFrame:
+    """Identity of the rows each statement keeps after dropping repeats (first load only)."""
     return report.dedupe_statement(report.ledger_from_raw(_t(spark, root, "raw_transactions"))).select(
         "statement_id", "seq")
 
@@ -152,16 +170,19 @@ def duplicate_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merchant_report(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct narration with the merchant name the statement report shows."""
     n = _t(spark, root, "raw_transactions").select("narration").filter(F.col("narration").isNotNull()).distinct()
     return n.select("narration", merchant_report_expr("narration").alias("merchant"))
 
 
 def merchant_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct narration with the merchant name the warehouse stores."""
     n = _t(spark, root, "raw_transactions").select("narration").distinct()
     return n.select("narration", merchant_warehouse_expr("narration").alias("merchant"))
 
 
 def categorise(spark: SparkSession, root: str) -> DataFrame:
+    """The rule category of every raw row."""
     key = ["statement_id", "seq", "_loaded_at"]
     rows = (_t(spark, root, "raw_transactions")
             .groupBy(*key).agg(F.first(F.coalesce("narration", F.lit(""))).alias("narration"),
@@ -170,46 +191,57 @@ def categorise(spark: SparkSession, root: str) -> DataFrame:
 
 
 def clean_and_enrich(spark: SparkSession, root: str) -> DataFrame:
+    """Each statement's cleaned listing: de-duplicated rows with merchant and category."""
     return _enriched(spark, root).select(*report.ENRICHED_COLUMNS)
 
 
 def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Income, expense and net cash flow per statement and calendar month."""
     return report.monthly_summary(_enriched(spark, root))
 
 
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Money and transaction count per statement and category."""
     return report.category_summary(_enriched(spark, root))
 
 
 def top_merchants(spark: SparkSession, root: str) -> DataFrame:
+    """Each statement's ten merchants with the largest total debits."""
     return report.top_merchants(_enriched(spark, root))
 
 
 def debit_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each statement's positive-debit count, mean, population deviation and outlier threshold."""
     return report.debit_stats(_enriched(spark, root))
 
 
 def spending_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Each statement's nine spending measures."""
     return report.spending_stats(_enriched(spark, root))
 
 
 def statement_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Each statement's headline summary: spend, income, net flow, counts and top category."""
     return report.statement_summary(_enriched_shared(spark, root))
 
 
 def detect_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Each statement's debits far above its usual debit size."""
     return report.detect_anomalies(_enriched_shared(spark, root))
 
 
 def anomaly_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """A plain-language reason for each unusual debit of a statement."""
     return report.anomaly_reasons(_enriched_shared(spark, root))
 
 
 def statement_digest(spark: SparkSession, root: str) -> DataFrame:
+    """One nested digest per statement for question answering."""
     return report.statement_digest(_enriched_shared(spark, root))
 
 
 def summary_messages(spark: SparkSession, root: str) -> DataFrame:
+    """One Markdown-escaped chat digest message per statement."""
     return report.summary_messages(report.statement_summary(_enriched_shared(spark, root)))
 
 
@@ -255,78 +287,96 @@ def _fact(spark: SparkSession, root: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct id field set of the raw table with its stable transaction id."""
     return warehouse.surrogate_keys(_raw(spark, root))
 
 
 def dedupe_loads(spark: SparkSession, root: str) -> DataFrame:
+    """Identity of the raw rows kept after removing re-load repeats (earliest load wins)."""
     return warehouse.dedupe_loads(_raw(spark, root)).select("statement_id", "seq", "_loaded_at")
 
 
 def stage_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Staged warehouse rows: ids, trimmed text, decimal amounts, warehouse merchant."""
     return _staged(spark, root).select(*warehouse.STAGED_COLUMNS)
 
 
 def keyword_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every (staged row, rule) match, for auditing the categorisation."""
     return warehouse.staged_keyword_matches(_staged(spark, root), _rules(spark, root)).drop("_rule_rank")
 
 
 def categorised_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """Staged rows with their best-matching rule category."""
     return _categorised(spark, root).select(
         "statement_id", "seq", "_loaded_at", "transaction_id", "account_id", "txn_date", "merchant",
         "debit_amount", "credit_amount", "category")
 
 
 def fact_transactions(spark: SparkSession, root: str) -> DataFrame:
+    """The transaction fact, flagged against each account's whole debit history."""
     return _fact(spark, root)
 
 
 def anomaly_context(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged facts with the account's mean debit, as context for explanations."""
     return warehouse.anomaly_context(_fact(spark, root))
 
 
 def dim_date(spark: SparkSession, root: str) -> DataFrame:
+    """The calendar dimension from the first to the last staged date."""
     return marts.dim_date(_staged(spark, root))
 
 
 def dim_merchant(spark: SparkSession, root: str) -> DataFrame:
+    """The merchant dimension with counts and first and last dates."""
     return marts.dim_merchant(_staged(spark, root))
 
 
 def dim_category(spark: SparkSession, root: str) -> DataFrame:
+    """The observed categories with income/expense group."""
     return marts.dim_category(_categorised(spark, root))
 
 
 def agg_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Income, expense, net and count per account and calendar month."""
     return marts.agg_monthly_summary(_fact(spark, root), marts.dim_date(_staged(spark, root)))
 
 
 def agg_category_spend(spark: SparkSession, root: str) -> DataFrame:
+    """Money and count per account and category with the category group."""
     return marts.agg_category_spend(_fact(spark, root), marts.dim_category(_categorised(spark, root)))
 
 
 def dominant_category(spark: SparkSession, root: str) -> DataFrame:
+    """Each merchant's most frequent category."""
     return marts.dominant_category(_categorised(spark, root))
 
 
 def top_merchants_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's ten merchants with the largest total debits over the whole fact."""
     return marts.top_merchants_by_account(_fact(spark, root))
 
 
 def category_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly debit spend on one category (default Food & Dining) per account."""
     return marts.category_by_month(_fact(spark, root))
 
 
 def reload_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per statement: loads, raw rows and rows the warehouse discards as repeats."""
     return marts.reload_audit(_raw(spark, root))
 
 
 def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per rule: staged rows matched and decided; plus the two fallback categories."""
     return marts.rule_coverage(_staged(spark, root), _rules(spark, root))
 
 
 # ---- incremental tables --------------------------------------------------------
 
 def fact_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """The fact table after every daily run: only unseen ids inserted, flags frozen at insertion."""
     return incremental.replay_fact_increments(_raw(spark, root), _rules(spark, root)).select(
         *incremental.INCREMENTAL_COLUMNS)
 
@@ -340,6 +390,7 @@ def fact_full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merchant_category_history(spark: SparkSession, root: str) -> DataFrame:
+    """Validity history of each merchant's dominant category after every daily run."""
     return incremental.replay_history(_raw(spark, root), _rules(spark, root))
 
 
@@ -350,30 +401,37 @@ def _tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """NULL counts of the 24 declared not-null columns."""
     return quality.check_not_null(_tables(spark, root))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Duplicated values in the declared unique columns."""
     return quality.check_unique(_tables(spark, root))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Values outside the declared category and category-group domains."""
     return quality.check_accepted_values(_tables(spark, root))
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:
+    """Fact dimension keys without a dimension row."""
     return quality.check_relationships(_tables(spark, root))
 
 
 def check_debit_xor_credit(spark: SparkSession, root: str) -> DataFrame:
+    """Facts carrying both a debit and a credit."""
     return quality.check_debit_xor_credit(_fact(spark, root))
 
 
 def check_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the raw table's latest load is more than two days old."""
     return quality.check_freshness(_raw(spark, root), DEFAULT_NOW)
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Failure counts of all 36 declared data tests."""
     return quality.quality_report(_tables(spark, root))
 
 
@@ -397,16 +455,19 @@ def warehouse_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def explanations_sink(spark: SparkSession, root: str) -> DataFrame:
+    """Replaces an explanations table with one reason per flagged fact and returns it."""
     path = f"{job_dir(spark, 'explanations')}/explanations"
     warehouse_jobs.write_explanations(_fact(spark, root), path)
     return spark.read.parquet(path)
 
 
 def model_explanations(spark: SparkSession, root: str) -> DataFrame:
+    """One sentence per flagged fact from a language-model writer (template when none)."""
     return warehouse_jobs.model_explanations(warehouse.anomaly_context(_fact(spark, root)))
 
 
 def mart_sql(spark: SparkSession, root: str) -> DataFrame:
+    """A sample read-only question over the six marts (food spend by month), at most 100 rows."""
     tables = warehouse_jobs.full_refresh_tables(_raw(spark, root), _rules(spark, root), materialise=True)
     return warehouse_jobs.mart_sql(tables, SAMPLE_MART_QUESTION)
 
@@ -433,14 +494,17 @@ def raw_append(spark: SparkSession, root: str) -> DataFrame:
 # ---- uploads -----------------------------------------------------------------------
 
 def statement_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every statement PDF in the listing with its statement id."""
     return file_ops.statement_scan(_t(spark, root, "statement_files"))
 
 
 def statement_admission(spark: SparkSession, root: str) -> DataFrame:
+    """Each listed file accepted or rejected with the first failed rule."""
     return file_ops.statement_admission(_t(spark, root, "statement_files")).drop("modification_time")
 
 
 def statement_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected uploads per arrival day and reason."""
     return file_ops.statement_rejects(file_ops.statement_admission(_t(spark, root, "statement_files")))
 
 
@@ -452,5 +516,6 @@ def _statement_inputs(spark: SparkSession, root: str) -> report_batch.StatementI
 
 
 def statement_report_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Reports for every listed file (admit, extract, clean, summarise, flag, write)."""
     out = job_dir(spark, "reports")
     return report_batch.statement_report_batch(_statement_inputs(spark, root), out_dir=out)
