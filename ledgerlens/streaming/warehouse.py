@@ -4,11 +4,12 @@ Raw loads arrive as a stream in ``_loaded_at`` order. Each micro-batch
 appends its rows to the raw table (``raw/epoch=N``), then inserts the facts
 that the daily runs covered by everything received so far would have
 inserted and that are not yet in the fact table (``fact/epoch=N``), and
-refreshes the merchant category history. Because insertion is decided per
+refreshes the merchant category history and the marts. Because insertion is decided per
 daily run instant (see :mod:`ledgerlens.operators.incremental`), the fact
 rows do not depend on how loads are grouped into micro-batches. A retried
 epoch rewrites its own folders and reads only earlier epochs, so restarts
-from the checkpoint neither lose nor duplicate facts.
+from the checkpoint neither lose nor duplicate facts. After each batch the
+dimensions and aggregates are rebuilt into ``marts/epoch=N``.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.incremental import replay_fact_increments, replay_history
+from ledgerlens.operators.warehouse import categorised_transactions, stage_transactions
+from ledgerlens.plans.warehouse_jobs import build_marts
 from ledgerlens.sources.tables import RAW_TRANSACTIONS, conform
 
 POLL_INTERVAL = "1 minute"
@@ -45,6 +48,12 @@ def start_warehouse_stream(raw_stream: DataFrame, rules: DataFrame, warehouse: s
             candidates = candidates.join(existing.select("transaction_id").distinct(), "transaction_id", "left_anti")
         candidates.write.mode("overwrite").parquet(f"{warehouse}/fact/epoch={epoch}")
         replay_history(raw, rules).write.mode("overwrite").parquet(f"{warehouse}/history/epoch={epoch}")
+        fact = spark.read.parquet(f"{warehouse}/fact").filter(F.col("epoch") <= F.lit(epoch)).drop("epoch")
+        categorised = categorised_transactions(stage_transactions(raw), rules)
+        marts = build_marts(categorised, categorised, fact.drop("inserted_at"))
+        for name, df in marts.as_dict().items():
+            if name != "fact":
+                df.write.mode("overwrite").parquet(f"{warehouse}/marts/epoch={epoch}/{name}")
 
     writer = raw_stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=POLL_INTERVAL)
