@@ -340,12 +340,14 @@ def dim_category(spark: SparkSession, root: str) -> DataFrame:
 
 def agg_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Income, expense, net and count per account and calendar month."""
-    return marts.agg_monthly_summary(_fact(spark, root), marts.dim_date(_staged(spark, root)))
+    categorised = _categorised(spark, root)
+    return marts.agg_monthly_summary(warehouse.fact_transactions(categorised), marts.dim_date(categorised))
 
 
 def agg_category_spend(spark: SparkSession, root: str) -> DataFrame:
     """Money and count per account and category with the category group."""
-    return marts.agg_category_spend(_fact(spark, root), marts.dim_category(_categorised(spark, root)))
+    categorised = _categorised(spark, root)
+    return marts.agg_category_spend(warehouse.fact_transactions(categorised), marts.dim_category(categorised))
 
 
 def dominant_category(spark: SparkSession, root: str) -> DataFrame:
