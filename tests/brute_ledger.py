@@ -184,6 +184,7 @@ def summaries(rows):
 
 def reason(merchant, amount, date, mean, cat):
     ratio = float(amount) / mean
+    merchant, cat = merchant or "", cat or ""
     return (f"{merchant} — Rs. {round(amount):,} on {date.strftime('%d %b %Y')}. This is {ratio:.1f}x your "
             f"average spend of Rs. {round(mean):,}. Category: {cat}.")
 
