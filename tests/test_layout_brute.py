@@ -151,3 +151,27 @@ def test_statement_report_batch(spark, case):
         want.append(row)
     cols = list(want[0].keys())
     assert spark_rows(jobs.statement_report_batch(spark, case["root"]), cols) == rows_of(want, cols)
+
+
+def test_raw_landing(spark, case):
+    import datetime as _dt
+    pnb_ids = {s for s, b in case["banks"].items() if b == "PNB"}
+    tx = [dict(t) for t in brute.transactions(case["built"])] + \
+        [dict(t, bank="PNB") for t in brute.pnb_transactions([c for c in case["cells"] if c["statement_id"] in pnb_ids])]
+    kept = {}
+    for t in sorted(tx, key=lambda t: (t["statement_id"], t["seq"])):
+        k = (t["statement_id"], t["date"], t["narration"][:30], t["debit"], t["credit"])
+        kept.setdefault(k, t)
+    period = {}
+    for t in kept.values():
+        lo, hi = period.get(t["statement_id"], (t["date"], t["date"]))
+        period[t["statement_id"]] = (min(lo, t["date"]), max(hi, t["date"]))
+    want = [{"statement_id": t["statement_id"], "seq": t["seq"], "txn_date": t["date"], "narration": t["narration"],
+             "ref_no": t["ref_no"] or None, "value_date": t["value_date"], "debit": float(t["debit"]),
+             "credit": float(t["credit"]), "balance": float(t["balance"]), "bank_name": t["bank"],
+             "statement_period_start": period[t["statement_id"]][0],
+             "statement_period_end": period[t["statement_id"]][1],
+             "_loaded_at": _dt.datetime(2026, 1, 10)} for t in kept.values()]
+    cols = list(want[0].keys())
+    got = jobs.raw_landing(spark, case["root"])
+    assert spark_rows(got, cols) == rows_of(want, cols)
