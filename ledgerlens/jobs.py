@@ -27,7 +27,7 @@ from ledgerlens.sources.rules import load_category_rules
 from ledgerlens.sources.tables import read_table
 
 # Instant used as "now" and as the landing time when a job is run without one.
-DEFAULT_NOW = dt.datetime(2026, 1, 10, 0, 0, 0)
+DEFAULT_NOW = dt.datetime(2026, 1, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
 SAMPLE_MART_QUESTION = """
 SELECT account_id, date_trunc('month', txn_date) AS month, SUM(debit_amount) AS spend
 FROM fct_transactions

@@ -44,9 +44,16 @@ INCREMENTAL_COLUMNS = ["statement_id", "seq", "_loaded_at", "transaction_id", "a
 HISTORY_COLUMNS = ["merchant", "category", "valid_from", "valid_to"]
 
 
+SECONDS_PER_DAY = 86_400
+
+
 def run_instant(loaded_at) -> F.Column:
-    """The daily run that first sees a load: 00:00 UTC of the next day."""
-    return F.date_trunc("day", loaded_at) + F.expr("interval 1 day")
+    """The daily run that first sees a load: 00:00 UTC of the next day.
+
+    Computed on epoch seconds, so it does not depend on the session time zone.
+    """
+    day = F.floor(F.unix_seconds(loaded_at) / F.lit(SECONDS_PER_DAY))
+    return F.timestamp_seconds((day + 1) * F.lit(SECONDS_PER_DAY))
 
 
 def fact_increment(raw_visible: DataFrame, rules: DataFrame, existing_ids: DataFrame, run_at,

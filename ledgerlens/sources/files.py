@@ -58,10 +58,15 @@ def statement_admission(files: DataFrame, max_mb: int = MAX_UPLOAD_MB) -> DataFr
         reason.isNull().alias("admitted"), reason.alias("reject_reason"), "modification_time")
 
 
+def utc_date(ts: F.Column) -> F.Column:
+    """The UTC calendar date of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86_400)).cast("int"))
+
+
 def statement_rejects(admission: DataFrame) -> DataFrame:
     """Rejected uploads per UTC arrival day and reason: files and bytes."""
     return (admission.filter(~F.col("admitted"))
-            .groupBy(F.to_date("modification_time").alias("arrival_date"), "reject_reason")
+            .groupBy(utc_date(F.col("modification_time")).alias("arrival_date"), "reject_reason")
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
 
 

@@ -40,3 +40,17 @@ def test_partition_count_does_not_change_results(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a_rows == b_rows
+
+
+@pytest.mark.parametrize("name", ["fact_incremental", "merchant_category_history", "statement_rejects",
+                                  "check_freshness"])
+def test_session_time_zone_does_not_change_results(spark, sf001, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        utc_rows = spark_rows(getattr(jobs, name)(spark, sf001))
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        other_rows = spark_rows(getattr(jobs, name)(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc_rows == other_rows
