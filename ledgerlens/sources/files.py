@@ -22,7 +22,8 @@ PDF_MAGIC_HEX = "255044462D"  # the five bytes '%PDF-'
 def list_folder(spark: SparkSession, folder: str, recursive: bool = True) -> DataFrame:
     """A landing folder as a file listing (every file; admission filters)."""
     return (spark.read.format("binaryFile").option("recursiveFileLookup", str(recursive).lower())
-            .load(folder).select("path", "modification_time", "length", "content"))
+            .load(folder)
+            .select("path", F.col("modificationTime").alias("modification_time"), "length", "content"))
 
 
 def _file_name(path: F.Column) -> F.Column:
