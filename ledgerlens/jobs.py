@@ -185,8 +185,9 @@ def categorise(spark: SparkSession, root: str) -> DataFrame:
     """The rule category of every raw row."""
     key = ["statement_id", "seq", "_loaded_at"]
     rows = (_t(spark, root, "raw_transactions")
-            .groupBy(*key).agg(F.first(F.coalesce("narration", F.lit(""))).alias("narration"),
-                               F.first(F.coalesce("credit", F.lit(0.0))).alias("credit")))
+            .groupBy(*key).agg(F.min(F.struct(F.coalesce("narration", F.lit("")).alias("narration"),
+                                              F.coalesce("credit", F.lit(0.0)).alias("credit"))).alias("_r"))
+            .select(*key, "_r.narration", "_r.credit"))
     return categorise_rows(rows, _rules(spark, root), "narration", "credit", key).select(*key, "category")
 
 
