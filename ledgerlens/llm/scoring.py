@@ -62,6 +62,7 @@ class Filter:
         return (entries + np.uint64(probe) * (mixed(entries) | np.uint64(1))) % self.size
 
     def values(self, keys: np.ndarray) -> np.ndarray:
+        keys, back = np.unique(keys, return_inverse=True)
         found, left, level = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys)), 1
         while len(left):
             entries = mixed(keys[left] + np.uint64(level))
@@ -71,7 +72,7 @@ class Filter:
                 left, entries = left[there], entries[there]
             found[left] = level
             level += 1
-        return found
+        return found[back]
 
 
 def _levels(values: np.ndarray) -> np.ndarray:
