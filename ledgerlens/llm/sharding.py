@@ -87,9 +87,11 @@ def reshard(docs: DataFrame, old_shard: Column, size: Column, shards: int, block
     Every old shard is cut into ``blocks`` blocks by a hash of doc_id; only their
     sizes reach the driver, at most old shards x blocks of them. New shards get
     near equal bytes, and as few bytes as possible leave the shard they are in.
-    Repeated rows are kept; an empty table gives an empty result.
+    Repeated rows are kept; a null old shard is shard 0 and a null size 0; an empty
+    table gives an empty result.
     """
-    cut = docs.withColumns({"old_shard": old_shard.cast("int"), "__size": size.cast("long"),
+    cut = docs.withColumns({"old_shard": F.coalesce(old_shard.cast("int"), F.lit(0)),
+                            "__size": F.coalesce(size.cast("long"), F.lit(0)),
                             "__block": F.pmod(id_hash("doc_id"), F.lit(blocks)).cast("int")})
     sums = [tuple(r) for r in cut.groupBy("old_shard", "__block").agg(F.sum("__size"), F.count(F.lit(1))).collect()]
     to = place_blocks([s[:3] for s in sums], shards) if sums else []
