@@ -101,25 +101,79 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.lit(100 + percent) * F.col("common") >= F.lit(percent) * F.col("sizes")).select("a", "b")
 
 
+def compared(members: DataFrame, percent: int, volume: int = 1_000_000) -> DataFrame:
+    """Links between the sets of one family that pivots left apart, as pairs (a, b).
+
+    ``members``: family, id, component, shingles. Whoever isn't in the family's largest
+    component is compared with all members. Both sides are cut into chunks of about
+    ``volume`` n-grams, and each pair of chunks is one group of bounded size, in which
+    common n-grams are counted by matrix products. A group returns every id with the
+    smallest one it is connected to, not all its pairs.
+    """
+    parts = members.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles")).alias("volume"))
+    families = parts.groupBy("family").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("volume").alias("all"),
+                                           F.count(F.lit(1)).alias("parts")).where("parts > 1")
+    strays = parts.join(families, "family").where("component <> main.component").groupBy("family").agg(F.sum("volume").alias("stray"))
+    chunks = families.join(strays, "family").select(
+        "family", F.col("main.component").alias("main"), (F.col("stray") / volume + 1).cast("int").alias("rows"),
+        (F.col("all") / volume + 1).cast("int").alias("columns"))
+    dealt = members.join(chunks, "family")
+    row = dealt.where("component <> main").withColumns({
+        "i": F.pmod(F.xxhash64("id"), "rows").cast("int"), "j": F.explode(F.sequence(F.lit(0), F.col("columns") - 1)), "side": F.lit(0)})
+    column = dealt.withColumns({
+        "j": F.pmod(F.xxhash64("id"), "columns").cast("int"), "i": F.explode(F.sequence(F.lit(0), F.col("rows") - 1)), "side": F.lit(1)})
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, side = table["id"].to_numpy(), table["side"].to_numpy()
+        lists = table["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        owner = np.repeat(np.arange(len(ids)), sizes)
+        _, element, times = np.unique(lists.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        shared = times[element] > 1  # the others are in no intersection
+        owner, element = owner[shared], np.unique(element[shared], return_inverse=True)[1]
+        order = np.argsort(element, kind="stable")
+        owner, element = owner[order], element[order]
+        common = np.zeros((np.count_nonzero(side == 0), np.count_nonzero(side == 1)), dtype=np.float32)
+        for first in range(0, int(element[-1]) + 1 if len(element) else 0, 2048):
+            own = slice(*np.searchsorted(element, (first, first + 2048)))
+            there = np.zeros((len(ids), 2048), dtype=np.float32)
+            there[owner[own], element[own] - first] = 1
+            common += there[side == 0] @ there[side == 1].T
+        rows, columns = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+        linked = (100 + percent) * common.astype(np.int64) >= percent * (sizes[rows][:, None] + sizes[columns][None, :])
+        low, top = ids.copy(), np.iinfo(np.int64).max
+        while True:
+            over = np.where(linked, low[columns][None, :], top).min(axis=1, initial=top)
+            low[rows] = np.minimum(low[rows], over)
+            under = np.where(linked, low[rows][:, None], top).min(axis=0, initial=top)
+            if (under >= low[columns]).all():
+                break
+            low[columns] = np.minimum(low[columns], under)
+        apart = low != ids
+        return pa.table({"a": low[apart], "b": ids[apart]})
+
+    return row.union(column.select(*row.columns)).select("family", "i", "j", "side", "id", "shingles").groupBy(
+        "family", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """doc_id, n_shingles and component_id of every document.
 
     Two documents link when the Jaccard similarity of their ``words``-word n-gram sets
     is at least ``percent`` %; component_id is the smallest doc_id reachable by links.
-    Documents with equal sets are one from the start. In every group with a common
-    sketch key, each set is first compared with the group's smallest id alone; what is
-    connected by then needs no more comparing, and only sets of a group that are still
-    apart are compared with each other. A text without words links with nothing.
-    Rows that share a doc_id count as one document for links; each returns a row.
+    Documents with equal sets are one from the start. Of the sets with a common sketch
+    key, each is first compared with the smallest id alone. Sets that are connected by
+    then need no more comparing; the others of their family are compared with all of it.
+    A text without words links with nothing. Rows that share a doc_id count as one
+    document for links; each returns a row.
     """
     table = stored(sketches(docs, words, percent), "sketches")
-    equal = table.where("n_shingles > 0 and doc_id is not null").groupBy("name1", "name2").agg(F.min("doc_id").alias("id"))
-    equal = stored(equal, "equal")
+    equal = stored(table.where("n_shingles > 0 and doc_id is not null").groupBy("name1", "name2")
+                   .agg(F.min("doc_id").alias("id")), "equal")
     keys = table.join(equal.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
         F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
-    shared = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot < last").select("key", "pivot")
-    groups = stored(keys.join(shared, "key"), "groups")
-    stars = stored(groups.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct(), "stars")
+    pivots = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
+    stars = stored(keys.join(pivots, "key").where("id > a").select("a", F.col("id").alias("b")).distinct(), "stars")
 
     def sets_of(batches):
         for batch in batches:
@@ -127,18 +181,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 found = [shingles(t.as_py(), words).view(np.int64) for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
-    wanted = stars.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(sets_of, "doc_id long, shingles array<long>"), "sets").dropDuplicates(["doc_id"])
+    # Dealt by doc_id at every size: the ids grow with the documents.
+    family = components(stars)
+    sets = stored(docs.select(F.col("doc_id").cast("long"), "text").hint("merge").join(
+        family.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        .mapInArrow(sets_of, "doc_id long, shingles array<long>"), "sets")
     links = stored(verified(stars, sets, percent), "links")
-    joined = components(links)
-    member = groups.join(joined, "id", "left").select("key", "id", F.coalesce("component", "id").alias("component"))
-    apart = member.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    member = stored(member.join(apart, "key"), "apart")
-    one, two = (member.select("key", F.col("id").alias(x), F.col("component").alias(f"in_{x}")) for x in "ab")
-    rest = one.join(two, "key").where("a < b and in_a <> in_b").select("a", "b").distinct().join(stars, ["a", "b"], "left_anti")
-    more = verified(rest, sets, percent)
-    final = components(links.union(more))
+    members = (family.withColumnRenamed("component", "family").join(components(links), "id", "left")
+               .withColumn("component", F.coalesce("component", "id"))
+               .join(sets.withColumnRenamed("doc_id", "id"), "id"))
+    final = components(links.union(compared(members, percent)))
     named = equal.join(final, "id", "left").select("name1", "name2", F.coalesce("component", "id").alias("component_id"))
     return table.select("doc_id", "n_shingles", "name1", "name2").join(named, ["name1", "name2"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
