@@ -5,83 +5,44 @@ narration decides the category; credit-gated rules apply only to credits.
 Without a match, credits are 'Other Income' and everything else
 'Other Expense'.
 
-The rule table is small, fixed-size configuration. After a size check it is
-compiled into one CASE expression, so categorising is a map-side projection
-with no join or shuffle. Rule tables above the limit take the join path: a
-nested-loop join against the rules and a best-match aggregation.
+The rule table is configuration that people write by hand. At any length it is
+one constant array in the plan, so categorising is a projection without a join or
+shuffle.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.parsing import sql_of, sql_string
-from ledgerlens.session import CONFIG_BROADCAST_MAX_ROWS, broadcast_if_small
 
 INCOME_FALLBACK = "Other Income"
 EXPENSE_FALLBACK = "Other Expense"
 
 
-def fallback_category(credit: Column) -> Column:
-    return F.when(F.coalesce(credit, F.lit(0)) > 0, F.lit(INCOME_FALLBACK)).otherwise(F.lit(EXPENSE_FALLBACK))
-
-
-def rule_match(text: Column, credit: Column, keyword: Column, requires_credit: Column) -> Column:
-    """True when a rule matches: keyword is a substring of the lower-cased text,
-    and for credit-gated rules the credit is positive."""
-    return (F.lower(text).contains(keyword)
-            & (~requires_credit | (F.coalesce(credit, F.lit(0)) > 0)))
-
-
-def _compiled_rules(rules: DataFrame) -> list | None:
-    rows = (rules.select("rule_rank", "keyword", "requires_credit", "category")
-            .orderBy("rule_rank").limit(CONFIG_BROADCAST_MAX_ROWS + 1).collect())
-    return None if len(rows) > CONFIG_BROADCAST_MAX_ROWS else rows
-
-
-def category_expression(rows: list, text: str, credit: str) -> Column:
-    """One CASE expression applying compiled rules in order.
-
-    ``text`` and ``credit`` are column names (or SQL expression text)."""
-    lowered = f"lower(coalesce({sql_of(text)}, ''))"
-    positive_credit = f"coalesce({sql_of(credit)}, 0) > 0"
-    branches = []
-    for r in rows:
-        if r["keyword"] is None:
-            continue
-        cond = f"contains({lowered}, {sql_string(r['keyword'])})"
-        if r["requires_credit"]:
-            cond = f"{cond} AND {positive_credit}"
-        branches.append(f"WHEN {cond} THEN {sql_string(r['category'])}")
-    fallback = f"CASE WHEN {positive_credit} THEN {sql_string(INCOME_FALLBACK)} ELSE {sql_string(EXPENSE_FALLBACK)} END"
-    if not branches:
-        return F.expr(fallback)
-    return F.expr("CASE " + " ".join(branches) + f" ELSE {fallback} END")
+def matching_rules(rules: DataFrame, text: str, credit: str) -> Column:
+    """Array of all rules that match a row, in the order they are applied."""
+    names = ["rule_rank", "line_no", "priority", "category", "keyword", "requires_credit"]
+    rows = [r.asDict() for r in rules.select(*names).where("keyword is not null").orderBy("rule_rank").collect()]
+    table = F.from_json(F.lit(json.dumps(rows)), "array<struct<rule_rank:bigint,line_no:bigint,priority:bigint,"
+                                                 "category:string,keyword:string,requires_credit:boolean>>")
+    income = F.coalesce(F.col(credit), F.lit(0)) > 0
+    # The text is lower-cased once, as the only element of an outer array.
+    return F.transform(F.array(F.lower(F.coalesce(F.col(text), F.lit("")))), lambda t: F.filter(
+        table, lambda r: t.contains(r["keyword"]) & (~r["requires_credit"] | income)))[0]
 
 
 def keyword_matches(df: DataFrame, rules: DataFrame, text: str, credit: str) -> DataFrame:
     """Every (row, rule) pair where the rule matches the row."""
-    r = broadcast_if_small(rules.select(
-        F.col("rule_rank").alias("_rule_rank"), F.col("line_no"), F.col("priority"),
-        F.col("category").alias("_rule_category"), F.col("keyword").alias("_keyword"),
-        F.col("requires_credit").alias("_requires_credit")))
-    return df.join(r, rule_match(F.col(text), F.col(credit), F.col("_keyword"), F.col("_requires_credit")))
-
+    return df.withColumn("_rule", F.explode(matching_rules(rules, text, credit))).select(
+        *df.columns, F.col("_rule.rule_rank").alias("_rule_rank"), "_rule.line_no", "_rule.priority",
+        F.col("_rule.category").alias("_rule_category"))
 
-def categorise(df: DataFrame, rules: DataFrame, text: str, credit: str,
-               keys: list[str], out: str = "category") -> DataFrame:
-    """Add the rule category of each row as column ``out``.
 
-    ``keys`` must identify rows; they are used only by the join path for rule
-    tables too large to compile.
-    """
-    rows = _compiled_rules(rules)
-    if rows is not None:
-        return df.withColumn(out, category_expression(rows, text, credit))
-    best = (keyword_matches(df.select(*keys, text, credit), rules, text, credit)
-            .groupBy(*keys)
-            .agg(F.min(F.struct("_rule_rank", "_rule_category"))["_rule_category"].alias("_best")))
-    return (df.join(best, keys, "left")
-            .withColumn(out, F.coalesce(F.col("_best"), fallback_category(F.col(credit))))
-            .drop("_best"))
+def categorise(df: DataFrame, rules: DataFrame, text: str, credit: str, out: str = "category") -> DataFrame:
+    """Add the rule category of each row as column ``out``."""
+    categories = F.transform(matching_rules(rules, text, credit), lambda r: r["category"])
+    fallback = F.when(F.coalesce(F.col(credit), F.lit(0)) > 0, F.lit(INCOME_FALLBACK)).otherwise(F.lit(EXPENSE_FALLBACK))
+    return df.withColumn(out, F.concat(categories, F.array(fallback))[0])

@@ -188,7 +188,7 @@ def categorise(spark: SparkSession, root: str) -> DataFrame:
             .groupBy(*key).agg(F.min(F.struct(F.coalesce("narration", F.lit("")).alias("narration"),
                                               F.coalesce("credit", F.lit(0.0)).alias("credit"))).alias("_r"))
             .select(*key, "_r.narration", "_r.credit"))
-    return categorise_rows(rows, _rules(spark, root), "narration", "credit", key).select(*key, "category")
+    return categorise_rows(rows, _rules(spark, root), "narration", "credit").select(*key, "category")
 
 
 def clean_and_enrich(spark: SparkSession, root: str) -> DataFrame:
@@ -278,13 +278,12 @@ def _staged(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _categorised(spark: SparkSession, root: str) -> DataFrame:
-    """Categorised staged rows, checkpointed once: the fact reads them twice
-    (rows and account statistics), and so do the marts built on it."""
-    return checkpoint(warehouse.categorised_transactions(_staged(spark, root), _rules(spark, root)))
+    return warehouse.categorised_transactions(_staged(spark, root), _rules(spark, root))
 
 
 def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return warehouse.fact_transactions(_categorised(spark, root))
+    """The fact; it reads the categorised rows twice (rows and account sums), so they are stored once."""
+    return warehouse.fact_transactions(checkpoint(_categorised(spark, root)))
 
 
 def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
@@ -341,13 +340,13 @@ def dim_category(spark: SparkSession, root: str) -> DataFrame:
 
 def agg_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Income, expense, net and count per account and calendar month."""
-    categorised = _categorised(spark, root)
+    categorised = checkpoint(_categorised(spark, root))
     return marts.agg_monthly_summary(warehouse.fact_transactions(categorised), marts.dim_date(categorised))
 
 
 def agg_category_spend(spark: SparkSession, root: str) -> DataFrame:
     """Money and count per account and category with the category group."""
-    categorised = _categorised(spark, root)
+    categorised = checkpoint(_categorised(spark, root))
     return marts.agg_category_spend(warehouse.fact_transactions(categorised), marts.dim_category(categorised))
 
 
@@ -358,12 +357,12 @@ def dominant_category(spark: SparkSession, root: str) -> DataFrame:
 
 def top_merchants_warehouse(spark: SparkSession, root: str) -> DataFrame:
     """Each account's ten merchants with the largest total debits over the whole fact."""
-    return marts.top_merchants_by_account(_fact(spark, root))
+    return marts.top_merchants_by_account(_categorised(spark, root))
 
 
 def category_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Monthly debit spend on one category (default Food & Dining) per account."""
-    return marts.category_by_month(_fact(spark, root))
+    return marts.category_by_month(_categorised(spark, root))
 
 
 def reload_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -425,7 +424,7 @@ def check_relationships(spark: SparkSession, root: str) -> DataFrame:
 
 def check_debit_xor_credit(spark: SparkSession, root: str) -> DataFrame:
     """Facts carrying both a debit and a credit."""
-    return quality.check_debit_xor_credit(_fact(spark, root))
+    return quality.check_debit_xor_credit(_categorised(spark, root))
 
 
 def check_freshness(spark: SparkSession, root: str) -> DataFrame:
@@ -444,13 +443,12 @@ def warehouse_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
     """State after every daily run (replayed in one plan), tables written,
     and the declared tests evaluated on it with the incremental fact."""
     raw, rules = _raw(spark, root), _rules(spark, root)
-    staged = warehouse.stage_transactions(raw)
-    categorised = warehouse.categorised_transactions(staged, rules)
-    fact = incremental.replay_fact_increments(raw, rules).drop("inserted_at")
-    tables = warehouse_jobs.build_marts(staged, categorised, fact)
+    categorised = checkpoint(warehouse.categorised_transactions(warehouse.stage_transactions(raw), rules))
+    fact = checkpoint(incremental.fact_after_runs(categorised).drop("inserted_at"))
+    tables = warehouse_jobs.build_marts(categorised, categorised, fact)
     out = job_dir(spark, "warehouse")
     warehouse_jobs.write_tables(tables, out)
-    incremental.replay_history(raw, rules).write.mode("overwrite").parquet(f"{out}/history")
+    incremental.history_after_runs(categorised).write.mode("overwrite").parquet(f"{out}/history")
     stored = {name: spark.read.parquet(f"{out}/{name}") for name in tables.as_dict()}
     warehouse_jobs.write_explanations(stored["fact"], f"{out}/explanations")
     quality.quality_report(stored).write.mode("overwrite").parquet(f"{out}/quality_report")

@@ -37,6 +37,7 @@ from ledgerlens.operators.marts import dominant_category
 from ledgerlens.operators.warehouse import (FACT_COLUMNS, FACT_Z, categorised_transactions, fact_transactions,
                                             stage_transactions)
 from ledgerlens.functions.keys import name_key
+from ledgerlens.functions.outliers import debit_sums, is_unusual
 from ledgerlens.session import checkpoint
 
 INCREMENTAL_COLUMNS = ["statement_id", "seq", "_loaded_at", "transaction_id", "account_id", "txn_date",
@@ -56,40 +57,35 @@ def run_instant(loaded_at) -> F.Column:
     return F.timestamp_seconds((day + 1) * F.lit(SECONDS_PER_DAY))
 
 
-def fact_increment(raw_visible: DataFrame, rules: DataFrame, existing_ids: DataFrame, run_at,
-                   z: float = FACT_Z) -> DataFrame:
-    """Facts one run inserts: fact_transactions over the visible raw rows
+def fact_increment(categorised: DataFrame, existing_ids: DataFrame, run_at, z: float = FACT_Z) -> DataFrame:
+    """Facts one run inserts: fact_transactions over the visible categorised rows
     whose transaction_id is not in ``existing_ids`` (all of them, even when
     they share an id)."""
-    fact = fact_transactions(categorised_transactions(stage_transactions(raw_visible), rules), z)
+    fact = fact_transactions(categorised, z)
     fresh = fact.join(existing_ids.select("transaction_id").distinct(), "transaction_id", "left_anti")
     return fresh.withColumn("inserted_at", F.lit(run_at).cast("timestamp"))
 
 
 def replay_fact_increments(raw: DataFrame, rules: DataFrame, z: float = FACT_Z) -> DataFrame:
     """The fact table after every daily run, with inserted_at."""
-    cat = checkpoint(categorised_transactions(stage_transactions(raw), rules)
-                     .withColumn("run_at", run_instant(F.col("_loaded_at"))))
-    debit = F.when(F.col("debit_amount") > 0, F.col("debit_amount").cast("double"))
-    per_run = cat.groupBy("account_id", "run_at").agg(
-        F.count(debit).alias("n"), F.sum(debit).alias("s"), F.sum(debit * debit).alias("ss"))
+    return fact_after_runs(checkpoint(categorised_transactions(stage_transactions(raw), rules)), z)
+
+
+def fact_after_runs(categorised: DataFrame, z: float = FACT_Z) -> DataFrame:
+    """The fact table after every daily run, from stored categorised rows (read three times)."""
+    cat = categorised.withColumn("run_at", run_instant(F.col("_loaded_at")))
     upto = Window.partitionBy("account_id").orderBy("run_at").rowsBetween(Window.unboundedPreceding, 0)
-    stats = per_run.select(
-        "account_id", "run_at",
-        F.sum("n").over(upto).alias("cn"), F.sum("s").over(upto).alias("cs"), F.sum("ss").over(upto).alias("css"))
-    mean = F.col("cs") / F.col("cn")
-    stats = stats.select("account_id", "run_at", mean.alias("mean_debit"),
-                         F.sqrt(F.greatest(F.col("css") / F.col("cn") - mean * mean, F.lit(0.0))).alias("std_debit"))
+    sums = ["debit_n", "debit_s", "debit_q"]
+    stats = (cat.groupBy("account_id", "run_at").agg(*debit_sums("debit_amount"))
+             .select("account_id", "run_at", *[F.sum(c).over(upto).alias(c) for c in sums]))
     first_run = cat.groupBy("transaction_id").agg(F.min("run_at").alias("_first_run"))
     inserted = (cat.join(first_run, "transaction_id")
                 .filter(F.col("run_at") == F.col("_first_run"))
                 .join(stats, ["account_id", "run_at"], "left"))
-    flag = ((F.col("debit_amount") > 0)
-            & (F.col("debit_amount").cast("double") > F.col("mean_debit") + F.lit(z) * F.col("std_debit")))
     return inserted.select(
         *[c for c in FACT_COLUMNS if c not in ("merchant_key", "category_key", "is_anomaly")],
         name_key(F.col("merchant")).alias("merchant_key"), name_key(F.col("category")).alias("category_key"),
-        F.coalesce(flag, F.lit(False)).alias("is_anomaly"), F.col("run_at").alias("inserted_at"))
+        is_unusual("debit_amount", z).alias("is_anomaly"), F.col("run_at").alias("inserted_at"))
 
 
 def advance_history(history: DataFrame, dominant: DataFrame, run_at) -> DataFrame:
@@ -102,13 +98,13 @@ def advance_history(history: DataFrame, dominant: DataFrame, run_at) -> DataFram
     at = F.lit(run_at).cast("timestamp")
     closed = history.filter(F.col("valid_to").isNotNull())
     open_rows = history.filter(F.col("valid_to").isNull())
-    d = dominant.select("merchant", F.col("category").alias("_new"))
-    j = open_rows.join(d, "merchant", "full_outer")
-    changed = F.col("category").isNotNull() & F.col("_new").isNotNull() & ~F.col("category").eqNullSafe(F.col("_new"))
-    kept_open = j.filter(F.col("category").isNotNull()).select(
-        "merchant", "category", "valid_from",
-        F.when(changed, at).otherwise(F.col("valid_to")).alias("valid_to"))
-    opened = j.filter(F.col("_new").isNotNull() & (F.col("category").isNull() | changed)).select(
+    # A category may be NULL, so presence on either side has its own marker.
+    new = dominant.select("merchant", F.col("category").alias("_new"), F.lit(True).alias("_is_new"))
+    j = open_rows.withColumn("_is_open", F.lit(True)).join(new, "merchant", "full_outer")
+    changed = F.col("_is_open") & F.col("_is_new") & ~F.col("category").eqNullSafe(F.col("_new"))
+    kept_open = j.filter(F.col("_is_open")).select(
+        "merchant", "category", "valid_from", F.when(changed, at).otherwise(F.col("valid_to")).alias("valid_to"))
+    opened = j.filter(F.col("_is_new") & (F.col("_is_open").isNull() | changed)).select(
         "merchant", F.col("_new").alias("category"), at.alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"))
     return closed.select(*HISTORY_COLUMNS).unionByName(kept_open).unionByName(opened)
@@ -116,8 +112,12 @@ def advance_history(history: DataFrame, dominant: DataFrame, run_at) -> DataFram
 
 def replay_history(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """The merchant category history after every daily run."""
-    cat = (categorised_transactions(stage_transactions(raw), rules)
-           .filter(F.col("merchant").isNotNull())
+    return history_after_runs(categorised_transactions(stage_transactions(raw), rules))
+
+
+def history_after_runs(categorised: DataFrame) -> DataFrame:
+    """The merchant category history after every daily run, from categorised rows."""
+    cat = (categorised.filter(F.col("merchant").isNotNull())
            .withColumn("run_at", run_instant(F.col("_loaded_at"))))
     counts = cat.groupBy("merchant", "category", "run_at").agg(F.count(F.lit(1)).alias("n"))
     per_cat = Window.partitionBy("merchant", "category").orderBy("run_at").rowsBetween(Window.unboundedPreceding, 0)
@@ -126,8 +126,8 @@ def replay_history(raw: DataFrame, rules: DataFrame) -> DataFrame:
     best = counts.withColumn("_b", F.min(F.struct((-F.col("cum")).alias("neg"), "category")).over(upto))
     per_run = best.groupBy("merchant", "run_at").agg(F.first(F.col("_b.category")).alias("dominant"))
     order = Window.partitionBy("merchant").orderBy("run_at")
-    changes = (per_run.withColumn("_prev", F.lag("dominant").over(order))
-               .filter(F.col("_prev").isNull() | (F.col("_prev") != F.col("dominant"))))
+    changes = (per_run.withColumn("_prev", F.lag(F.struct("dominant")).over(order))
+               .filter(F.col("_prev").isNull() | ~F.col("_prev.dominant").eqNullSafe(F.col("dominant"))))
     return changes.select(
         "merchant", F.col("dominant").alias("category"), F.col("run_at").alias("valid_from"),
         F.lead("run_at").over(order).alias("valid_to"))

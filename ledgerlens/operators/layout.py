@@ -214,7 +214,7 @@ def _with_lines(words: DataFrame) -> DataFrame:
     a running sum of the starts numbers the lines from 1. Both rules are one
     projection over one window, so the words are read once.
     """
-    y10 = (F.round(F.col("top").cast("decimal(20,6)"), 1) * 10).cast("long")
+    y10 = F.round(F.round("top", 1) * 10).cast("long")
     w = Window.partitionBy(*PAGE).orderBy("_y10", "word_idx")
     prev = F.lag("_y10").over(w)
     starts = F.when(prev.isNull() | ((F.col("_y10") - prev) > _gap_tenths(F.col("layout"))), 1).otherwise(0)

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.keys import name_key
-from ledgerlens.operators.warehouse import ROW_KEY, dedupe_loads, staged_keyword_matches
+from ledgerlens.operators.warehouse import dedupe_loads
+from ledgerlens.functions.categories import EXPENSE_FALLBACK, INCOME_FALLBACK, matching_rules
 from ledgerlens.session import broadcast_if_small
 
 # Categories reported as income; every other category is an expense.
@@ -126,23 +127,15 @@ def reload_audit(raw: DataFrame) -> DataFrame:
 def rule_coverage(staged: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: staged rows it matches and rows it decides; plus the two
     fallback categories with the rows that fall back to them."""
-    matches = staged_keyword_matches(staged, rules)
-    matched = matches.groupBy("line_no").agg(F.count(F.lit(1)).alias("matched"))
-    best = matches.groupBy(*ROW_KEY).agg(F.min(F.struct("_rule_rank", "line_no")).alias("b"))
-    decided = best.groupBy(F.col("b.line_no").alias("line_no")).agg(F.count(F.lit(1)).alias("decided"))
-    per_rule = (rules.select("line_no", "priority", "category", "keyword")
-                .join(matched, "line_no", "left").join(decided, "line_no", "left")
-                .select("line_no", "priority", "category", "keyword",
-                        F.coalesce("matched", F.lit(0)).alias("matched"),
-                        F.coalesce("decided", F.lit(0)).alias("decided")))
-    unmatched = staged.select(*ROW_KEY, "credit_amount").join(best.select(*ROW_KEY), ROW_KEY, "left_anti")
-    fallback = unmatched.groupBy(
-        F.when(F.col("credit_amount") > 0, F.lit("Other Income")).otherwise(F.lit("Other Expense")).alias("category")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    both = (staged.sparkSession.createDataFrame([("Other Income",), ("Other Expense",)], "category string")
-            .join(fallback, "category", "left"))
-    fallback_rows = both.select(
-        F.lit(None).cast("long").alias("line_no"), F.lit(None).cast("long").alias("priority"), "category",
-        F.lit(None).cast("string").alias("keyword"),
-        F.coalesce("n", F.lit(0)).alias("matched"), F.coalesce("n", F.lit(0)).alias("decided"))
-    return per_rule.unionByName(fallback_rows)
+    fallback = F.when(F.col("credit_amount") > 0, F.lit(INCOME_FALLBACK)).otherwise(F.lit(EXPENSE_FALLBACK))
+    found = (staged.select("credit_amount", F.posexplode_outer(matching_rules(rules, "narration", "credit_amount")).alias("pos", "rule"))
+             .groupBy(F.col("rule.line_no").alias("_line"), F.when(F.col("rule").isNull(), fallback).alias("_fallback"))
+             .agg(F.count(F.lit(1)).alias("matched"), F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("decided")))
+    listed = rules.select("line_no", "priority", "category", "keyword", F.lit(None).cast("string").alias("fallback"))
+    spare = staged.sparkSession.createDataFrame(
+        [(None, None, c, None, c) for c in (INCOME_FALLBACK, EXPENSE_FALLBACK)],
+        "line_no long, priority long, category string, keyword string, fallback string")
+    return (listed.unionByName(spare)
+            .join(found, F.col("line_no").eqNullSafe(F.col("_line")) & F.col("fallback").eqNullSafe(F.col("_fallback")), "left")
+            .select("line_no", "priority", "category", "keyword", F.coalesce("matched", F.lit(0)).alias("matched"),
+                    F.coalesce("decided", F.lit(0)).alias("decided")))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.categories import categorise, keyword_matches
 from ledgerlens.functions.keys import name_key, transaction_id
+from ledgerlens.functions.outliers import debit_sums, is_unusual
 from ledgerlens.functions.parsing import strip_ws, to_money
 from ledgerlens.functions.text import merchant_warehouse
 
@@ -84,28 +85,14 @@ def staged_keyword_matches(staged: DataFrame, rules: DataFrame) -> DataFrame:
 def categorised_transactions(staged: DataFrame, rules: DataFrame) -> DataFrame:
     """Staged rows with the category of their best rule match (first in rule
     order), else 'Other Income' for credits and 'Other Expense' otherwise."""
-    return categorise(staged, rules, "narration", "credit_amount", ROW_KEY)
-
-
-def account_debit_stats(categorised: DataFrame) -> DataFrame:
-    """Per account: count, mean and population deviation of positive debits."""
-    d = F.when(F.col("debit_amount") > 0, F.col("debit_amount").cast("double"))
-    return categorised.groupBy("account_id").agg(
-        F.count(d).alias("n_debits"), F.avg(d).alias("mean_debit"), F.stddev_pop(d).alias("std_debit"))
-
-
-def score(df: DataFrame, z: float = FACT_Z) -> DataFrame:
-    """is_anomaly: a positive debit above the account's mean + z * deviation."""
-    flag = ((F.col("debit_amount") > 0)
-            & (F.col("debit_amount").cast("double") > F.col("mean_debit") + F.lit(z) * F.col("std_debit")))
-    return df.withColumn("is_anomaly", F.coalesce(flag, F.lit(False)))
+    return categorise(staged, rules, "narration", "credit_amount")
 
 
 def fact_transactions(categorised: DataFrame, z: float = FACT_Z) -> DataFrame:
     """The transaction fact: staged columns, category, dimension keys, flag
     scored against each account's whole history (no minimum count)."""
-    stats = account_debit_stats(categorised)
-    scored = score(categorised.join(stats, "account_id", "left"), z)
+    stats = categorised.groupBy("account_id").agg(*debit_sums("debit_amount"))
+    scored = categorised.join(stats, "account_id", "left").withColumn("is_anomaly", is_unusual("debit_amount", z))
     return scored.select(
         *[c for c in FACT_COLUMNS if c not in ("merchant_key", "category_key", "is_anomaly")],
         name_key(F.col("merchant")).alias("merchant_key"),

@@ -73,8 +73,11 @@ def summary_json(summary: DataFrame) -> DataFrame:
 def report_datasets(enriched: DataFrame) -> dict[str, DataFrame]:
     """The six per-statement report datasets, keyed by dataset name.
 
-    The transaction listing shows zero amounts as blanks (NULL)."""
-    listing = enriched.select(
+    The transaction listing marks unusual debits and shows zero amounts as blanks
+    (NULL)."""
+    unusual = detect_anomalies(enriched).select("statement_id", "seq", F.lit(True).alias("_unusual"))
+    listing = enriched.join(unusual, ["statement_id", "seq"], "left").withColumn(
+        "is_anomaly", F.coalesce("_unusual", F.lit(False))).select(
         *[F.nullif(F.col(c), F.lit(0)).alias(c) if c in ("debit", "credit") else F.col(c)
           for c in ENRICHED_COLUMNS])
     return {
@@ -92,7 +95,8 @@ def write_reports(enriched: DataFrame, out_dir: str) -> None:
     summaries under ``out_dir``. Each dataset replaces its own folder."""
     for name, df in report_datasets(enriched).items():
         df.sortWithinPartitions("statement_id").write.mode("overwrite").parquet(f"{out_dir}/{name}")
-    summary_json(statement_summary(enriched)).write.mode("overwrite").json(f"{out_dir}/summary_json")
+    statement_summary(enriched).select("statement_id", *[c for c in SUMMARY_JSON_FIELDS if c != "statement_id"]).write.mode(
+        "overwrite").option("ignoreNullFields", False).json(f"{out_dir}/summary_json")
 
 
 def statement_report_batch(inputs: StatementInputs, out_dir: str | None = None) -> DataFrame:

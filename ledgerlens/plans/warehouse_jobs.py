@@ -11,6 +11,7 @@ instead of duplicating rows.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +22,7 @@ from ledgerlens.operators.extract import extract_transactions
 from ledgerlens.operators.report import dedupe_statement, reason_text
 from ledgerlens.operators.warehouse import (anomaly_context, categorised_transactions, fact_transactions,
                                             stage_transactions)
-from ledgerlens.session import broadcast_if_small, checkpoint
+from ledgerlens.session import broadcast_if_small, checkpoint, read_if_written
 from ledgerlens.sources.tables import RAW_TRANSACTIONS, conform
 
 MART_VIEWS = ["fct_transactions", "dim_date", "dim_merchant", "dim_category", "agg_monthly_summary",
@@ -187,36 +188,43 @@ def write_tables(tables: WarehouseTables, folder: str) -> None:
 
 def overwrite_fact(raw: DataFrame, rules: DataFrame, fact_path: str) -> DataFrame:
     """Full refresh: replace the fact table with a rebuild over all raw rows."""
-    fact = full_refresh_tables(raw, rules).fact
+    fact = fact_transactions(checkpoint(categorised_transactions(stage_transactions(raw), rules)))
     fact.write.mode("overwrite").parquet(fact_path)
     return fact.sparkSession.read.parquet(fact_path)
 
 
 def mart_sql(tables: WarehouseTables, sql: str, max_rows: int = MART_SQL_MAX_ROWS) -> DataFrame:
-    """Answer a read-only query over the six marts, at most ``max_rows`` rows.
+    """Answer a read-only question over the six marts, at most ``max_rows`` rows.
 
-    The marts are registered as temporary views (fct_transactions, dim_date,
-    dim_merchant, dim_category, agg_monthly_summary, agg_category_spend);
-    only statements that start with SELECT or WITH are accepted.
+    The marts are temporary views (fct_transactions, dim_date, dim_merchant,
+    dim_category, agg_monthly_summary, agg_category_spend). The text runs only as a
+    subquery, so a statement that writes doesn't parse, and naming any other table,
+    view, function that returns a table, or file raises ValueError.
     """
-    head = sql.lstrip().split(None, 1)[0].upper() if sql.strip() else ""
-    if head not in ("SELECT", "WITH"):
-        raise ValueError("only read-only SELECT queries are accepted")
     spark = tables.fact.sparkSession
+    question = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
+    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(question).toString()
+    named = {n.strip().lower() for n in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan)}
+    own = {n.strip().lower() for names in re.findall(r"CTE \[([^\]]*)\]", plan) for n in names.split(",")}
+    if (named - own - set(MART_VIEWS)) or "UnresolvedTableValuedFunction" in plan:
+        raise ValueError(f"only these tables can be read: {', '.join(MART_VIEWS)}")
     for name, df in tables.views().items():
         df.createOrReplaceTempView(name)
-    return spark.sql(sql).limit(max_rows)
+    return spark.sql(question).limit(max_rows)
 
 
 def _stamp(run_at: dt.datetime) -> str:
-    return run_at.strftime("%Y%m%dT%H%M%S")
+    """Name of a run's folders; with microseconds where the instant has any."""
+    return run_at.strftime("%Y%m%dT%H%M%S%f" if run_at.microsecond else "%Y%m%dT%H%M%S")
 
 
 def daily_refresh(spark: SparkSession, warehouse: str, rules: DataFrame, run_at: dt.datetime,
-                  new_loads: DataFrame | None = None, fail_on_test_failure: bool = True) -> DataFrame:
+                  new_loads: DataFrame | None = None, fail_on_test_failure: bool = True,
+                  load_id: str | None = None) -> DataFrame:
     """One daily warehouse run at ``run_at`` (UTC); returns the quality report.
 
-    1. append the new loads to ``raw/load=<stamp>`` (a retry replaces it);
+    1. append the new loads to ``raw/load=<load_id>``, by default the run's stamp; a
+       retry passes the same id and replaces its own rows, another load another id;
     2. insert facts whose transaction_id is new into ``fact/run=<stamp>``
        (a retry rewrites that folder and reads only earlier runs' ids);
     3. rebuild dimensions and aggregates into ``runs/<stamp>/``, advance the
@@ -227,18 +235,17 @@ def daily_refresh(spark: SparkSession, warehouse: str, rules: DataFrame, run_at:
     """
     stamp = _stamp(run_at)
     if new_loads is not None:
-        append_raw(new_loads, f"{warehouse}/raw", stamp)
+        append_raw(new_loads, f"{warehouse}/raw", load_id or stamp)
     raw = spark.read.schema(RAW_TRANSACTIONS).parquet(f"{warehouse}/raw").filter(
         F.col("_loaded_at") < F.lit(run_at).cast("timestamp"))
     earlier = _runs_before(spark, f"{warehouse}/fact", stamp)
     ids = earlier.select("transaction_id") if earlier is not None else \
         spark.createDataFrame([], "transaction_id string")
-    incremental.fact_increment(raw, rules, ids, run_at).write.mode("overwrite") \
+    categorised = checkpoint(categorised_transactions(stage_transactions(raw), rules))
+    incremental.fact_increment(categorised, ids, run_at).write.mode("overwrite") \
         .parquet(f"{warehouse}/fact/run={stamp}")
     fact = spark.read.parquet(f"{warehouse}/fact").filter(F.col("run") <= F.lit(stamp)).drop("run", "inserted_at")
-    staged = stage_transactions(raw)
-    categorised = categorised_transactions(staged, rules)
-    tables = build_marts(staged, categorised, fact)
+    tables = build_marts(categorised, categorised, fact)
     out = f"{warehouse}/runs/{stamp}"
     for name, df in tables.as_dict().items():
         if name != "fact":
@@ -258,11 +265,8 @@ def daily_refresh(spark: SparkSession, warehouse: str, rules: DataFrame, run_at:
 
 def _runs_before(spark: SparkSession, root: str, stamp: str) -> DataFrame | None:
     """Rows of a run-partitioned table written by runs before ``stamp``."""
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        return None
-    return df.filter(F.col("run").cast("string") < F.lit(stamp))
+    df = read_if_written(spark, root)
+    return None if df is None else df.filter(F.col("run").cast("string") < F.lit(stamp))
 
 
 def _latest_history_before(spark: SparkSession, root: str, stamp: str) -> DataFrame:

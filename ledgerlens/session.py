@@ -6,6 +6,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,9 +45,9 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job-owned tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). Only
-    when the session has none, as in local runs and tests, a fresh folder is
-    created and registered as the checkpoint dir.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir). A local
+    session without one gets a fresh folder; on a cluster, where executors
+    couldn't see it, a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -56,6 +57,8 @@ def shared_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="ledgerlens-")
     sc.setCheckpointDir(local)
     return local
@@ -70,6 +73,20 @@ def job_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there yet.
+
+    Any other failure to read is raised, so that a run never mistakes a table it
+    can't reach for an empty one.
+    """
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once in the shared checkpoint folder (reliable
     checkpoint: survives executor loss) and cut its lineage."""

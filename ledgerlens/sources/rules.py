@@ -6,17 +6,25 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import strip_ws
-from ledgerlens.sources.tables import CATEGORY_RULES, conform
+from ledgerlens.sources.tables import CATEGORY_RULES
 
 
 def read_rules_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a rule file written as CSV with columns line_no, priority, category,
-    keyword, requires_credit. White space inside keywords is kept."""
-    return conform(
-        spark.read.schema(CATEGORY_RULES).option("header", True)
-        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .csv(path),
-        CATEGORY_RULES)
+    """Read a rule file written as CSV with a header.
+
+    Columns are matched by name, in any order: category, keyword, priority,
+    requires_credit and, if the file numbers its lines, line_no; otherwise rules are
+    numbered in file order. White space inside keywords is kept.
+    """
+    lines = (spark.read.option("header", True).option("ignoreLeadingWhiteSpace", False)
+             .option("ignoreTrailingWhiteSpace", False).csv(path))
+    named = {c.strip().lower(): F.col(f"`{c}`") for c in lines.columns}
+    missing = {f.name for f in CATEGORY_RULES} - {"line_no"} - named.keys()
+    if missing:
+        raise ValueError(f"the rule file {path} has no column {', '.join(sorted(missing))}")
+    named.setdefault("line_no", F.monotonically_increasing_id() + 1)
+    return lines.select(*[(F.trim(named[f.name]) if f.name == "priority" else named[f.name]).cast(f.dataType).alias(f.name)
+                          for f in CATEGORY_RULES])
 
 
 def load_category_rules(rules: DataFrame) -> DataFrame:

@@ -15,16 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.plans.report_batch import REPORT_COLUMNS, StatementInputs, statement_report_batch
+from ledgerlens.session import read_if_written
 
 POLL_INTERVAL = "1 minute"
 
 
 def _reported_before(spark: SparkSession, rows_dir: str, epoch: int) -> DataFrame | None:
-    try:
-        done = spark.read.parquet(rows_dir)
-    except Exception:
-        return None
-    return done.filter(F.col("epoch") < F.lit(epoch)).select("path")
+    done = read_if_written(spark, rows_dir)
+    return None if done is None else done.filter(F.col("epoch") < F.lit(epoch)).select("path")
 
 
 def start_report_stream(files_stream: DataFrame, lookups: StatementInputs, out_dir: str, checkpoint: str,

@@ -1,15 +1,12 @@
 """Feed arriving statement loads into the fact table as a restartable stream.
 
 Raw loads arrive as a stream in ``_loaded_at`` order. Each micro-batch
-appends its rows to the raw table (``raw/epoch=N``), then inserts the facts
-that the daily runs covered by everything received so far would have
-inserted and that are not yet in the fact table (``fact/epoch=N``), and
-refreshes the merchant category history and the marts. Because insertion is decided per
-daily run instant (see :mod:`ledgerlens.operators.incremental`), the fact
-rows do not depend on how loads are grouped into micro-batches. A retried
-epoch rewrites its own folders and reads only earlier epochs, so restarts
-from the checkpoint neither lose nor duplicate facts. After each batch the
-dimensions and aggregates are rebuilt into ``marts/epoch=N``.
+appends its rows to the raw table (``raw/epoch=N``) and writes the facts of the
+daily runs that its loads belong to, one folder per run. A later batch with loads
+of the same day rewrites that run, so facts and flags equal those of a single
+daily run however the loads are grouped. A retried batch rewrites its own raw
+folder and the same runs: nothing is lost or inserted twice. The merchant category
+history and the dimensions and aggregates follow each batch.
 """
 
 from __future__ import annotations
@@ -18,22 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.operators.incremental import replay_fact_increments, replay_history
+from ledgerlens.operators.incremental import fact_after_runs, history_after_runs, run_instant
 from ledgerlens.operators.warehouse import categorised_transactions, stage_transactions
 from ledgerlens.plans.warehouse_jobs import build_marts
+from ledgerlens.session import checkpoint as checkpoint_rows
 from ledgerlens.sources.tables import RAW_TRANSACTIONS, conform
 
 POLL_INTERVAL = "1 minute"
 
 
-def _epochs_before(spark: SparkSession, root: str, epoch: int) -> DataFrame | None:
-    try:
-        df = spark.read.parquet(root)
-    except Exception:
-        return None
-    return df.filter(F.col("epoch") < F.lit(epoch)).drop("epoch")
-
-
 def start_warehouse_stream(raw_stream: DataFrame, rules: DataFrame, warehouse: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
     """Start the stream that keeps ``warehouse/fact`` up to date."""
@@ -42,15 +32,15 @@ def start_warehouse_stream(raw_stream: DataFrame, rules: DataFrame, warehouse: s
     def load_batch(batch: DataFrame, epoch: int) -> None:
         conform(batch, RAW_TRANSACTIONS).write.mode("overwrite").parquet(f"{warehouse}/raw/epoch={epoch}")
         raw = spark.read.parquet(f"{warehouse}/raw").filter(F.col("epoch") <= F.lit(epoch)).drop("epoch")
-        candidates = replay_fact_increments(raw, rules)
-        existing = _epochs_before(spark, f"{warehouse}/fact", epoch)
-        if existing is not None:
-            candidates = candidates.join(existing.select("transaction_id").distinct(), "transaction_id", "left_anti")
-        candidates.write.mode("overwrite").parquet(f"{warehouse}/fact/epoch={epoch}")
-        replay_history(raw, rules).write.mode("overwrite").parquet(f"{warehouse}/history/epoch={epoch}")
-        fact = spark.read.parquet(f"{warehouse}/fact").filter(F.col("epoch") <= F.lit(epoch)).drop("epoch")
-        categorised = categorised_transactions(stage_transactions(raw), rules)
-        marts = build_marts(categorised, categorised, fact.drop("inserted_at"))
+        categorised = checkpoint_rows(categorised_transactions(stage_transactions(raw), rules))
+        first = batch.agg(F.min(run_instant(F.col("_loaded_at")))).first()[0]
+        if first is None:
+            return
+        (fact_after_runs(categorised).filter(F.col("inserted_at") >= F.lit(first))
+         .withColumn("run", F.date_format("inserted_at", "yyyyMMdd"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{warehouse}/fact"))
+        history_after_runs(categorised).write.mode("overwrite").parquet(f"{warehouse}/history/epoch={epoch}")
+        marts = build_marts(categorised, categorised, fact_table(spark, warehouse).drop("inserted_at"))
         for name, df in marts.as_dict().items():
             if name != "fact":
                 df.write.mode("overwrite").parquet(f"{warehouse}/marts/epoch={epoch}/{name}")
@@ -61,4 +51,4 @@ def start_warehouse_stream(raw_stream: DataFrame, rules: DataFrame, warehouse: s
 
 
 def fact_table(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse}/fact").drop("epoch")
+    return spark.read.parquet(f"{warehouse}/fact").drop("run")

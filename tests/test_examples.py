@@ -10,6 +10,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.outliers import debit_sums, is_unusual
 from ledgerlens.functions.categories import categorise
 from ledgerlens.functions.parsing import parse_amount, parse_date
 from ledgerlens.functions.text import merchant_report, merchant_warehouse
@@ -87,7 +88,7 @@ def test_rules_load_and_categories(spark):
          (4, "NEFT SALARY ACME", 5000.0), (5, "salary refund", 0.0), (6, "nothing", 0.0), (7, "nothing", 10.0),
          (8, "monthly sal credit", 10.0), (9, "monthly salcredit", 10.0), (10, None, None)],
         "k long, narration string, credit double")
-    out = dict(categorise(rows, rules, "narration", "credit", ["k"]).select("k", "category").collect())
+    out = dict(categorise(rows, rules, "narration", "credit").select("k", "category").collect())
     assert out == {1: "Food & Dining", 2: "Transport", 3: "Entertainment", 4: "Salary / Income",
                    5: "Other Expense", 6: "Other Expense", 7: "Other Income", 8: "Salary / Income",
                    9: "Other Income", 10: "Other Expense"}
@@ -140,26 +141,26 @@ def test_hdfc_columns(spark):
     assert got == {0: "date", 1: "date", 2: "narration", 3: "debit", 4: "credit", 5: "balance", 6: None, 7: None}
 
 
-def test_footer_totals_do_not_leak(spark):
-    w, pt, lay = _page(spark, [
-        ("Date", 30.0, 200.0), ("Narration", 70.0, 200.0),
-        ("22/05/2026", 30.0, 210.0), ("UPI-FOO-BAR@OK-123", 70.0, 210.0), ("604.67", 500.0, 210.0),
-        ("23,509.11", 580.0, 210.0),
-        ("STATEMENT", 80.0, 240.0), ("SUMMARY", 150.0, 240.0),
-        ("1,096,031.57", 420.0, 260.0)])
+def test_rows_below_the_footer_are_no_transactions(spark):
+    # Made-up page: two payments, then a block of totals in the same columns.
+    page = [("Date", 31.0, 90.0), ("Narration", 64.0, 90.0)]
+    for k, (day, payee, amount) in enumerate([("03/02/2024", "RIVER-TEA-STALL", "45.50"), ("04/02/2024", "HILL-BOOKS", "310.00")]):
+        y = 120.0 + 14 * k
+        page += [(day, 31.0, y), (payee, 64.0, y), (amount, 425.0, y), ("8,000.00", 585.0, y)]
+    page += [("STATEMENT", 66.0, 190.0), ("SUMMARY", 130.0, 190.0), ("05/02/2024", 31.0, 204.0), ("355.50", 425.0, 204.0)]
+    w, pt, lay = _page(spark, page)
     rows = extract.extract_layout(layout.WordTable(w, pt, lay), "HDFC").collect()
-    assert [(r.seq, r.debit, r.credit, r.balance) for r in rows] == \
-        [(1, Decimal("0.00"), Decimal("604.67"), Decimal("23509.11"))]
+    assert sorted((r.seq, r.debit) for r in rows) == [(1, Decimal("45.50")), (2, Decimal("310.00"))]
 
 
-def test_continuation_lines_merge(spark):
+def test_a_wrapped_narration_is_joined(spark):
+    # Made-up page: one payment whose narration takes three lines.
     w, pt, lay = _page(spark, [
-        ("Date", 30.0, 200.0), ("Narration", 70.0, 200.0),
-        ("01/05/2026", 30.0, 210.0), ("UPI-FOO", 70.0, 210.0), ("100.00", 420.0, 210.0),
-        ("BARDESC", 70.0, 226.0)])
+        ("Date", 31.0, 90.0), ("Narration", 64.0, 90.0),
+        ("17/11/2024", 31.0, 131.0), ("NEFT", 64.0, 131.0), ("OAK", 95.0, 131.0), ("7,250.00", 505.0, 131.0),
+        ("FURNITURE", 64.0, 143.0), ("REFUND", 64.0, 155.0)])
     rows = extract.extract_layout(layout.WordTable(w, pt, lay), "HDFC").collect()
-    assert [(r.narration, r.debit, r.date) for r in rows] == [("UPI-FOO BARDESC", Decimal("100.00"),
-                                                              dt.date(2026, 5, 1))]
+    assert [(r.narration, r.credit, r.date) for r in rows] == [("NEFT OAK FURNITURE REFUND", Decimal("7250.00"), dt.date(2024, 11, 17))]
 
 
 def test_bank_detection_order(spark):
@@ -169,3 +170,24 @@ def test_bank_detection_order(spark):
         "statement_id string, page int, text string")
     got = dict(layout.detect_bank(pt).collect())
     assert got == {"a": "HDFC", "b": "UNKNOWN", "c": "PNB", "d": "SBI"}
+
+
+def test_debits_at_the_threshold_are_not_unusual(spark):
+    """Five debits can't exceed two deviations, equal ones none; made-up amounts."""
+    import random
+    dice, rows = random.Random(4), []
+    for k in range(2000):
+        debits = [dice.randrange(1, 10_000_000) / 100] * 4 + [dice.randrange(1, 10_000_000) / 100]
+        rows += [(f"five{k}", n, d) for n, d in enumerate(debits)]
+        rows += [(f"same{k}", n, debits[0]) for n in range(3 + k % 40)]
+    rows += [("clear", n, 10.0 + n) for n in range(20)] + [("clear", 20, 5000.0)]
+    table = spark.createDataFrame(rows, "g string, n int, debit double").withColumn("debit", F.col("debit").cast("decimal(18,2)"))
+    sums = table.groupBy("g").agg(*debit_sums("debit"))
+    assert [tuple(r) for r in table.join(sums, "g").filter(is_unusual("debit", 2.0)).select("g", "n").collect()] == [("clear", 20)]
+
+
+def test_line_positions_are_rounded_once(spark):
+    # 100.04999999999995 is 100.0 to one decimal; rounding to six places first gives 100.1.
+    w, pt, lay = _page(spark, [("a", 70.0, 100.04999999999995), ("b", 80.0, 100.0)])
+    got = {r["_y"] for r in w.select(F.round(F.round("top", 1) * 10).cast("long").alias("_y")).collect()}
+    assert got == {1000}

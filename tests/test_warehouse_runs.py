@@ -1,19 +1,22 @@
-"""The scheduled warehouse run, run by run, against the replayed state; and
-the join form of categorisation against the compiled form."""
+"""The scheduled and the streamed warehouse runs against the replayed state, and
+what they must not do."""
 
 from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from ledgerlens.functions import categories
 from ledgerlens.operators import incremental
-from ledgerlens.operators.warehouse import categorised_transactions, stage_transactions
-from ledgerlens.plans.warehouse_jobs import DataQualityError, daily_refresh
+from ledgerlens.plans.warehouse_jobs import DataQualityError, WarehouseTables, daily_refresh, mart_sql
+from ledgerlens.session import read_if_written
 from ledgerlens.sources.rules import load_category_rules
-from ledgerlens.sources.tables import read_table
+from ledgerlens.sources.tables import RAW_TRANSACTIONS, read_table
+from ledgerlens.streaming.warehouse import fact_table, start_warehouse_stream
 
 
 def test_daily_runs_match_replay(spark, sf001, tmp_path):
@@ -44,12 +47,67 @@ def test_daily_runs_match_replay(spark, sf001, tmp_path):
     assert report.count() == 36
 
 
-def test_join_categorisation_equals_compiled(spark, sf001, monkeypatch):
-    raw = read_table(spark, sf001, "raw_transactions")
-    rules = load_category_rules(read_table(spark, sf001, "category_rules"))
-    staged = stage_transactions(raw)
-    compiled = categorised_transactions(staged, rules)
-    monkeypatch.setattr(categories, "_compiled_rules", lambda r: None)
-    joined = categorised_transactions(staged, rules)
-    cols = ["statement_id", "seq", "_loaded_at", "category"]
-    assert spark_rows(joined, cols) == spark_rows(compiled, cols)
+def test_categories_do_not_depend_on_the_number_of_rules(spark):
+    """A rule without a category decides too, with one rule and with many made-up ones."""
+    rows = spark.createDataFrame([(1, "Big SHOP", 0.0), (2, "salary", 5.0), (3, "x", 5.0), (4, None, None)],
+                                 "k int, narration string, credit double")
+    few = [(1, 1, 1, None, "shop", False), (2, 2, 1, "Pay", "salary", True)]
+    many = few + [(k, k, 9, "Other", f"word{k}", False) for k in range(3, 10_003)]
+    schema = "rule_rank long, line_no long, priority long, category string, keyword string, requires_credit boolean"
+    want = {1: None, 2: "Pay", 3: "Other Income", 4: "Other Expense"}
+    for rules in (few, many):
+        table = spark.createDataFrame(rules, schema)
+        assert dict(categories.categorise(rows, table, "narration", "credit").select("k", "category").collect()) == want
+        pairs = categories.keyword_matches(rows, table, "narration", "credit").select("k", "line_no").collect()
+        assert sorted(map(tuple, pairs)) == [(1, 1), (2, 2)]
+
+
+def test_stream_of_partial_days_equals_the_replay(spark, tmp_path):
+    """Loads of one day that arrive in two batches, with rows that differ in their balance only."""
+    at = dt.datetime(2025, 3, 1, 9)
+    fields = [f.name for f in RAW_TRANSACTIONS]
+    row = lambda seq, balance, hours: tuple({
+        "account_id": "a", "statement_id": f"s{hours}", "seq": seq, "txn_date": at.date(), "narration": "fee", "ref_no": "",
+        "value_date": at.date(), "debit": 10.0, "credit": 0.0, "balance": balance, "bank_name": "SBI",
+        "statement_period_start": at.date(), "statement_period_end": at.date(), "_loaded_at": at + dt.timedelta(hours=hours)}[f] for f in fields)
+    rules = spark.createDataFrame([(1, 1, 1, "Fees", "fee", False)],
+                                  "rule_rank long, line_no long, priority long, category string, keyword string, requires_credit boolean")
+    inbox = str(tmp_path / "inbox")
+    for k, rows in enumerate(([row(1, 90.0, 0)], [row(2, 80.0, 1)], [row(3, 70.0, 30)])):
+        spark.createDataFrame(rows, RAW_TRANSACTIONS).write.parquet(f"{inbox}/part-{k}")
+        stream = spark.readStream.schema(RAW_TRANSACTIONS).parquet(f"{inbox}/*/*.parquet")
+        start_warehouse_stream(stream, rules, str(tmp_path / "w"), str(tmp_path / "c"), available_now=True).awaitTermination()
+    columns = ["statement_id", "seq", "transaction_id", "is_anomaly", "inserted_at"]
+    want = incremental.replay_fact_increments(spark.read.parquet(f"{inbox}/*"), rules)
+    assert want.count() == 2 and spark_rows(fact_table(spark, str(tmp_path / "w")), columns) == spark_rows(want, columns)
+
+
+def test_history_keeps_a_merchant_without_category(spark):
+    at = dt.datetime(2025, 3, 1)
+    history = spark.createDataFrame([], "merchant string, category string, valid_from timestamp, valid_to timestamp")
+    dominant = spark.createDataFrame([("m", None)], "merchant string, category string")
+    for day in range(3):
+        history = incremental.advance_history(history, dominant, at + dt.timedelta(days=day))
+    assert [tuple(r) for r in history.collect()] == [("m", None, at, None)]
+
+
+def test_read_errors_are_not_empty_tables(spark, tmp_path):
+    assert read_if_written(spark, str(tmp_path / "none")) is None
+    (tmp_path / "broken").mkdir()
+    (tmp_path / "broken" / "part-0.parquet").write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        read_if_written(spark, str(tmp_path / "broken")).count()
+
+
+def test_mart_questions_only_read_marts(spark, tmp_path):
+    one = spark.range(150).selectExpr("cast(id as string) transaction_id")
+    tables = WarehouseTables(*[one] * 6)
+    one.write.parquet(str(tmp_path / "secret"))
+    one.createOrReplaceTempView("elsewhere")
+    assert mart_sql(tables, "WITH f AS (SELECT * FROM fct_transactions) SELECT * FROM f;").count() == 100
+    for text in (f"WITH f AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{tmp_path}/out' USING parquet SELECT * FROM f",
+                 f"SELECT * FROM parquet.`{tmp_path}/secret`", "SELECT * FROM elsewhere", "DROP VIEW elsewhere",
+                 "SELECT (SELECT max(transaction_id) FROM elsewhere) FROM dim_date"):
+        with pytest.raises((ValueError, ParseException)):
+            mart_sql(tables, text)
+    assert not (tmp_path / "out").exists()
