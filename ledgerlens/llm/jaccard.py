@@ -101,7 +101,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.lit(100 + percent) * F.col("common") >= F.lit(percent) * F.col("sizes")).select("a", "b")
 
 
-def compared(members: DataFrame, percent: int, volume: int = 1_000_000) -> DataFrame:
+def compared(members: DataFrame, percent: int, volume: int = 300_000) -> DataFrame:
     """Links between the sets of one family that pivots left apart, as pairs (a, b).
 
     ``members``: family, id, component, shingles. Whoever isn't in the family's largest
