@@ -26,6 +26,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(df: DataFrame, function, schema: str, rows: int = 1_000) -> DataFrame:
+    """``df.mapInArrow`` with at most ``rows`` rows in a batch, as whole texts take much memory.
+
+    Spark reads the batch size when the job runs, so it stays lowered in the session.
+    """
+    conf, size = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(size)) <= rows:
+        conf.set(size, rows)
+    return df.mapInArrow(function, schema)
+
+
 def id_hash(*ids: str) -> Column:
     return F.xxhash64(*[F.col(c) for c in ids])
 

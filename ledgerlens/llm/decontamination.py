@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import map_texts
+
 ITEMS_AT_ONCE = 20_000
 SEED = 3  # words in a seed
 SEPARATE = bytes(c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
@@ -128,7 +130,7 @@ def _leaks_of(texts: DataFrame, block: DataFrame, min_score: float, min_words: i
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["word", "n"])
 
     counts = np.zeros(len(items.words) + 1, dtype=np.int64)
-    for r in texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
+    for r in texts.select("text").transform(map_texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).collect():
         counts[r["word"]] = r["n"]
     items.choose_seeds(counts, reach)
     shared = context.broadcast(items)
@@ -156,4 +158,4 @@ def _leaks_of(texts: DataFrame, block: DataFrame, min_score: float, min_words: i
                             pa.int64(), pa.int64(), pa.float64(), pa.int32(), pa.int32()))],
                         ["doc_id", "item_id", "score", "first_word", "end_word"])
 
-    return texts.mapInArrow(compare, "doc_id long, item_id long, score double, first_word int, end_word int")
+    return texts.transform(map_texts, compare, "doc_id long, item_id long, score double, first_word int, end_word int")

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerlens.llm.common import stored
+from ledgerlens.llm.common import map_texts, stored
 
 BINS = 128  # minimum hashes in a signature, 16 bits each
 LONG_WORD = 24  # a longer run without white space is parsed in pieces of 8 characters
@@ -63,7 +63,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             signs = [signature(t.as_py() or "").tobytes().hex() for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(signs, pa.string())], ["doc_id", "fingerprint"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, "doc_id long, fingerprint string")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(map_texts, sign, "doc_id long, fingerprint string")
 
 
 TRIAL = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
@@ -117,10 +117,10 @@ def edit_trial(docs: DataFrame) -> DataFrame:
 
     order = F.col("doc_id").desc_nulls_last()
     tried = stored(docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(order).sortWithinPartitions(order)
-                   .mapInArrow(compare, TRIAL + ", edge int, text string"), "trial")
+                   .transform(map_texts, compare, TRIAL + ", edge int, text string"), "trial")
     # Two rows for each range, so one ordered window over them stays small.
     ranges = Window.orderBy(order, "edge")
     edges = (tried.where("edge is not null").select("doc_id", "edge", "text")
              .withColumn("after", F.coalesce(F.lead("text").over(ranges), F.first("text").over(ranges)))
              .where("edge = 1").select("doc_id", "text", "after"))
-    return tried.where("edge is null").drop("edge", "text").union(edges.mapInArrow(join_up, TRIAL))
+    return tried.where("edge is null").drop("edge", "text").union(edges.transform(map_texts, join_up, TRIAL))

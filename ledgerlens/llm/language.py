@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import map_texts
+
 BUCKETS = 1 << 16  # letter trigrams are hashed into this many
 UNKNOWN = "und"
 # First and last code point of the scripts that tell languages apart; 1 is any other letter.
@@ -61,13 +63,20 @@ class Model:
         if not len(at) or not self.languages:
             return []
         first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
-        words = np.add.reduceat(self.scores[buckets], first, axis=0) + self.allowed[scripts[first]]
-        path = self.path(words)
+        path = self.path(self.word_scores(buckets, first) + self.allowed[scripts[first]])
         turns = np.flatnonzero(np.diff(path, prepend=-1))
         letters = np.diff(np.append(first[turns], len(at)))
         ends = np.append(at[first[turns[1:]] - 1], at[-1]) + 1
         return [(int(a), int(b), self.languages[path[t]], int(n)) for a, b, t, n in zip(at[first[turns]], ends, turns, letters)]
 
+    def word_scores(self, buckets: np.ndarray, first: np.ndarray, at_once: int = 4096) -> np.ndarray:
+        """Score of each word by language, ``at_once`` words at a time, as texts can be very long."""
+        edges, scores = np.append(first, len(buckets)), np.empty((len(first), len(self.languages)))
+        for k in range(0, len(first), at_once):
+            start, end = edges[k], edges[min(k + at_once, len(first))]
+            scores[k:k + at_once] = np.add.reduceat(self.scores[buckets[start:end]], first[k:k + at_once] - start, axis=0)
+        return scores
+
     def path(self, words: np.ndarray) -> np.ndarray:
         """The best language for each word, by the Viterbi algorithm.
 
@@ -76,8 +85,10 @@ class Model:
         """
         best = int(words.sum(axis=0).argmax())
         gain = np.zeros((len(words) + 1, words.shape[1]))
-        np.cumsum(words - words[:, best:best + 1], axis=0, out=gain[1:])
-        if (gain - np.minimum.accumulate(gain, axis=0)).max() <= self.switch:
+        np.subtract(words, words[:, best:best + 1], out=gain[1:])
+        np.cumsum(gain, axis=0, out=gain)
+        gain -= np.minimum.accumulate(gain, axis=0)
+        if gain.max() <= self.switch:
             return np.full(len(words), best)
         came, total = np.empty(words.shape, dtype=np.int32), np.zeros(words.shape[1])
         stay = np.arange(words.shape[1])
@@ -118,7 +129,7 @@ def train(labelled: DataFrame, max_rows: int = 20_000, switch: float = 15.0) ->
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(there), pa.string()), pa.array(there),
                                                   pa.array(own[there])], ["lang", "bucket", "n"])
 
-    counted = sample.mapInArrow(count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
+    counted = sample.transform(map_texts, count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(set(counted["lang"].to_pylist()))
     table = np.zeros((BUCKETS + N_SCRIPTS, len(languages)))
     table[counted["bucket"].to_numpy(), [languages.index(x) for x in counted["lang"].to_pylist()]] = counted["n"].to_numpy()
@@ -155,5 +166,5 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
                                               pa.array(spans, pa.list_(span))], [*columns, "lang_pred", "score", "lang_spans"])
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
-    return docs.select(*columns).mapInArrow(
-        label, schema + ", lang_pred string, score double, lang_spans array<struct<start:int,end:int,lang:string>>")
+    return docs.select(*columns).transform(
+        map_texts, label, schema + ", lang_pred string, score double, lang_spans array<struct<start:int,end:int,lang:string>>")

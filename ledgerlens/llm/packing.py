@@ -12,7 +12,7 @@ import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import numbered, stored
+from ledgerlens.llm.common import map_texts, numbered, stored
 
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -54,8 +54,8 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id:
                     pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()))],
                     ["doc_id", "piece", "start", "length", "ids"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        cut, "doc_id long, piece int, start long, length long, ids binary")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(
+        map_texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def best_two_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, list[int]]]:
@@ -133,7 +133,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema) + ", sequence_id long, offset long"
     return numbered(pieces, "length", ["doc_id", "piece"], sum(counts.values()), "__number").select(
-        *pieces.columns, "__number").mapInArrow(place, schema)
+        *pieces.columns, "__number").transform(map_texts, place, schema)
 
 
 def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024, end_id: int = 2) -> DataFrame:

@@ -9,6 +9,8 @@ import ahocorasick
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerlens.llm.common import map_texts
+
 KINDS = ("email", "ip", "card", "phone", "url", "account")
 LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -99,5 +101,5 @@ def personal_data(docs: DataFrame) -> DataFrame:
             spans = [[{"start": a, "end": b, "kind": k} for a, b, k in find_spans(t.as_py() or "")] for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, pa.list_(span))], ["doc_id", "spans"])
 
-    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").mapInArrow(
-        read, "doc_id long, spans array<struct<start:int,end:int,kind:string>>")
+    return docs.select(docs["doc_id"].cast("long").alias("doc_id"), "text").transform(
+        map_texts, read, "doc_id long, spans array<struct<start:int,end:int,kind:string>>")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerlens.llm.common import stored
+from ledgerlens.llm.common import map_texts, stored
 from ledgerlens.llm.jaccard import mixed
 
 END = np.uint64(xxh3_64_intdigest(b""))  # ends every text; no word is empty
@@ -125,7 +125,7 @@ def _counted(texts: DataFrame, kept: np.ndarray | None, order: int) -> DataFrame
         if gathered:
             yield flush()
 
-    return texts.select("text").mapInArrow(count, "key long, context long, n long").groupBy("key").agg(
+    return texts.select("text").transform(map_texts, count, "key long, context long, n long").groupBy("key").agg(
         F.first("context").alias("context"), F.sum("n").alias("n"))
 
 
@@ -205,8 +205,8 @@ def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
                     ["row", "doc_id", "n_tokens", "known", "base", "own", "rare"])
                 row += len(starts)
 
-    parts = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        read, "row long, doc_id long, n_tokens long, known long, base double, own double, rare array<long>"), "parts")
+    parts = stored(docs.select(F.col("doc_id").cast("long"), "text").transform(
+        map_texts, read, "row long, doc_id long, n_tokens long, known long, base double, own double, rare array<long>"), "parts")
     total = F.lit(model.tokens + 0.1 * (model.distinct + 1))
     rare = (parts.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word", "left")
             .groupBy("row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / total)).alias("log"), F.count("n").alias("more")))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerlens.llm.common import stored
+from ledgerlens.llm.common import map_texts, stored
 
 SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
 
@@ -59,7 +59,7 @@ def drop_repeated_spans(docs: DataFrame, min_words: int = 25) -> DataFrame:
                         pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["run", "id", "start", "end"])
 
     spans = stored(docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
-                   .mapInArrow(runs, "run long, id long, start int, end int"), "runs")
+                   .transform(map_texts, runs, "run long, id long, start int, end int"), "runs")
     repeated = (spans.groupBy("run").agg(F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last"))
                 .where("first <> last").select("run", "first"))
     later = (spans.join(repeated, "run").where("struct(id, start) <> first")
@@ -90,4 +90,4 @@ def drop_repeated_spans(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     schema = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in columns)
     return (docs.select(*columns).join(later, docs["doc_id"] == later["id"], "left").drop(later["id"])
-            .mapInArrow(cut, schema + ", removed array<struct<start:int,end:int>>"))
+            .transform(map_texts, cut, schema + ", removed array<struct<start:int,end:int>>"))
