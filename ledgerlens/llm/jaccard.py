@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from ledgerlens.llm.common import components, stored
+from ledgerlens.llm.common import components, map_texts, stored
 
 # Blocks of a sketch that are compared. Two sets at the threshold agree in more than a third
 # of all blocks, so they miss each other in 48 of them about once in a billion times.
@@ -88,8 +88,8 @@ def sketches(docs: DataFrame, words: int, percent: int) -> DataFrame:
                     pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())))],
                     ["doc_id", "n_shingles", "name1", "name2", "keys"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sketch, "doc_id long, n_shingles long, name1 long, name2 long, keys array<long>")
+    return docs.select(F.col("doc_id").cast("long"), "text").transform(
+        map_texts, sketch, "doc_id long, n_shingles long, name1 long, name2 long, keys array<long>")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -101,23 +101,26 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.lit(100 + percent) * F.col("common") >= F.lit(percent) * F.col("sizes")).select("a", "b")
 
 
-def compared(members: DataFrame, percent: int, volume: int = 300_000) -> DataFrame:
+def compared(members: DataFrame, percent: int, volume: int = 1_000_000) -> DataFrame:
     """Links between the sets of one family that pivots left apart, as pairs (a, b).
 
     ``members``: family, id, component, shingles. Whoever isn't in the family's largest
     component is compared with all members. Both sides are cut into chunks of about
-    ``volume`` n-grams, and each pair of chunks is one group of bounded size, in which
+    ``volume`` n-grams, where each set counts as 300 more, as the pairs take memory too.
+    Each pair of chunks is one group of bounded size, in which
     common n-grams are counted by matrix products. A group returns every id with the
     smallest one it is connected to, not all its pairs.
     """
-    parts = members.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles")).alias("volume"))
+    parts = members.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles") + 300).alias("volume"))
     families = parts.groupBy("family").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("volume").alias("all"),
                                            F.count(F.lit(1)).alias("parts")).where("parts > 1")
     strays = parts.join(families, "family").where("component <> main.component").groupBy("family").agg(F.sum("volume").alias("stray"))
     chunks = families.join(strays, "family").select(
         "family", F.col("main.component").alias("main"), (F.col("stray") / volume + 1).cast("int").alias("rows"),
         (F.col("all") / volume + 1).cast("int").alias("columns"))
-    dealt = members.join(chunks, "family")
+    # One family may hold most sets, so it is dealt over many tasks.
+    dealt = members.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(64)).cast("int")).join(
+        chunks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(63)))), ["family", "part"])
     row = dealt.where("component <> main").withColumns({
         "i": F.pmod(F.xxhash64("id"), "rows").cast("int"), "j": F.explode(F.sequence(F.lit(0), F.col("columns") - 1)), "side": F.lit(0)})
     column = dealt.withColumns({
@@ -140,12 +143,14 @@ def compared(members: DataFrame, percent: int, volume: int = 300_000) -> DataFra
             there[owner[own], element[own] - first] = 1
             common += there[side == 0] @ there[side == 1].T
         rows, columns = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
-        linked = (100 + percent) * common.astype(np.int64) >= percent * (sizes[rows][:, None] + sizes[columns][None, :])
+        linked = np.empty(common.shape, dtype=bool)
+        for k, row in enumerate(rows):  # row by row, as wide integers of all pairs take much memory
+            linked[k] = (100 + percent) * common[k].astype(np.int64) >= percent * (sizes[row] + sizes[columns])
         low, top = ids.copy(), np.iinfo(np.int64).max
         while True:
-            over = np.where(linked, low[columns][None, :], top).min(axis=1, initial=top)
+            over = np.broadcast_to(low[columns][None, :], linked.shape).min(axis=1, initial=top, where=linked)
             low[rows] = np.minimum(low[rows], over)
-            under = np.where(linked, low[rows][:, None], top).min(axis=0, initial=top)
+            under = np.broadcast_to(low[rows][:, None], linked.shape).min(axis=0, initial=top, where=linked)
             if (under >= low[columns]).all():
                 break
             low[columns] = np.minimum(low[columns], under)
@@ -185,7 +190,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     family = components(stars)
     sets = stored(docs.select(F.col("doc_id").cast("long"), "text").hint("merge").join(
         family.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-        .mapInArrow(sets_of, "doc_id long, shingles array<long>"), "sets")
+        .transform(map_texts, sets_of, "doc_id long, shingles array<long>"), "sets")
     links = stored(verified(stars, sets, percent), "links")
     members = (family.withColumnRenamed("component", "family").join(components(links), "id", "left")
                .withColumn("component", F.coalesce("component", "id"))
