@@ -10,9 +10,11 @@ from xxhash import xxh3_64_intdigest
 
 from ledgerlens.llm.common import components, map_texts, stored
 
-# Blocks of a sketch that are compared. Two sets at the threshold agree in more than a third
-# of all blocks, so they miss each other in 48 of them about once in a billion times.
-BLOCKS = 48
+# Blocks of a sketch that are compared, and blocks for each n-gram that may differ. Fewer and
+# wider blocks keep apart texts that merely share a passage. Two sets exactly at the threshold
+# agree in at least a fifth of all blocks, so they miss each other in 72 of them about once in
+# ten million times; more alike sets far less often.
+BLOCKS, WIDTH = 72, 0.64
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -49,26 +51,29 @@ def sketch_keys(found: np.ndarray, percent: int, bands: list[int]) -> np.ndarray
 
     Each n-gram falls into one block of a sketch and flips the block's 64-bit parity
     word, so the blocks that differ are at most as many as the n-grams that only one
-    set has. With one block more than the threshold allows to differ, one agrees. The
-    smaller set's size band fixes the number of blocks; a set takes part in its own
-    band and in those where a smaller partner may be. Few blocks can be empty, which
-    tells nothing, so small sketches are made with several splits.
+    set has. A very small set gets one block more than may differ, so one agrees. A larger set
+    gets fewer, wider blocks and as many splits as give ``BLOCKS`` of them. The smaller
+    set's size band fixes the number of blocks; a set takes part in its own band and in
+    those where a smaller partner may be. An empty block tells nothing and gives no key.
     """
     keys = []
     size = len(found)
     low = np.searchsorted(bands, -(-percent * size // 100), "right") - 1
     for band in range(low, np.searchsorted(bands, size, "right")):
         blocks = (100 - percent) * (bands[band + 1] - 1) // percent + 1
-        for split in range(1 if blocks == 1 or blocks >= 30 else 4 if blocks < 12 else 2):
+        left = 1 if blocks == 1 else 4 * blocks
+        if blocks >= 8:
+            blocks, left = int(blocks * WIDTH) + 1, BLOCKS
+        for split in range(-(-left // blocks)):
             values = mixed(found + np.uint64(0x9E3779B97F4A7C15 * (split + 1) % (1 << 64)))
             block = ((values >> np.uint64(32)) * np.uint64(blocks)) >> np.uint64(32)
-            if blocks > BLOCKS:
-                values, block = values[block < BLOCKS], block[block < BLOCKS]
+            if blocks > left - split * blocks:
+                values, block = values[block < left - split * blocks], block[block < left - split * blocks]
             order = np.argsort(block)
             first = np.flatnonzero(np.diff(block[order].astype(np.int64), prepend=-1))
             if len(first):
                 parity = np.bitwise_xor.reduceat(values[order], first)
-                keys.append(mixed(mixed(parity) + block[order][first] * np.uint64(64) + np.uint64(band * 4 + split + (band << 32))))
+                keys.append(mixed(mixed(parity) + block[order][first] * np.uint64(256) + np.uint64(split + (band << 32))))
     return np.concatenate(keys) if keys else found
 
 
