@@ -201,6 +201,16 @@ def monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     return report.monthly_summary(_enriched(spark, root))
 
 
+def account_cash_flow(spark: SparkSession, root: str) -> DataFrame:
+    """Income, expense and net per account and calendar month, across its statements."""
+    return report.account_cash_flow(report.ledger_from_raw(_t(spark, root, "raw_transactions")))
+
+
+def statement_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Months without a statement between an account's statements, to spot missing uploads."""
+    return report.statement_coverage(_t(spark, root, "raw_transactions"))
+
+
 def category_summary(spark: SparkSession, root: str) -> DataFrame:
     """Money and transaction count per statement and category."""
     return report.category_summary(_enriched(spark, root))

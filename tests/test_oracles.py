@@ -10,7 +10,8 @@ from conftest import duck, duck_rows, spark_rows, sql_text
 
 ORACLE_QUERIES = ["statement_scan", "statement_admission", "statement_rejects", "category_rules_load",
                   "dedupe_loads", "reload_audit", "check_freshness", "lines_by_grid", "detect_bank",
-                  "surrogate_key", "dim_date", "normalise_amounts"]
+                  "surrogate_key", "dim_date", "normalise_amounts",
+                  "account_cash_flow", "statement_coverage"]
 
 
 @pytest.mark.parametrize("name", ORACLE_QUERIES)
