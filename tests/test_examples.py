@@ -191,3 +191,22 @@ def test_line_positions_are_rounded_once(spark):
     w, pt, lay = _page(spark, [("a", 70.0, 100.04999999999995), ("b", 80.0, 100.0)])
     got = {r["_y"] for r in w.select(F.round(F.round("top", 1) * 10).cast("long").alias("_y")).collect()}
     assert got == {1000}
+
+
+def test_months_without_a_statement(spark):
+    day = dt.date.fromisoformat
+    rows = [("a", "s1", "2024-01-03"), ("a", "s1", "2024-05-20"), ("a", "s2", "2024-02-01"), ("a", "s3", "2024-08-09"),
+            ("a", "s4", "2024-08-02"), ("a", "s5", "2024-09-01"), ("b", "s6", "2024-12-31"), ("b", "s7", "2025-01-01"), ("b", "s8", None)]
+    raw = spark.createDataFrame([(a, s, d and day(d)) for a, s, d in rows], "account_id string, statement_id string, txn_date date")
+    assert [tuple(r) for r in report.statement_coverage(raw).collect()] == [
+        ("a", day("2024-06-01"), day("2024-07-01"), 2, day("2024-05-20"), day("2024-08-02"))]
+
+
+def test_a_transaction_in_two_statements_of_an_account_counts_once(spark):
+    day = dt.date(2024, 3, 5)
+    rows = [("s1", 1, day, "Rent", 100.0, 0.0, None, "a"), ("s2", 4, day, "Rent", 100.0, 0.0, None, "a"),
+            ("s2", 5, day, "rent", 100.0, 0.0, None, "a"), ("s3", 1, day, "Pay", 0.0, 70.5, 9.0, "b")]
+    ledger = spark.createDataFrame(rows, "statement_id string, seq int, txn_date date, narration string, debit double, "
+                                         "credit double, balance double, account_id string")
+    got = {r.account_id: (r.income, r.expense, r.net) for r in report.account_cash_flow(ledger).collect()}
+    assert got == {"a": (0, 200, -200), "b": (Decimal("70.5"), 0, Decimal("70.5"))}
