@@ -11,10 +11,11 @@ def boilerplate_lines(docs: DataFrame, site: str, ratio: float, min_pages: int)
 
     Pages hold a bounded number of lines on average, so a site has at most
     that number divided by ``ratio`` of them. A line counts once a page; blank
-    lines don't count.
+    lines don't count. Pages with the same lines are copies of one page and count
+    once, so a text isn't boilerplate for being copied often.
     """
     page = docs.select(F.col(site).alias("site"), F.expr(
-        "array_distinct(transform(filter(split(text, '\\n'), l -> trim(l) <> ''), l -> xxhash64(trim(l))))").alias("lines"))
+        "array_distinct(transform(filter(split(text, '\\n'), l -> trim(l) <> ''), l -> xxhash64(trim(l))))").alias("lines")).distinct()
     pages = page.groupBy("site").agg(F.count(F.lit(1)).alias("pages"))
     seen = page.select("site", F.explode("lines").alias("line")).groupBy("site", "line").agg(F.count(F.lit(1)).alias("n"))
     return (seen.where(F.col("n") >= min_pages).alias("s").join(pages.alias("p"), F.expr("s.site <=> p.site"))
@@ -27,7 +28,7 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05,
 
     ``site`` names the column with a page's host. Lines on fewer than ``min_pages``
     pages always stay, so small sites keep their text. Null and empty texts stay as
-    they are; pages without a site form one site; repeated rows count as pages.
+    they are; pages without a site form one site; copies of a page count as one.
     """
     common = boilerplate_lines(docs, site, ratio, min_pages).select(F.col("site").alias("__site"), F.col("common").alias("__common"))
     kept = F.expr("""case when __common is null then text else array_join(filter(split(text, '\\n'),
