@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -19,6 +21,8 @@ STEP = 1.25  # counts are known up to this factor
 SHARES = 16  # steps in which the share of a context's known successors is held
 PROBES = 8
 BITS = 12  # of the filter, for each entry
+LEAST = 2  # an n-gram seen less often isn't held
+CONTEXT = 0x5851F42D4C957F2D  # tells an n-gram's key as a context from its own
 
 
 def hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -34,6 +38,31 @@ def hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words, starts[:-1]
 
 
+def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
+    """First column, word hashes, text starts and lengths, and each word's place in its text.
+
+    Texts (the last column) are joined up to about ``size`` words, for all of which a
+    filter is read once.
+    """
+    parts: list[tuple] = []
+
+    def joined():
+        first, words, starts = zip(*parts)
+        parts.clear()
+        before = np.cumsum([0, *map(len, words)])
+        words, starts = np.concatenate(words), np.concatenate([s + n for s, n in zip(starts, before)])
+        lengths = np.diff(np.append(starts, len(words)))
+        return pa.concat_arrays(first), words, starts, lengths, np.arange(len(words)) - np.repeat(starts, lengths)
+
+    for batch in batches:
+        for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
+            parts.append((part.column(0), *hashes(part.column(part.num_columns - 1))))
+            if sum(len(words) for _, words, _ in parts) >= size:
+                yield joined()
+    if parts:
+        yield joined()
+
+
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Place of each key in ``sorted_keys``, -1 where it isn't there."""
     if not len(sorted_keys) or not len(keys):
@@ -54,15 +83,15 @@ class Filter:
     def __init__(self, keys: np.ndarray, values: np.ndarray):
         entries = mixed(np.repeat(keys, values) + _levels(values))
         self.size = np.uint64(max(64, len(entries) * BITS))
-        self.bits = np.zeros(int(self.size) // 8 + 1, dtype=np.uint8)
-        for place in (self._place(entries, k) for k in range(PROBES)):
-            np.bitwise_or.at(self.bits, place >> np.uint64(3), np.uint8(1) << (place & np.uint64(7)).astype(np.uint8))
+        bits = np.zeros(int(self.size), dtype=bool)
+        for k in range(PROBES):
+            bits[self._place(entries, k)] = True
+        self.bits = np.packbits(bits, bitorder="little")
 
     def _place(self, entries: np.ndarray, probe: int) -> np.ndarray:
         return (entries + np.uint64(probe) * (mixed(entries) | np.uint64(1))) % self.size
 
     def values(self, keys: np.ndarray) -> np.ndarray:
-        keys, back = np.unique(keys, return_inverse=True)
         found, left, level = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys)), 1
         while len(left):
             entries = mixed(keys[left] + np.uint64(level))
@@ -72,13 +101,49 @@ class Filter:
                 left, entries = left[there], entries[there]
             found[left] = level
             level += 1
-        return found[back]
+        return found
 
 
 def _levels(values: np.ndarray) -> np.ndarray:
     return (np.arange(values.sum()) - np.repeat(np.cumsum(values) - values, values) + 1).astype(np.uint64)
 
 
+@dataclass
+class Blocks:
+    """A filter of any size in blocks by ranges of keys; a worker holds one block at a time."""
+
+    parts: list[Broadcast | None]  # None where a range has no keys
+
+    def values(self, keys: np.ndarray) -> np.ndarray:
+        keys, back = np.unique(keys, return_inverse=True)
+        n = np.uint64(len(self.parts))
+        edges = np.searchsorted(((keys >> np.uint64(40)) * n) >> np.uint64(24), np.arange(len(self.parts) + 1, dtype=np.uint64))
+        found = np.zeros(len(keys), dtype=np.int64)
+        for part, start, end in zip(self.parts, edges, edges[1:]):
+            if part is not None and start < end:
+                found[start:end] = part.value.values(keys[start:end])
+                if getattr(part, "_path", None):
+                    del part._value  # read again from the local file when needed
+        return found[back]
+
+
+def blocks(entries: DataFrame, size: int) -> Blocks:
+    """Filter over ``entries`` (key, value), with about ``size`` levels in each block."""
+    entries = stored(entries, "entries")
+    n = entries.agg(F.coalesce(F.sum("value"), F.lit(0))).first()[0] // size + 1
+
+    def build(table: pa.Table) -> pa.Table:
+        held = Filter(table["key"].to_numpy().view(np.uint64), table["value"].to_numpy())
+        return pa.table({"block": table["block"][:1], "filter": pa.array([pickle.dumps(held)], pa.binary())})
+
+    built = stored(entries.withColumn("block", F.expr(f"shiftright(shiftrightunsigned(key, 40) * {n}L, 24)"))
+                   .groupBy("block").applyInArrow(build, "block long, filter binary"), "filter")
+    parts: list[Broadcast | None] = [None] * n
+    for row in built.toLocalIterator():
+        parts[row["block"]] = entries.sparkSession.sparkContext.broadcast(pickle.loads(row["filter"]))
+    return Blocks(parts)
+
+
 @dataclass
 class Model:
     vocabulary: DataFrame  # word, n: the count of every training token
@@ -86,77 +151,57 @@ class Model:
     distinct: int
     words: np.ndarray  # the common words, sorted, and their counts
     counts: np.ndarray
-    least: float  # count of the first level
-    order: int
-    grams: Filter
+    grams: list[Blocks]  # for each length of n-gram, from single words on
 
 
-def _counted(texts: DataFrame, kept: np.ndarray | None, order: int) -> DataFrame:
+def _counted(texts: DataFrame, order: int, shorter: Blocks | None = None) -> DataFrame:
     """Counts of the n-grams of ``order`` words: key, context, n.
 
-    Only those are counted whose first and last part, one word shorter, are in ``kept``.
+    Only those are counted whose first and last part, one word shorter, are in ``shorter``.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(kept)
 
     def count(batches):
-        gathered: list[tuple[np.ndarray, np.ndarray]] = []
-
-        def flush():
-            keys, context = (np.concatenate(x) for x in zip(*gathered))
-            gathered.clear()
+        for _, words, _, _, place in gathered(batches, 3_000_000):
+            keys = context = words
+            if order > 1:
+                for _ in range(order - 2):
+                    keys = longer(keys, words)
+                there = (place >= order - 2) & (shorter.values(keys) > 0)
+                use = np.flatnonzero((place >= order - 1) & there & np.roll(there, 1))
+                keys, context = longer(keys, words)[use], np.roll(keys, 1)[use]
             keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(context[first].view(np.int64)), pa.array(n)],
-                                              ["key", "context", "n"])
-
-        for batch in batches:
-            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                words, starts = hashes(part.column(0))
-                keys = context = words
-                if order > 1:
-                    place = np.arange(len(words)) - np.repeat(starts, np.diff(np.append(starts, len(words))))
-                    for _ in range(order - 2):
-                        keys = longer(keys, words)
-                    there = find(shared.value, keys) >= 0
-                    use = np.flatnonzero((place >= order - 1) & there & np.roll(there, 1))
-                    keys, context = longer(keys, words)[use], np.roll(keys, 1)[use]
-                gathered.append((keys, context))
-                if sum(len(k) for k, _ in gathered) > 3_000_000:
-                    yield flush()
-        if gathered:
-            yield flush()
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(context[first].view(np.int64)), pa.array(n)],
+                                             ["key", "context", "n"])
 
     return texts.select("text").transform(map_texts, count, "key long, context long, n long").groupBy("key").agg(
         F.first("context").alias("context"), F.sum("n").alias("n"))
 
 
-def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, grams: int = 1 << 18) -> Model:
+def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block: int = 1 << 22) -> Model:
     """Count the n-grams of all ``texts`` (column text; null counts as empty).
 
-    The count of every word stays in a distributed table. Sent to the workers are the
-    words that make up at least one in ``common_words`` of all tokens, so at most that
-    many, and a Bloom filter with the n-grams that make up at least one in ``grams``, so
-    at most that many of each length. It holds an n-gram's count on a logarithmic scale,
-    and for a context the share of it that the filter's longer n-grams account for.
+    The count of every word stays in a distributed table; the words that make up at
+    least one in ``common_words`` of all tokens, so at most that many, are also sent to
+    the workers. Every n-gram seen at least ``LEAST`` times goes into a Bloom filter,
+    which grows with the texts and so is built and sent in blocks of about ``block``
+    entries. It holds an n-gram's count on a logarithmic scale, and for a context the
+    share of it that the filter's longer n-grams account for.
     """
-    vocabulary = stored(_counted(texts, None, 1).select(F.col("key").alias("word"), "n"), "vocabulary")
+    vocabulary = stored(_counted(texts, 1).select(F.col("key").alias("word"), "n"), "vocabulary")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     table = vocabulary.where(F.col("n") * F.lit(common_words) >= tokens).toArrow()
     words = table["word"].to_numpy().view(np.uint64)
     rank = np.argsort(words)
-    words, counts = words[rank], table["n"].to_numpy()[rank]
-    least = max(2.0, tokens / grams)
-    kept, kept_counts = words[counts >= least], counts[counts >= least]
-    level = lambda n: 1 + np.floor(np.log(n / least) / np.log(STEP) + 1e-9).astype(np.int64)
-    keys, values = [kept], [level(kept_counts)]
+    level = (F.floor(F.log(F.col("n") / LEAST) / float(np.log(STEP)) + 1e-9) + 1).cast("long").alias("value")
+    shorter = vocabulary.where(F.col("n") >= LEAST).select(F.col("word").alias("key"), "n")
+    grams = [blocks(shorter.select("key", level), block)]
     for n in range(2, order + 1):
-        table = _counted(texts, kept, n).where(F.col("n") >= least).toArrow()
-        found, context, times = table["key"].to_numpy().view(np.uint64), table["context"].to_numpy().view(np.uint64), table["n"].to_numpy()
-        known = np.bincount(find(kept, context), weights=times, minlength=len(kept))
-        keys += [found, mixed(kept[known > 0])]
-        values += [level(times), np.ceil(known / kept_counts * SHARES)[known > 0].astype(np.int64)]
-        rank = np.argsort(found)
-        kept, kept_counts = found[rank], times[rank]
-    return Model(vocabulary, tokens, distinct, words, counts, least, order, Filter(np.concatenate(keys), np.concatenate(values)))
+        found = stored(_counted(texts, n, grams[-1]).where(F.col("n") >= LEAST), "grams")
+        known = found.groupBy(F.col("context").alias("key")).agg(F.sum("n").alias("known")).join(shorter, "key")
+        share = F.ceil(F.col("known") / F.col("n") * SHARES).cast("long").alias("value")
+        grams.append(blocks(found.select("key", level).union(known.select(F.col("key").bitwiseXOR(F.lit(CONTEXT)), share)), block))
+        shorter = found.select("key", "n")
+    return Model(vocabulary, tokens, distinct, words[rank], table["n"].to_numpy()[rank], grams)
 
 
 def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
@@ -169,48 +214,48 @@ def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
     after the context without the first word. Common words are scored at once; the
     counts of all others are joined to them by word. Repeated rows give repeated scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (model.words, model.counts, model.tokens + 0.1 * (model.distinct + 1), model.least, model.order, model.grams))
+    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.counts))
+    total, grams = model.tokens + 0.1 * (model.distinct + 1), model.grams
 
     def read(batches):
-        words, counts, total, least, order, grams = shared.value
+        words, counts = shared.value
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-                found, starts = hashes(part.column(1))
-                lengths = np.diff(np.append(starts, len(found)))
-                place = np.arange(len(found)) - np.repeat(starts, lengths)
-                at = find(words, found)
-                # A word that isn't common counts 1 here; its probability follows by join.
-                plain = np.where(at >= 0, (counts[at] + 0.1) / total, 1.0) if len(counts) else np.ones(len(found))
-                chance, keys, known = plain.copy(), found, grams.values(found)
-                for n in range(2, order + 1):
-                    after = np.flatnonzero((place >= n - 1) & (np.roll(known, 1) > 0))
-                    context, next_keys = keys[after - 1], longer(keys, found)
-                    left = np.minimum(grams.values(mixed(context)), SHARES) / SHARES
-                    next_known = np.zeros(len(found), dtype=np.int64)
-                    whole = at[after] >= 0
-                    next_known[after[whole]] = grams.values(next_keys[after[whole]])
-                    levels = next_known[after]
-                    ratio = np.where(levels > 0, np.minimum(1.0, STEP ** (levels - known[after - 1]).astype(float)), 0.0)
-                    chance[after] = trust * ratio + (1 - trust * left) * chance[after]
-                    keys, known = next_keys, next_known
-                rare = np.flatnonzero(at < 0)
-                sums = lambda x: np.add.reduceat(x, starts) if len(starts) else x
-                bounds = np.searchsorted(rare, np.append(starts, len(found)))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.arange(row, row + len(starts))), part.column(0), pa.array(lengths), pa.array(sums((at >= 0).astype(np.int64))),
-                    pa.array(sums(np.log10(plain))), pa.array(sums(np.log10(chance))),
-                    pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(found[rare].view(np.int64)))],
-                    ["row", "doc_id", "n_tokens", "known", "base", "own", "rare"])
-                row += len(starts)
+        for ids, found, starts, lengths, place in gathered(batches, 1 << 20):
+            at = find(words, found)
+            common = at >= 0
+            plain = np.where(common, (counts[at] + 0.1) / total, 1.0) if len(counts) else np.ones(len(found))
+            # A word's probability is chance + rest * its plain one, which only follows by join if it isn't common.
+            chance, rest = np.where(common, plain, 0.0), np.where(common, 0.0, 1.0)
+            keys, known = found, grams[0].values(found)
+            for n, held in enumerate(grams[1:], 2):
+                after = np.flatnonzero((place >= n - 1) & (np.roll(known, 1) > 0))
+                next_keys = longer(keys, found)
+                levels, left = np.split(held.values(np.concatenate((next_keys[after], keys[after - 1] ^ np.uint64(CONTEXT)))), 2)
+                ratio = np.where(levels > 0, np.minimum(1.0, STEP ** (levels - known[after - 1]).astype(float)), 0.0)
+                left = 1 - trust * np.minimum(left, SHARES) / SHARES
+                chance[after] = trust * ratio + left * chance[after]
+                rest[after] *= left
+                keys, known = next_keys, np.zeros(len(found), dtype=np.int64)
+                known[after] = levels
+            rare = np.flatnonzero(~common)
+            sums = lambda x: np.add.reduceat(x, starts)
+            bounds = np.searchsorted(rare, np.append(starts, len(found)))
+            others = pa.StructArray.from_arrays([pa.array(found[rare].view(np.int64)), pa.array(chance[rare].astype(np.float32)),
+                                                 pa.array(rest[rare].astype(np.float32))], ["word", "chance", "rest"])
+            result = pa.RecordBatch.from_arrays([
+                pa.array(np.arange(row, row + len(starts))), ids, pa.array(lengths), pa.array(sums(common.astype(np.int64))),
+                pa.array(sums(np.log10(plain))), pa.array(sums(np.log10(np.where(common, chance, 1.0)))),
+                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), others)],
+                ["row", "doc_id", "n_tokens", "known", "base", "own", "rare"])
+            yield from (result.slice(k, 500) for k in range(0, len(starts), 500))
+            row += len(starts)
 
     parts = stored(docs.select(F.col("doc_id").cast("long"), "text").transform(
-        map_texts, read, "row long, doc_id long, n_tokens long, known long, base double, own double, rare array<long>"), "parts")
-    total = F.lit(model.tokens + 0.1 * (model.distinct + 1))
-    rare = (parts.select("row", F.explode("rare").alias("word")).join(model.vocabulary, "word", "left")
-            .groupBy("row").agg(F.sum(F.log10((F.coalesce("n", F.lit(0)) + 0.1) / total)).alias("log"), F.count("n").alias("more")))
-    log = F.coalesce("log", F.lit(0.0))
+        map_texts, read, "row long, doc_id long, n_tokens long, known long, base double, own double, "
+                         "rare array<struct<word:long,chance:float,rest:float>>"), "parts")
+    plain = (F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total)
+    rare = (parts.select("row", F.inline("rare")).join(model.vocabulary, "word", "left").groupBy("row").agg(
+        F.sum(F.log10(plain)).alias("base_log"), F.sum(F.log10(F.col("chance") + F.col("rest") * plain)).alias("log"), F.count("n").alias("more")))
     return parts.drop("rare").join(rare, "row", "left").select(
         "doc_id", "n_tokens", (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        (F.col("base") + log).alias("base_score"), (F.col("own") + log).alias("score"))
+        (F.col("base") + F.coalesce("base_log", F.lit(0.0))).alias("base_score"), (F.col("own") + F.coalesce("log", F.lit(0.0))).alias("score"))
