@@ -25,7 +25,7 @@ def phrases(text: str) -> set[int]:
     """
     words = text.split()
     if words and len(max(words, key=len)) > LONG_WORD:
-        words = [w[k:k + 8] for w in words for k in range(0, len(w), 8 if len(w) > LONG_WORD else len(w))]
+        words = [p for w in words for p in ([w[k:k + 8] for k in range(0, len(w), 8)] if len(w) > LONG_WORD else [w])]
     seen: set[int] = set()
     phrase = 0
     for word in map(xxh3_64_intdigest, words):
