@@ -85,6 +85,7 @@ DECODED_SCHEMA = T.StructType([
 ])
 
 Decoder = Callable[[bytes], dict]
+FILES_AT_ONCE = 100  # files in one batch sent to a decoding process
 
 
 def statement_decode(admitted: DataFrame, decoder: Decoder) -> DataFrame:
@@ -92,10 +93,10 @@ def statement_decode(admitted: DataFrame, decoder: Decoder) -> DataFrame:
 
     ``decoder(content) -> {"pages": [(page, text)], "words": [(page,
     word_idx, text, x0, top)], "cells": [(page, table_idx, row_idx,
-    [cell, ...])]}``. Decoding runs in ``mapInPandas`` over Arrow batches,
-    one file at a time inside a task; a file the decoder fails on becomes a
-    'reject' row carrying the error text. Split the result with
-    :func:`decoded_tables`.
+    [cell, ...])]}``. Decoding runs in ``mapInPandas`` over small Arrow
+    batches and returns each file's rows before it decodes the next; a file
+    the decoder fails on becomes a 'reject' row carrying the error text. Split
+    the result with :func:`decoded_tables`.
     """
     fields = [f.name for f in DECODED_SCHEMA.fields]
 
@@ -104,14 +105,17 @@ def statement_decode(admitted: DataFrame, decoder: Decoder) -> DataFrame:
         rec.update(values)
         return rec
 
+    def frame(rows: list[dict]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=fields, dtype=object)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out: list[dict] = []
             for sid, body in zip(batch["statement_id"], batch["content"]):
+                out: list[dict] = []
                 try:
                     doc = decoder(bytes(body) if body is not None else b"")
                 except Exception as exc:  # a bad file must not fail the job
-                    out.append(record(kind="reject", statement_id=sid, text=f"decode_error: {exc}"))
+                    yield frame([record(kind="reject", statement_id=sid, text=f"decode_error: {exc}")])
                     continue
                 for page, text in doc.get("pages", []):
                     out.append(record(kind="page", statement_id=sid, page=page, text=text))
@@ -121,8 +125,12 @@ def statement_decode(admitted: DataFrame, decoder: Decoder) -> DataFrame:
                 for page, table, row, cells in doc.get("cells", []):
                     out.append(record(kind="cells", statement_id=sid, page=page, table_idx=table, row_idx=row,
                                       cells=list(cells) if cells is not None else None))
-            yield pd.DataFrame(out, columns=fields, dtype=object)
+                yield frame(out)
 
+    # Whole files take much memory. Spark reads the batch size when the job runs, so it stays lowered.
+    conf, size = admitted.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(size)) <= FILES_AT_ONCE:
+        conf.set(size, FILES_AT_ONCE)
     return admitted.select("statement_id", "content").mapInPandas(run, DECODED_SCHEMA)
 
 
