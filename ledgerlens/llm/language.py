@@ -80,15 +80,16 @@ class Model:
     def path(self, words: np.ndarray) -> np.ndarray:
         """The best language for each word, by the Viterbi algorithm.
 
-        Where no stretch of words gains more than one switch costs by leaving the
-        overall best language, the path never leaves it, and the steps are saved.
+        Where no stretch of words gains more than half a switch costs by leaving the
+        overall best language, the path never leaves it, and the steps are saved: a
+        path with n switches has at most n + 1 such stretches.
         """
         best = int(words.sum(axis=0).argmax())
         gain = np.zeros((len(words) + 1, words.shape[1]))
         np.subtract(words, words[:, best:best + 1], out=gain[1:])
         np.cumsum(gain, axis=0, out=gain)
         gain -= np.minimum.accumulate(gain, axis=0)
-        if gain.max() <= self.switch:
+        if gain.max() <= self.switch / 2:
             return np.full(len(words), best)
         came, total = np.empty(words.shape, dtype=np.int32), np.zeros(words.shape[1])
         stay = np.arange(words.shape[1])
