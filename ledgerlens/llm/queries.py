@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import (decontamination, fingerprints, jaccard, language, lines, packing, personal_data, scoring,
-                            sharding, spans)
+from ledgerlens.llm import (decontamination, fingerprints, infilling, jaccard, language, lines, packing, personal_data,
+                            scoring, sharding, spans, urls)
 from ledgerlens.llm.common import stored
 
 
@@ -98,3 +98,28 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def site_texts(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that their source repeats on many of them."""
     return lines.drop_boilerplate(documents(spark, root))
+
+
+# Verdict, host and path: a rule covers the host's subdomains and all paths that start alike.
+URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
+             ("allow", "com", "/fr/"), ("block", "com", "/de/")]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block the url of every page, by rules and by the words of hosts and paths.
+
+    Words to split names by come from the pages themselves; urls in which an unwanted word
+    stands alone are the examples of unwanted ones.
+    """
+    pages = spark.read.parquet(f"{root}/pages.parquet")
+    examples = pages.select(urls.host().alias("host"), urls.path().alias("path"))
+    alone = rf"(?i)\b({'|'.join(urls.UNWANTED)})\b"
+    examples = examples.withColumn("unwanted", F.concat("host", "path").rlike(alone))
+    return urls.judge(pages, urls.train(examples, urls.common_words(pages, "html")), URL_RULES)
+
+
+def infilling_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every document cut at lines for filling in its middle, with checksums of the new and the restored text."""
+    made = infilling.fill_in_middle(documents(spark, root))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("text", 256).alias("output_sha256"),
+                       F.sha2(infilling.restored("text", "form"), 256).alias("restored_sha256"))
