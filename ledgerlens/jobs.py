@@ -45,9 +45,12 @@ def _rules(spark: SparkSession, root: str) -> DataFrame:
     return load_category_rules(_t(spark, root, "category_rules"))
 
 
-def _word_table(spark: SparkSession, root: str) -> layout.WordTable:
-    return layout.WordTable(_t(spark, root, "statement_words"), _t(spark, root, "page_text"),
-                            _t(spark, root, "bank_layouts"))
+def _word_inputs(spark: SparkSession, root: str) -> list[DataFrame]:
+    return [_t(spark, root, name) for name in ("statement_words", "page_text", "bank_layouts")]
+
+
+def _word_table(spark: SparkSession, root: str, only: str | None = None) -> layout.WordTable:
+    return layout.WordTable(*_word_inputs(spark, root), only)
 
 
 # ---- layout reconstruction -------------------------------------------------
@@ -91,28 +94,28 @@ def line_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_continuations(spark: SparkSession, root: str) -> DataFrame:
     """HDFC-layout transactions: dated lines with their undated continuation lines merged in."""
-    tx = extract.word_transactions(_word_table(spark, root)).filter(F.col("layout") == "HDFC")
+    tx = extract.word_transactions(_word_table(spark, root, "HDFC"))
     return tx.select("statement_id", "seq", "page", "narration", "debit", "credit", "balance")
 
 
 def extract_hdfc(spark: SparkSession, root: str) -> DataFrame:
     """Transactions of statements read with the HDFC layout (also unknown banks)."""
-    return extract.extract_layout(_word_table(spark, root), "HDFC")
+    return extract.extract_layout(*_word_inputs(spark, root), "HDFC")
 
 
 def extract_cub(spark: SparkSession, root: str) -> DataFrame:
     """Transactions of City Union Bank statements."""
-    return extract.extract_layout(_word_table(spark, root), "CUB")
+    return extract.extract_layout(*_word_inputs(spark, root), "CUB")
 
 
 def extract_iob(spark: SparkSession, root: str) -> DataFrame:
     """Transactions of Indian Overseas Bank statements."""
-    return extract.extract_layout(_word_table(spark, root), "IOB")
+    return extract.extract_layout(*_word_inputs(spark, root), "IOB")
 
 
 def extract_sbi(spark: SparkSession, root: str) -> DataFrame:
     """Transactions of State Bank of India statements."""
-    return extract.extract_layout(_word_table(spark, root), "SBI")
+    return extract.extract_layout(*_word_inputs(spark, root), "SBI")
 
 
 def extract_pnb(spark: SparkSession, root: str) -> DataFrame:
@@ -258,10 +261,7 @@ def summary_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def summary_json(spark: SparkSession, root: str) -> DataFrame:
     """Writes one JSON document per statement and returns them."""
-    docs = report_batch.summary_json(report.statement_summary(_enriched_shared(spark, root)))
-    out = job_dir(spark, "summary_json")
-    docs.write.mode("overwrite").json(out)
-    return spark.read.schema("statement_id string, summary_json string").json(out)
+    return report_batch.write_summary_json(report.statement_summary(_enriched_shared(spark, root)), job_dir(spark, "summary_json"))
 
 
 def report_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -530,3 +530,14 @@ def statement_report_batch(spark: SparkSession, root: str) -> DataFrame:
     """Reports for every listed file (admit, extract, clean, summarise, flag, write)."""
     out = job_dir(spark, "reports")
     return report_batch.statement_report_batch(_statement_inputs(spark, root), out_dir=out)
+
+
+def statement_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Every word and table cell of the uploaded PDF files; damaged files stay as rows."""
+    return file_ops.statement_decode(_t(spark, root, "statement_pdfs"))
+
+
+def folder_reports(spark: SparkSession, root: str) -> DataFrame:
+    """From whole PDF files to reports in one call: admit, decode, extract, clean, summarise, flag and write."""
+    return report_batch.folder_reports(_t(spark, root, "statement_pdfs"), _rules(spark, root), _t(spark, root, "bank_layouts"),
+                                       job_dir(spark, "folder_reports"))

@@ -26,9 +26,9 @@ def word_transactions(table: WordTable) -> DataFrame:
     return sequence_by_page(merged, ["page"], ["line"], materialise=True)
 
 
-def extract_layout(table: WordTable, layout: str) -> DataFrame:
+def extract_layout(words: DataFrame, page_text: DataFrame, layouts: DataFrame, layout: str) -> DataFrame:
     """Transactions of the statements read with one word layout."""
-    return word_transactions(table).filter(F.col("layout") == layout).select(*TRANSACTION_COLUMNS)
+    return word_transactions(WordTable(words, page_text, layouts, only=layout)).select(*TRANSACTION_COLUMNS)
 
 
 def _cell(i: int) -> str:

@@ -230,14 +230,17 @@ class WordTable:
     """Words below each page's table header, with layout, line and column.
 
     Built once per input and reused by the line, footer and extraction
-    operators so they share one plan.
+    operators so they share one plan. ``only`` names the one layout whose pages
+    are wanted; the words of others are dropped where they meet their page.
     """
 
-    def __init__(self, words: DataFrame, page_text: DataFrame, layouts: DataFrame):
+    def __init__(self, words: DataFrame, page_text: DataFrame, layouts: DataFrame, only: str | None = None):
         # One shuffle of the words by page; the header search, the join back
         # to the page rows and every later window reuse this partitioning.
         words = words_by_page(words)
         self.pages = table_start(words, page_text)
+        if only:
+            self.pages = self.pages.filter(F.col("layout") == only)
         below = (words.join(self.pages.filter(F.col("header_top").isNotNull()), PAGE)
                  .filter(F.col("top") > F.col("header_top")))
         self.words = _band_join(_with_lines(below), layouts, "left")

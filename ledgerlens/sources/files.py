@@ -8,12 +8,16 @@ gets a row, rejected ones with the first failed rule.
 
 from __future__ import annotations
 
-from typing import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from ledgerlens.session import checkpoint
+from ledgerlens.sources.pdf import Page, read_pdf
 
 MAX_UPLOAD_MB = 20
 PDF_MAGIC_HEX = "255044462D"  # the five bytes '%PDF-'
@@ -45,17 +49,25 @@ def statement_scan(files: DataFrame) -> DataFrame:
             .withColumn("statement_id", F.coalesce("statement_id", name)))
 
 
-def statement_admission(files: DataFrame, max_mb: int = MAX_UPLOAD_MB) -> DataFrame:
-    """Accept or reject each file; reject_reason is the first failed rule:
-    not_pdf, empty, too_large (listed length), bad_header."""
-    name = _file_name(F.col("path"))
+def statement_name(path: F.Column) -> F.Column:
+    """The file name without its last suffix."""
+    return F.regexp_replace(_file_name(path), r"\.[^.]*$", "")
+
+
+def reject_reason(max_mb: int = MAX_UPLOAD_MB) -> F.Column:
+    """The first admission rule that a file fails, or NULL: not_pdf, empty, too_large (listed length), bad_header."""
     content = F.col("content")
-    reason = (F.when(~is_pdf_name(F.col("path")), F.lit("not_pdf"))
+    return (F.when(~is_pdf_name(F.col("path")), F.lit("not_pdf"))
               .when((F.col("length") == 0) | content.isNull() | (F.length(content) == 0), F.lit("empty"))
               .when(F.col("length") > F.lit(max_mb * 1048576), F.lit("too_large"))
               .when(F.hex(F.substring(content, 1, 5)) != F.lit(PDF_MAGIC_HEX), F.lit("bad_header")))
+
+
+def statement_admission(files: DataFrame, max_mb: int = MAX_UPLOAD_MB) -> DataFrame:
+    """Accept or reject each file; reject_reason is the first failed rule (see :func:`reject_reason`)."""
+    reason = reject_reason(max_mb)
     return files.select(
-        "path", F.regexp_replace(name, r"\.[^.]*$", "").alias("statement_id"), "length",
+        "path", statement_name(F.col("path")).alias("statement_id"), "length",
         reason.isNull().alias("admitted"), reason.alias("reject_reason"), "modification_time")
 
 
@@ -71,76 +83,78 @@ def statement_rejects(admission: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("files"), F.sum("length").alias("bytes")))
 
 
-DECODED_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),          # 'page', 'word', 'cells' or 'reject'
-    T.StructField("statement_id", T.StringType()),
-    T.StructField("page", T.IntegerType()),
-    T.StructField("text", T.StringType()),
-    T.StructField("word_idx", T.IntegerType()),
-    T.StructField("x0", T.DoubleType()),
-    T.StructField("top", T.DoubleType()),
-    T.StructField("table_idx", T.IntegerType()),
-    T.StructField("row_idx", T.IntegerType()),
-    T.StructField("cells", T.ArrayType(T.StringType())),
-])
-
-Decoder = Callable[[bytes], dict]
-FILES_AT_ONCE = 100  # files in one batch sent to a decoding process
-
-
-def statement_decode(admitted: DataFrame, decoder: Decoder) -> DataFrame:
-    """Decode admitted files with a caller-supplied per-file decoder.
-
-    ``decoder(content) -> {"pages": [(page, text)], "words": [(page,
-    word_idx, text, x0, top)], "cells": [(page, table_idx, row_idx,
-    [cell, ...])]}``. Decoding runs in ``mapInPandas`` over small Arrow
-    batches and returns each file's rows before it decodes the next; a file
-    the decoder fails on becomes a 'reject' row carrying the error text. Split
-    the result with :func:`decoded_tables`.
-    """
-    fields = [f.name for f in DECODED_SCHEMA.fields]
+# One row for each page; a file that can't be decoded has one row with an error instead.
+DECODED = ("path string, page int, text string, words array<struct<text:string,x0:double,top:double>>, "
+           "tables array<array<array<string>>>, error string")
+Decoder = Callable[[bytes], Iterable[Page]]
+FILES_AT_ONCE = 20  # whole files sent to a decoding process in one batch
+PAGES_AT_ONCE = 50
 
-    def record(**values) -> dict:
-        rec = dict.fromkeys(fields)
-        rec.update(values)
-        return rec
 
-    def frame(rows: list[dict]) -> pd.DataFrame:
-        return pd.DataFrame(rows, columns=fields, dtype=object)
+def decode_files(files: DataFrame, decoder: Decoder = read_pdf, max_mb: int = MAX_UPLOAD_MB) -> DataFrame:
+    """Pages of the files that :func:`statement_admission` accepts, by a per-file ``decoder``.
+
+    ``decoder(content)`` returns the file's pages in order (see
+    :class:`~ledgerlens.sources.pdf.Page`); they are numbered from 1. A file on which it
+    fails becomes one row with error ``decode_error``. Each path is decoded by itself, even
+    if names or bodies are equal. Several tables come from the result, so store it first.
+    """
+    kinds = to_arrow_schema(T.StructType.fromDDL(DECODED))
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for sid, body in zip(batch["statement_id"], batch["content"]):
-                out: list[dict] = []
+            for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 try:
-                    doc = decoder(bytes(body) if body is not None else b"")
-                except Exception as exc:  # a bad file must not fail the job
-                    yield frame([record(kind="reject", statement_id=sid, text=f"decode_error: {exc}")])
-                    continue
-                for page, text in doc.get("pages", []):
-                    out.append(record(kind="page", statement_id=sid, page=page, text=text))
-                for page, idx, text, x0, top in doc.get("words", []):
-                    out.append(record(kind="word", statement_id=sid, page=page, word_idx=idx, text=text,
-                                      x0=float(x0), top=float(top)))
-                for page, table, row, cells in doc.get("cells", []):
-                    out.append(record(kind="cells", statement_id=sid, page=page, table_idx=table, row_idx=row,
-                                      cells=list(cells) if cells is not None else None))
-                yield frame(out)
-
-    # Whole files take much memory. Spark reads the batch size when the job runs, so it stays lowered.
-    conf, size = admitted.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+                    rows = [{"path": path, "page": k, "text": page.text, "tables": page.tables,
+                             "words": [dict(zip(("text", "x0", "top"), word)) for word in page.words]}
+                            for k, page in enumerate(decoder(content.as_py()), 1)]
+                except Exception:  # one bad file must not fail the job
+                    rows = [{"path": path, "error": "decode_error"}]
+                for k in range(0, len(rows), PAGES_AT_ONCE):
+                    yield pa.RecordBatch.from_pylist(rows[k:k + PAGES_AT_ONCE], schema=kinds)
+
+    # Spark reads the batch size when the job runs, so it stays lowered.
+    conf, size = files.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(conf.get(size)) <= FILES_AT_ONCE:
         conf.set(size, FILES_AT_ONCE)
-    return admitted.select("statement_id", "content").mapInPandas(run, DECODED_SCHEMA)
-
-
-def decoded_tables(decoded: DataFrame) -> dict[str, DataFrame]:
-    """Split decoder output into page_text, statement_words, statement_cells
-    and rejects."""
-    k = F.col("kind")
-    return {
-        "page_text": decoded.filter(k == "page").select("statement_id", "page", "text"),
-        "statement_words": decoded.filter(k == "word").select("statement_id", "page", "word_idx", "text", "x0", "top"),
-        "statement_cells": decoded.filter(k == "cells").select("statement_id", "page", "table_idx", "row_idx", "cells"),
-        "rejects": decoded.filter(k == "reject").select("statement_id", F.col("text").alias("reason")),
-    }
+    return files.where(reject_reason(max_mb).isNull()).select("path", "content").mapInArrow(decode, DECODED)
+
+
+def page_texts(pages: DataFrame) -> DataFrame:
+    """statement_id (the path), page and text of every decoded page."""
+    return pages.where("error is null").select(F.col("path").alias("statement_id"), "page", "text")
+
+
+def page_words(pages: DataFrame) -> DataFrame:
+    """The words outside tables as rows, in the shape of the statement_words table; statement_id is the path."""
+    return (pages.select("path", "page", F.posexplode("words").alias("word_idx", "word"))
+            .select(F.col("path").alias("statement_id"), "page", "word_idx", "word.text", "word.x0", "word.top"))
+
+
+def page_cells(pages: DataFrame) -> DataFrame:
+    """The rows of tables, in the shape of the statement_cells table; statement_id is the path."""
+    return (pages.select("path", "page", F.posexplode("tables").alias("table_idx", "rows"))
+            .select(F.col("path").alias("statement_id"), "page", "table_idx", F.posexplode("rows").alias("row_idx", "cells")))
+
+
+def statement_decode(files: DataFrame, decoder: Decoder = read_pdf) -> DataFrame:
+    """Every word and every table cell of the admitted files, one row each.
+
+    Words have item_idx (from 0 per page), x0 and top; cells have table_idx, row_idx and
+    item_idx (their place in the row). A file that can't be decoded stays as one row with an
+    error.
+    """
+    pages = checkpoint(decode_files(files, decoder))
+    none = F.lit(None)
+    words = page_words(pages).select(
+        F.col("statement_id").alias("path"), "page", none.cast("int").alias("table_idx"), none.cast("int").alias("row_idx"),
+        F.col("word_idx").alias("item_idx"), "text", "x0", "top", none.cast("string").alias("error"))
+    cells = page_cells(pages).select(
+        F.col("statement_id").alias("path"), "page", "table_idx", "row_idx", F.posexplode("cells").alias("item_idx", "text"),
+        none.cast("double").alias("x0"), none.cast("double").alias("top"), none.cast("string").alias("error"))
+    failed = pages.where("error is not null").select(
+        "path", *[none.cast("int").alias(c) for c in ("page", "table_idx", "row_idx", "item_idx")], none.cast("string").alias("text"),
+        none.cast("double").alias("x0"), none.cast("double").alias("top"), "error")
+    return words.union(cells).union(failed).select(
+        "path", statement_name(F.col("path")).alias("statement_id"), "page", "table_idx", "row_idx", "item_idx", "text",
+        "x0", "top", "error")

@@ -18,6 +18,12 @@ STATEMENT_FILES = T.StructType([
     T.StructField("content", T.BinaryType()),
 ])
 
+STATEMENT_PDFS = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("account_id", T.StringType()),
+    *STATEMENT_FILES.fields[1:],
+])
+
 PAGE_TEXT = T.StructType([
     T.StructField("statement_id", T.StringType()),
     T.StructField("page", T.IntegerType()),
@@ -75,6 +81,7 @@ BANK_LAYOUTS = T.StructType([
 
 SCHEMAS: dict[str, T.StructType] = {
     "statement_files": STATEMENT_FILES,
+    "statement_pdfs": STATEMENT_PDFS,
     "page_text": PAGE_TEXT,
     "statement_words": STATEMENT_WORDS,
     "statement_cells": STATEMENT_CELLS,

@@ -1,8 +1,8 @@
 """Report every statement file as it lands, polled each minute.
 
 A Structured Streaming query over the landing folder's listing (for a real
-folder: ``readStream.format("binaryFile")``) runs the statement report
-batch on each micro-batch of new files. Progress lives in the checkpoint;
+folder: ``readStream.format("binaryFile")``) runs a report job, such as
+:func:`~ledgerlens.plans.report_batch.folder_reports`, on each micro-batch of new files. Progress lives in the checkpoint;
 reported paths live in the report table, and each batch skips paths that
 an earlier batch already reported, so a file is reported once even when it
 reappears or a batch is retried after a failure.
@@ -10,11 +10,12 @@ reappears or a batch is retried after a failure.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.plans.report_batch import REPORT_COLUMNS, StatementInputs, statement_report_batch
 from ledgerlens.session import read_if_written
 
 POLL_INTERVAL = "1 minute"
@@ -25,13 +26,13 @@ def _reported_before(spark: SparkSession, rows_dir: str, epoch: int) -> DataFram
     return None if done is None else done.filter(F.col("epoch") < F.lit(epoch)).select("path")
 
 
-def start_report_stream(files_stream: DataFrame, lookups: StatementInputs, out_dir: str, checkpoint: str,
-                        available_now: bool = False) -> StreamingQuery:
+def start_report_stream(files_stream: DataFrame, report: Callable[[DataFrame, str], DataFrame], out_dir: str,
+                        checkpoint: str, available_now: bool = False) -> StreamingQuery:
     """Start the report stream.
 
     ``files_stream`` is a streaming listing (path, modification_time, length,
-    content); ``lookups`` supplies page text, words, cells, rules and layouts
-    as they stand (its ``files`` is ignored). Report rows go to
+    content); ``report(new_files, folder)`` writes the reports of new files below
+    ``folder`` and returns one row per file, with its path. Report rows go to
     ``out_dir/rows/epoch=N`` and report datasets to ``out_dir/reports/epoch=N``;
     a retried epoch overwrites its own folders.
     """
@@ -42,10 +43,7 @@ def start_report_stream(files_stream: DataFrame, lookups: StatementInputs, out_d
         before = _reported_before(spark, f"{out_dir}/rows", epoch)
         if before is not None:
             new = new.join(before, "path", "left_anti")
-        inputs = StatementInputs(files=new, page_text=lookups.page_text, words=lookups.words,
-                                 cells=lookups.cells, rules=lookups.rules, layouts=lookups.layouts)
-        rows = statement_report_batch(inputs, out_dir=f"{out_dir}/reports/epoch={epoch}")
-        rows.write.mode("overwrite").parquet(f"{out_dir}/rows/epoch={epoch}")
+        report(new, f"{out_dir}/reports/epoch={epoch}").write.mode("overwrite").parquet(f"{out_dir}/rows/epoch={epoch}")
 
     writer = files_stream.writeStream.foreachBatch(report_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=POLL_INTERVAL)
@@ -54,4 +52,4 @@ def start_report_stream(files_stream: DataFrame, lookups: StatementInputs, out_d
 
 def reported(spark: SparkSession, out_dir: str) -> DataFrame:
     """All report rows written so far."""
-    return spark.read.parquet(f"{out_dir}/rows").select(*REPORT_COLUMNS)
+    return spark.read.parquet(f"{out_dir}/rows").drop("epoch")
