@@ -21,6 +21,7 @@ from ledgerlens.functions.text import merchant_warehouse as merchant_warehouse_e
 from ledgerlens.functions.categories import categorise as categorise_rows
 from ledgerlens.operators import extract, incremental, layout, marts, quality, report, warehouse
 from ledgerlens.plans import report_batch, warehouse_jobs
+from ledgerlens.plans.kept_warehouse import KeptWarehouse
 from ledgerlens.session import checkpoint, job_dir
 from ledgerlens.sources import files as file_ops
 from ledgerlens.sources.rules import load_category_rules
@@ -351,13 +352,13 @@ def dim_category(spark: SparkSession, root: str) -> DataFrame:
 def agg_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
     """Income, expense, net and count per account and calendar month."""
     categorised = checkpoint(_categorised(spark, root))
-    return marts.agg_monthly_summary(warehouse.fact_transactions(categorised), marts.dim_date(categorised))
+    return marts.agg_monthly_summary(marts.month_totals(warehouse.fact_transactions(categorised)), marts.dim_date(categorised))
 
 
 def agg_category_spend(spark: SparkSession, root: str) -> DataFrame:
     """Money and count per account and category with the category group."""
     categorised = checkpoint(_categorised(spark, root))
-    return marts.agg_category_spend(warehouse.fact_transactions(categorised), marts.dim_category(categorised))
+    return marts.agg_category_spend(marts.category_totals(warehouse.fact_transactions(categorised)), marts.dim_category(categorised))
 
 
 def dominant_category(spark: SparkSession, root: str) -> DataFrame:
@@ -387,10 +388,17 @@ def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- incremental tables --------------------------------------------------------
 
+def _kept(spark: SparkSession, root: str, name: str, with_marts: bool = False) -> KeptWarehouse:
+    """A new kept warehouse with all loads appended and all daily runs applied."""
+    kept = KeptWarehouse(spark, job_dir(spark, name))
+    kept.append(_raw(spark, root))
+    kept.refresh(_rules(spark, root), with_marts)
+    return kept
+
+
 def fact_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """The fact table after every daily run: only unseen ids inserted, flags frozen at insertion."""
-    return incremental.replay_fact_increments(_raw(spark, root), _rules(spark, root)).select(
-        *incremental.INCREMENTAL_COLUMNS)
+    """The kept fact table after every daily run: only unseen ids inserted, flags frozen at insertion."""
+    return _kept(spark, root, "facts").fact().select(*incremental.INCREMENTAL_COLUMNS)
 
 
 def fact_full_refresh(spark: SparkSession, root: str) -> DataFrame:
@@ -403,7 +411,7 @@ def fact_full_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 def merchant_category_history(spark: SparkSession, root: str) -> DataFrame:
     """Validity history of each merchant's dominant category after every daily run."""
-    return incremental.replay_history(_raw(spark, root), _rules(spark, root))
+    return _kept(spark, root, "history").history()
 
 
 # ---- data quality ----------------------------------------------------------------
@@ -450,19 +458,10 @@ def quality_report(spark: SparkSession, root: str) -> DataFrame:
 # ---- jobs and sinks ------------------------------------------------------------------
 
 def warehouse_daily_refresh(spark: SparkSession, root: str) -> DataFrame:
-    """State after every daily run (replayed in one plan), tables written,
-    and the declared tests evaluated on it with the incremental fact."""
-    raw, rules = _raw(spark, root), _rules(spark, root)
-    categorised = checkpoint(warehouse.categorised_transactions(warehouse.stage_transactions(raw), rules))
-    fact = checkpoint(incremental.fact_after_runs(categorised).drop("inserted_at"))
-    tables = warehouse_jobs.build_marts(categorised, categorised, fact)
-    out = job_dir(spark, "warehouse")
-    warehouse_jobs.write_tables(tables, out)
-    incremental.history_after_runs(categorised).write.mode("overwrite").parquet(f"{out}/history")
-    stored = {name: spark.read.parquet(f"{out}/{name}") for name in tables.as_dict()}
-    warehouse_jobs.write_explanations(stored["fact"], f"{out}/explanations")
-    quality.quality_report(stored).write.mode("overwrite").parquet(f"{out}/quality_report")
-    return spark.read.parquet(f"{out}/quality_report")
+    """Every daily run over the loads: facts, dimensions, aggregates, history, explanations and the
+    declared tests, whose report it returns. A scheduled job passes ``fail_on_test_failure`` to
+    :meth:`KeptWarehouse.refresh`, so that a failed test fails the run."""
+    return _kept(spark, root, "warehouse", with_marts=True).quality_report()
 
 
 def explanations_sink(spark: SparkSession, root: str) -> DataFrame:
@@ -487,19 +486,18 @@ def raw_landing(spark: SparkSession, root: str) -> DataFrame:
     """Extracts every statement, stamps one load time, appends to a raw table."""
     rows = warehouse_jobs.raw_landing(_t(spark, root, "statement_words"), _t(spark, root, "statement_cells"),
                                       _t(spark, root, "page_text"), _t(spark, root, "bank_layouts"), DEFAULT_NOW)
-    raw_path = f"{job_dir(spark, 'raw')}/raw"
-    warehouse_jobs.append_raw(rows, raw_path, DEFAULT_NOW.strftime("%Y%m%dT%H%M%S"))
-    return spark.read.parquet(raw_path).select(
+    kept = KeptWarehouse(spark, job_dir(spark, "raw"))
+    kept.append(rows.withColumn("account_id", F.lit(None)))
+    return kept.raw().select(
         "statement_id", "seq", "txn_date", "narration", "ref_no", "value_date", "debit", "credit", "balance",
         "bank_name", "statement_period_start", "statement_period_end", "_loaded_at")
 
 
 def raw_append(spark: SparkSession, root: str) -> DataFrame:
     """Appends the loads to an empty raw table; reports rows per load and running totals."""
-    raw = _raw(spark, root)
-    raw_path = f"{job_dir(spark, 'raw')}/raw"
-    raw.write.mode("append").parquet(raw_path)
-    return warehouse_jobs.raw_append_report(raw)
+    kept = KeptWarehouse(spark, job_dir(spark, "raw"))
+    kept.append(_raw(spark, root))
+    return warehouse_jobs.raw_append_report(kept.loads())
 
 
 # ---- uploads -----------------------------------------------------------------------

@@ -1,31 +1,20 @@
-"""Incremental fact maintenance and merchant category history.
-
-Two forms of the same daily process:
-
-* **One run** (:func:`fact_increment`, :func:`advance_history`): what a
-  scheduled job executes at a run instant over the raw rows loaded before
-  it: insert facts whose transaction_id is new (earlier rows never change)
-  and advance the validity history.
-* **Replay** (:func:`replay_fact_increments`, :func:`replay_history`): the
-  table state after every daily run, computed in one distributed plan
-  instead of one job per day. A run happens at 00:00 UTC after each UTC day
-  holding a load. Because the staged winner of every transaction group is
-  its earliest load, each staged row first becomes visible at
-  ``run_at = day(_loaded_at) + 1 day`` and never changes after, so:
-
-  - a staged row is inserted iff its run_at is the earliest run_at among
-    staged rows sharing its transaction_id, with ``inserted_at = run_at``;
-  - its flag uses the account's debit statistics over staged rows with
-    run_at up to its own, from running sums per (account, run);
-  - a merchant's dominant category at a run is the best (count, name) over
-    running per-category counts, a running minimum per merchant; history
-    rows open where it changes.
-
-Windows run over per-(account, run) and per-(merchant, category, run)
-aggregates, never over raw rows, so a hot account or merchant costs one
-row per run, not one per transaction. The categorised rows feed three
-branches (rows, first runs, statistics), so the replay checkpoints them
-once instead of de-duplicating the raw table three times.
+"""The fact table and the merchant category history as daily runs leave them.
+
+A run happens at 00:00 UTC after each UTC day that holds a load, and sees the rows
+loaded before that instant. Any number of runs is computed in one distributed plan:
+because the staged row of a transaction is its earliest load, it first becomes visible
+at ``day(_loaded_at) + 1 day`` and never changes after, so:
+
+- a staged row is inserted iff its run is the earliest among the staged rows that share
+  its transaction_id, with ``inserted_at`` that run;
+- its flag uses the account's debit statistics over the staged rows of runs up to its
+  own, from running sums per (account, run);
+- a merchant's dominant category at a run is the best (count, name) over running
+  counts per category; history rows open where it changes.
+
+Each function takes all rows, or only those of later runs together with what earlier
+runs left behind (ids, sums, counts). Windows run over one row per account, or per
+merchant and category, and run, never over transactions.
 """
 
 from __future__ import annotations
@@ -33,16 +22,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators.marts import dominant_category
-from ledgerlens.operators.warehouse import (FACT_COLUMNS, FACT_Z, categorised_transactions, fact_transactions,
-                                            stage_transactions)
+from ledgerlens.operators.warehouse import FACT_COLUMNS, FACT_Z, categorised_transactions, stage_transactions
 from ledgerlens.functions.keys import name_key
 from ledgerlens.functions.outliers import debit_sums, is_unusual
 from ledgerlens.session import checkpoint
 
 INCREMENTAL_COLUMNS = ["statement_id", "seq", "_loaded_at", "transaction_id", "account_id", "txn_date",
                        "merchant", "debit_amount", "credit_amount", "category", "is_anomaly", "inserted_at"]
-HISTORY_COLUMNS = ["merchant", "category", "valid_from", "valid_to"]
 
 
 SECONDS_PER_DAY = 86_400
@@ -57,28 +43,30 @@ def run_instant(loaded_at) -> F.Column:
     return F.timestamp_seconds((day + 1) * F.lit(SECONDS_PER_DAY))
 
 
-def fact_increment(categorised: DataFrame, existing_ids: DataFrame, run_at, z: float = FACT_Z) -> DataFrame:
-    """Facts one run inserts: fact_transactions over the visible categorised rows
-    whose transaction_id is not in ``existing_ids`` (all of them, even when
-    they share an id)."""
-    fact = fact_transactions(categorised, z)
-    fresh = fact.join(existing_ids.select("transaction_id").distinct(), "transaction_id", "left_anti")
-    return fresh.withColumn("inserted_at", F.lit(run_at).cast("timestamp"))
-
-
 def replay_fact_increments(raw: DataFrame, rules: DataFrame, z: float = FACT_Z) -> DataFrame:
     """The fact table after every daily run, with inserted_at."""
     return fact_after_runs(checkpoint(categorised_transactions(stage_transactions(raw), rules)), z)
 
 
-def fact_after_runs(categorised: DataFrame, z: float = FACT_Z) -> DataFrame:
-    """The fact table after every daily run, from stored categorised rows (read three times)."""
+def fact_after_runs(categorised: DataFrame, z: float = FACT_Z, earlier_ids: DataFrame | None = None,
+                    earlier_sums: DataFrame | None = None) -> DataFrame:
+    """The facts that the runs of these stored rows insert (the rows are read three times).
+
+    ``earlier_ids`` holds the transaction_id of earlier runs' facts, ``earlier_sums`` each
+    account's debit sums over earlier runs' rows.
+    """
     cat = categorised.withColumn("run_at", run_instant(F.col("_loaded_at")))
     upto = Window.partitionBy("account_id").orderBy("run_at").rowsBetween(Window.unboundedPreceding, 0)
     sums = ["debit_n", "debit_s", "debit_q"]
-    stats = (cat.groupBy("account_id", "run_at").agg(*debit_sums("debit_amount"))
-             .select("account_id", "run_at", *[F.sum(c).over(upto).alias(c) for c in sums]))
+    per_run = cat.groupBy("account_id", "run_at").agg(*debit_sums("debit_amount"))
+    if earlier_sums is not None:  # without a run, they come first
+        touched = per_run.select("account_id").distinct()
+        per_run = per_run.unionByName(earlier_sums.select("account_id", *sums).join(touched, "account_id", "left_semi"),
+                                      allowMissingColumns=True)
+    stats = per_run.select("account_id", "run_at", *[F.sum(c).over(upto).alias(c) for c in sums])
     first_run = cat.groupBy("transaction_id").agg(F.min("run_at").alias("_first_run"))
+    if earlier_ids is not None:
+        first_run = first_run.join(earlier_ids, "transaction_id", "left_anti")
     inserted = (cat.join(first_run, "transaction_id")
                 .filter(F.col("run_at") == F.col("_first_run"))
                 .join(stats, ["account_id", "run_at"], "left"))
@@ -88,49 +76,39 @@ def fact_after_runs(categorised: DataFrame, z: float = FACT_Z) -> DataFrame:
         is_unusual("debit_amount", z).alias("is_anomaly"), F.col("run_at").alias("inserted_at"))
 
 
-def advance_history(history: DataFrame, dominant: DataFrame, run_at) -> DataFrame:
-    """One run of the merchant category history (type-2).
-
-    A merchant seen for the first time opens a row; a changed category
-    closes the open row at ``run_at`` and opens a new one; unchanged and
-    vanished merchants keep their open row; closed rows never change.
-    """
-    at = F.lit(run_at).cast("timestamp")
-    closed = history.filter(F.col("valid_to").isNotNull())
-    open_rows = history.filter(F.col("valid_to").isNull())
-    # A category may be NULL, so presence on either side has its own marker.
-    new = dominant.select("merchant", F.col("category").alias("_new"), F.lit(True).alias("_is_new"))
-    j = open_rows.withColumn("_is_open", F.lit(True)).join(new, "merchant", "full_outer")
-    changed = F.col("_is_open") & F.col("_is_new") & ~F.col("category").eqNullSafe(F.col("_new"))
-    kept_open = j.filter(F.col("_is_open")).select(
-        "merchant", "category", "valid_from", F.when(changed, at).otherwise(F.col("valid_to")).alias("valid_to"))
-    opened = j.filter(F.col("_is_new") & (F.col("_is_open").isNull() | changed)).select(
-        "merchant", F.col("_new").alias("category"), at.alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"))
-    return closed.select(*HISTORY_COLUMNS).unionByName(kept_open).unionByName(opened)
-
-
 def replay_history(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """The merchant category history after every daily run."""
-    return history_after_runs(categorised_transactions(stage_transactions(raw), rules))
+    return validity(category_openings(categorised_transactions(stage_transactions(raw), rules)))
+
 
+def category_openings(categorised: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """merchant, category and valid_from of every history row that the runs of these rows open.
 
-def history_after_runs(categorised: DataFrame) -> DataFrame:
-    """The merchant category history after every daily run, from categorised rows."""
+    ``earlier`` holds how many rows (n) earlier runs had for each merchant and category; only
+    merchants that occur again are decided again.
+    """
     cat = (categorised.filter(F.col("merchant").isNotNull())
            .withColumn("run_at", run_instant(F.col("_loaded_at"))))
     counts = cat.groupBy("merchant", "category", "run_at").agg(F.count(F.lit(1)).alias("n"))
+    if earlier is not None:  # without a run, they come first
+        touched = counts.select("merchant").distinct()
+        counts = counts.unionByName(earlier.select("merchant", "category", "n").join(touched, "merchant", "left_semi"),
+                                    allowMissingColumns=True)
     per_cat = Window.partitionBy("merchant", "category").orderBy("run_at").rowsBetween(Window.unboundedPreceding, 0)
     counts = counts.withColumn("cum", F.sum("n").over(per_cat))
     upto = Window.partitionBy("merchant").orderBy("run_at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     best = counts.withColumn("_b", F.min(F.struct((-F.col("cum")).alias("neg"), "category")).over(upto))
     per_run = best.groupBy("merchant", "run_at").agg(F.first(F.col("_b.category")).alias("dominant"))
     order = Window.partitionBy("merchant").orderBy("run_at")
-    changes = (per_run.withColumn("_prev", F.lag(F.struct("dominant")).over(order))
-               .filter(F.col("_prev").isNull() | ~F.col("_prev.dominant").eqNullSafe(F.col("dominant"))))
-    return changes.select(
-        "merchant", F.col("dominant").alias("category"), F.col("run_at").alias("valid_from"),
-        F.lead("run_at").over(order).alias("valid_to"))
+    return (per_run.withColumn("_prev", F.lag(F.struct("dominant")).over(order))
+            .filter(F.col("run_at").isNotNull() & (F.col("_prev").isNull() | ~F.col("_prev.dominant").eqNullSafe(F.col("dominant"))))
+            .select("merchant", F.col("dominant").alias("category"), F.col("run_at").alias("valid_from")))
+
+
+def validity(openings: DataFrame) -> DataFrame:
+    """History rows: each is valid until the merchant's next one opens (valid_to, NULL for the open row)."""
+    order = Window.partitionBy("merchant").orderBy("valid_from")
+    return openings.select("merchant", "category", "valid_from", F.lead("valid_from").over(order).alias("valid_to"))
 
 
 def sync_fact_schema(existing: DataFrame, new_rows: DataFrame, columns: list[str] = FACT_COLUMNS) -> DataFrame:
@@ -145,7 +123,3 @@ def sync_fact_schema(existing: DataFrame, new_rows: DataFrame, columns: list[str
             (F.col(c) if c in have else F.lit(None)).cast(current_types.get(c, "string")).alias(c)
             for c in columns]))
     return aligned[0].unionByName(aligned[1])
-
-
-def current_dominant(raw_visible: DataFrame, rules: DataFrame) -> DataFrame:
-    return dominant_category(categorised_transactions(stage_transactions(raw_visible), rules))

@@ -38,11 +38,22 @@ def dim_date(staged: DataFrame) -> DataFrame:
         dow.alias("day_of_week"), dow.isin(1, 7).alias("is_weekend"))
 
 
+def merchant_totals(categorised: DataFrame) -> DataFrame:
+    """Rows (n) and first and last date per merchant and category; NULL merchants count as one."""
+    return categorised.groupBy("merchant", "category").agg(
+        F.count(F.lit(1)).alias("n"), F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"))
+
+
 def dim_merchant(staged: DataFrame) -> DataFrame:
     """One row per distinct merchant (NULL merchants form one row)."""
-    return (staged.groupBy("merchant")
-            .agg(F.count(F.lit(1)).alias("txn_count"), F.min("txn_date").alias("first_seen_date"),
-                 F.max("txn_date").alias("last_seen_date"))
+    return merchants_of_totals(merchant_totals(staged.withColumn("category", F.lit(""))))
+
+
+def merchants_of_totals(totals: DataFrame) -> DataFrame:
+    """The merchant dimension from :func:`merchant_totals`."""
+    return (totals.groupBy("merchant")
+            .agg(F.sum("n").alias("txn_count"), F.min("first_date").alias("first_seen_date"),
+                 F.max("last_date").alias("last_seen_date"))
             .select(name_key(F.col("merchant")).alias("merchant_key"), F.col("merchant").alias("merchant_name"),
                     "txn_count", "first_seen_date", "last_seen_date"))
 
@@ -59,27 +70,34 @@ def dim_category(categorised: DataFrame) -> DataFrame:
                        category_group(F.col("category")).alias("category_group"))
 
 
-def agg_monthly_summary(fact: DataFrame, dates: DataFrame) -> DataFrame:
-    """Income, expense, net and count per account and calendar month."""
-    d = broadcast_if_small(dates.select("date_key", "month_start", "month_name", "quarter", "year"),
-                           DATE_DIM_BROADCAST_MAX_DAYS)
-    joined = fact.join(d, fact["txn_date"] == d["date_key"])
-    out = joined.groupBy("account_id", F.col("month_start").alias("month"), "month_name", "quarter", "year").agg(
+def month_totals(fact: DataFrame) -> DataFrame:
+    """Income, expense and count per account and calendar month."""
+    return fact.groupBy("account_id", F.trunc("txn_date", "month").alias("month")).agg(
         F.coalesce(F.sum("credit_amount"), F.lit(0)).cast(MONEY).alias("income"),
         F.coalesce(F.sum("debit_amount"), F.lit(0)).cast(MONEY).alias("expense"),
         F.count(F.lit(1)).alias("txn_count"))
-    return out.select("account_id", "month", "month_name", "quarter", "year", "income", "expense",
-                      (F.col("income") - F.col("expense")).cast(MONEY).alias("net"), "txn_count")
 
 
-def agg_category_spend(fact: DataFrame, categories: DataFrame) -> DataFrame:
-    """Money and count per account and category, with the category group."""
-    c = broadcast_if_small(categories.select("category_name", "category_group"))
-    joined = fact.join(c, fact["category"] == c["category_name"])
+def category_totals(fact: DataFrame) -> DataFrame:
+    """Money and count per account and category; a row counts its debit, or its credit without one."""
     amount = F.when(F.col("debit_amount") > 0, F.col("debit_amount")).otherwise(F.col("credit_amount"))
-    return joined.groupBy("account_id", "category", "category_group").agg(
-        F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY).alias("total_amount"),
-        F.count(F.lit(1)).alias("txn_count"))
+    return fact.groupBy("account_id", "category").agg(
+        F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY).alias("total_amount"), F.count(F.lit(1)).alias("txn_count"))
+
+
+def agg_monthly_summary(totals: DataFrame, dates: DataFrame) -> DataFrame:
+    """:func:`month_totals` with net and calendar labels."""
+    months = broadcast_if_small(dates.select(F.col("month_start").alias("month"), "month_name", "quarter", "year").distinct(),
+                                DATE_DIM_BROADCAST_MAX_DAYS)
+    return totals.join(months, "month").select(
+        "account_id", "month", "month_name", "quarter", "year", "income", "expense",
+        (F.col("income") - F.col("expense")).cast(MONEY).alias("net"), "txn_count")
+
+
+def agg_category_spend(totals: DataFrame, categories: DataFrame) -> DataFrame:
+    """:func:`category_totals` with the category group."""
+    groups = broadcast_if_small(categories.select(F.col("category_name").alias("category"), "category_group"))
+    return totals.join(groups, "category").select("account_id", "category", "category_group", "total_amount", "txn_count")
 
 
 def dominant_category(categorised: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ broadcasts them when small and splits a skewed account otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.categories import categorise, keyword_matches
@@ -49,6 +49,13 @@ def dedupe_loads(raw: DataFrame) -> DataFrame:
                                           ["_loaded_at", "statement_id", "seq", *rest]])
 
 
+def load_key() -> Column:
+    """A digest of the columns that make raw rows copies of one transaction, NULLs apart from empty texts."""
+    amounts = ["debit", "credit", "balance"]
+    fields = [(F.col(c) + 0.0).alias(c) if c in amounts else F.col(c) for c in LOAD_DEDUPE_KEY]  # -0.0 is 0.0
+    return F.md5(F.to_json(F.struct(*fields)))
+
+
 def surrogate_keys(raw: DataFrame) -> DataFrame:
     """Every distinct id field set of the raw table with its transaction id."""
     fields = ["account_id", "txn_date", "narration", "debit", "credit"]
@@ -56,8 +63,8 @@ def surrogate_keys(raw: DataFrame) -> DataFrame:
         "transaction_id", transaction_id(*[F.col(c) for c in fields]))
 
 
-def stage_transactions(raw: DataFrame) -> DataFrame:
-    """Staged warehouse rows: one per kept raw row."""
+def stage_transactions(raw: DataFrame, *more: str) -> DataFrame:
+    """Staged warehouse rows: one per kept raw row, with ``more`` of its columns."""
     kept = dedupe_loads(raw)
     ref = strip_ws("ref_no")
     return kept.select(
@@ -71,7 +78,7 @@ def stage_transactions(raw: DataFrame) -> DataFrame:
         to_money("balance").alias("balance"),
         merchant_warehouse("narration").alias("merchant"),
         F.coalesce("bank_name", F.lit("UNKNOWN")).alias("bank_name"),
-        "statement_period_start", "statement_period_end", "_loaded_at")
+        "statement_period_start", "statement_period_end", "_loaded_at", *more)
 
 
 def staged_keyword_matches(staged: DataFrame, rules: DataFrame) -> DataFrame:

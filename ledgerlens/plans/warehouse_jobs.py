@@ -1,29 +1,22 @@
-"""Warehouse jobs: landing, raw appends, the daily refresh and its sinks.
-
-Storage is plain Parquet under one warehouse folder. Tables that a run
-rewrites (dimensions, aggregates, history, explanations, the quality
-report) go to a new versioned folder per run instant and never overwrite a
-path the same plan reads; append-only tables (raw, fact) get one folder per
-load or run, which makes a retried run replace its own partial output
-instead of duplicating rows.
+"""Warehouse jobs: landing, full rebuilds, explanations and questions to the marts.
+
+What daily runs keep on disk is in :mod:`~ledgerlens.plans.kept_warehouse`.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.operators import incremental, marts, quality
+from ledgerlens.operators import marts
 from ledgerlens.operators.extract import extract_transactions
 from ledgerlens.operators.report import dedupe_statement, reason_text
 from ledgerlens.operators.warehouse import (anomaly_context, categorised_transactions, fact_transactions,
                                             stage_transactions)
-from ledgerlens.session import broadcast_if_small, checkpoint, read_if_written
-from ledgerlens.sources.tables import RAW_TRANSACTIONS, conform
+from ledgerlens.session import broadcast_if_small, checkpoint
 
 MART_VIEWS = ["fct_transactions", "dim_date", "dim_merchant", "dim_category", "agg_monthly_summary",
               "agg_category_spend"]
@@ -65,27 +58,14 @@ def raw_landing(words: DataFrame, cells: DataFrame, page_text: DataFrame, layout
     return rows
 
 
-def append_raw(rows: DataFrame, raw_path: str, load_tag: str) -> None:
-    """Append one load to the raw table with the raw schema.
-
-    The load lands in its own folder ``load=<tag>``; writing it again (a
-    retry) replaces only that folder, so a failed or repeated load never
-    duplicates rows.
-    """
-    conform(rows.withColumn("account_id", F.col("account_id") if "account_id" in rows.columns
-                            else F.lit(None).cast("string")), RAW_TRANSACTIONS) \
-        .write.mode("overwrite").parquet(f"{raw_path}/load={load_tag}")
-
-
-def raw_append_report(raw: DataFrame) -> DataFrame:
-    """Loads in (_loaded_at, statement_id) order with rows loaded and the
-    running table size.
+def raw_append_report(loads: DataFrame) -> DataFrame:
+    """Loads (statement_id, _loaded_at, loaded_rows) with the running table size, in
+    (_loaded_at, statement_id) order.
 
     The running total is a two-level prefix sum: per-day totals (one row per
     load day) are accumulated in one small window, loads within a day in a
     window partitioned by day.
     """
-    loads = raw.groupBy("statement_id", "_loaded_at").agg(F.count(F.lit(1)).alias("loaded_rows"))
     loads = loads.withColumn("_day", F.to_date("_loaded_at"))
     days = loads.groupBy("_day").agg(F.sum("loaded_rows").alias("_day_rows"))
     before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
@@ -161,8 +141,8 @@ def build_marts(staged: DataFrame, categorised: DataFrame, fact: DataFrame) -> W
     dates = marts.dim_date(staged)
     cats = marts.dim_category(categorised)
     return WarehouseTables(fact=fact, dim_date=dates, dim_merchant=marts.dim_merchant(staged), dim_category=cats,
-                           agg_monthly_summary=marts.agg_monthly_summary(fact, dates),
-                           agg_category_spend=marts.agg_category_spend(fact, cats))
+                           agg_monthly_summary=marts.agg_monthly_summary(marts.month_totals(fact), dates),
+                           agg_category_spend=marts.agg_category_spend(marts.category_totals(fact), cats))
 
 
 def full_refresh_tables(raw: DataFrame, rules: DataFrame, materialise: bool = False) -> WarehouseTables:
@@ -181,11 +161,6 @@ def full_refresh_tables(raw: DataFrame, rules: DataFrame, materialise: bool = Fa
     return build_marts(categorised, categorised, fact)
 
 
-def write_tables(tables: WarehouseTables, folder: str) -> None:
-    for name, df in tables.as_dict().items():
-        df.write.mode("overwrite").parquet(f"{folder}/{name}")
-
-
 def overwrite_fact(raw: DataFrame, rules: DataFrame, fact_path: str) -> DataFrame:
     """Full refresh: replace the fact table with a rebuild over all raw rows."""
     fact = fact_transactions(checkpoint(categorised_transactions(stage_transactions(raw), rules)))
@@ -211,70 +186,3 @@ def mart_sql(tables: WarehouseTables, sql: str, max_rows: int = MART_SQL_MAX_ROW
     for name, df in tables.views().items():
         df.createOrReplaceTempView(name)
     return spark.sql(question).limit(max_rows)
-
-
-def _stamp(run_at: dt.datetime) -> str:
-    """Name of a run's folders; with microseconds where the instant has any."""
-    return run_at.strftime("%Y%m%dT%H%M%S%f" if run_at.microsecond else "%Y%m%dT%H%M%S")
-
-
-def daily_refresh(spark: SparkSession, warehouse: str, rules: DataFrame, run_at: dt.datetime,
-                  new_loads: DataFrame | None = None, fail_on_test_failure: bool = True,
-                  load_id: str | None = None) -> DataFrame:
-    """One daily warehouse run at ``run_at`` (UTC); returns the quality report.
-
-    1. append the new loads to ``raw/load=<load_id>``, by default the run's stamp; a
-       retry passes the same id and replaces its own rows, another load another id;
-    2. insert facts whose transaction_id is new into ``fact/run=<stamp>``
-       (a retry rewrites that folder and reads only earlier runs' ids);
-    3. rebuild dimensions and aggregates into ``runs/<stamp>/``, advance the
-       merchant category history into ``history/run=<stamp>``, evaluate the
-       declared tests and replace the explanations;
-    4. raise :class:`DataQualityError` after writing when a test failed.
-    One run at a time: callers schedule runs sequentially.
-    """
-    stamp = _stamp(run_at)
-    if new_loads is not None:
-        append_raw(new_loads, f"{warehouse}/raw", load_id or stamp)
-    raw = spark.read.schema(RAW_TRANSACTIONS).parquet(f"{warehouse}/raw").filter(
-        F.col("_loaded_at") < F.lit(run_at).cast("timestamp"))
-    earlier = _runs_before(spark, f"{warehouse}/fact", stamp)
-    ids = earlier.select("transaction_id") if earlier is not None else \
-        spark.createDataFrame([], "transaction_id string")
-    categorised = checkpoint(categorised_transactions(stage_transactions(raw), rules))
-    incremental.fact_increment(categorised, ids, run_at).write.mode("overwrite") \
-        .parquet(f"{warehouse}/fact/run={stamp}")
-    fact = spark.read.parquet(f"{warehouse}/fact").filter(F.col("run") <= F.lit(stamp)).drop("run", "inserted_at")
-    tables = build_marts(categorised, categorised, fact)
-    out = f"{warehouse}/runs/{stamp}"
-    for name, df in tables.as_dict().items():
-        if name != "fact":
-            df.write.mode("overwrite").parquet(f"{out}/{name}")
-    stored = {name: (fact if name == "fact" else spark.read.parquet(f"{out}/{name}"))
-              for name in tables.as_dict()}
-    history = _latest_history_before(spark, f"{warehouse}/history", stamp)
-    incremental.advance_history(history, marts.dominant_category(categorised), run_at) \
-        .write.mode("overwrite").parquet(f"{warehouse}/history/run={stamp}")
-    quality.quality_report(stored).write.mode("overwrite").parquet(f"{out}/quality_report")
-    write_explanations(fact, f"{warehouse}/explanations")
-    written = spark.read.parquet(f"{out}/quality_report")
-    if fail_on_test_failure and written.filter(F.col("failures") > 0).limit(1).count() > 0:
-        raise DataQualityError(f"declared tests failed in run {stamp}")
-    return written
-
-
-def _runs_before(spark: SparkSession, root: str, stamp: str) -> DataFrame | None:
-    """Rows of a run-partitioned table written by runs before ``stamp``."""
-    df = read_if_written(spark, root)
-    return None if df is None else df.filter(F.col("run").cast("string") < F.lit(stamp))
-
-
-def _latest_history_before(spark: SparkSession, root: str, stamp: str) -> DataFrame:
-    empty = spark.createDataFrame([], "merchant string, category string, valid_from timestamp, valid_to timestamp")
-    prior = _runs_before(spark, root, stamp)
-    if prior is None:
-        return empty
-    last = prior.agg(F.max(F.col("run").cast("string"))).first()[0]
-    if last is None:
-        return empty
-    return prior.filter(F.col("run").cast("string") == F.lit(last)).drop("run")

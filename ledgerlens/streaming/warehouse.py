@@ -1,54 +1,30 @@
-"""Feed arriving statement loads into the fact table as a restartable stream.
-
-Raw loads arrive as a stream in ``_loaded_at`` order. Each micro-batch
-appends its rows to the raw table (``raw/epoch=N``) and writes the facts of the
-daily runs that its loads belong to, one folder per run. A later batch with loads
-of the same day rewrites that run, so facts and flags equal those of a single
-daily run however the loads are grouped. A retried batch rewrites its own raw
-folder and the same runs: nothing is lost or inserted twice. The merchant category
-history and the dimensions and aggregates follow each batch.
+"""Feed arriving statement loads into the kept warehouse as a restartable stream.
+
+Each micro-batch is appended under its own name and then applied as a change to the kept
+tables (see :class:`~ledgerlens.plans.kept_warehouse.KeptWarehouse`). A batch that is
+repeated after a failure is not appended twice, and loads of one day may arrive in
+several batches: facts equal those of a single daily run however they are grouped.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerlens.operators.incremental import fact_after_runs, history_after_runs, run_instant
-from ledgerlens.operators.warehouse import categorised_transactions, stage_transactions
-from ledgerlens.plans.warehouse_jobs import build_marts
-from ledgerlens.session import checkpoint as checkpoint_rows
-from ledgerlens.sources.tables import RAW_TRANSACTIONS, conform
+from ledgerlens.plans.kept_warehouse import KeptWarehouse
 
 POLL_INTERVAL = "1 minute"
 
 
 def start_warehouse_stream(raw_stream: DataFrame, rules: DataFrame, warehouse: str, checkpoint: str,
                            available_now: bool = False) -> StreamingQuery:
-    """Start the stream that keeps ``warehouse/fact`` up to date."""
-    spark = raw_stream.sparkSession
+    """Start the stream that keeps the warehouse in the folder ``warehouse`` up to date."""
+    kept = KeptWarehouse(raw_stream.sparkSession, warehouse)
 
     def load_batch(batch: DataFrame, epoch: int) -> None:
-        conform(batch, RAW_TRANSACTIONS).write.mode("overwrite").parquet(f"{warehouse}/raw/epoch={epoch}")
-        raw = spark.read.parquet(f"{warehouse}/raw").filter(F.col("epoch") <= F.lit(epoch)).drop("epoch")
-        categorised = checkpoint_rows(categorised_transactions(stage_transactions(raw), rules))
-        first = batch.agg(F.min(run_instant(F.col("_loaded_at")))).first()[0]
-        if first is None:
-            return
-        (fact_after_runs(categorised).filter(F.col("inserted_at") >= F.lit(first))
-         .withColumn("run", F.date_format("inserted_at", "yyyyMMdd"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(f"{warehouse}/fact"))
-        history_after_runs(categorised).write.mode("overwrite").parquet(f"{warehouse}/history/epoch={epoch}")
-        marts = build_marts(categorised, categorised, fact_table(spark, warehouse).drop("inserted_at"))
-        for name, df in marts.as_dict().items():
-            if name != "fact":
-                df.write.mode("overwrite").parquet(f"{warehouse}/marts/epoch={epoch}/{name}")
+        kept.append(batch, name=f"{checkpoint} {epoch}")
+        kept.refresh(rules)
 
     writer = raw_stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=POLL_INTERVAL)
     return writer.start()
-
-
-def fact_table(spark: SparkSession, warehouse: str) -> DataFrame:
-    return spark.read.parquet(f"{warehouse}/fact").drop("run")

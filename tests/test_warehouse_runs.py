@@ -11,40 +11,101 @@ from pyspark.sql import functions as F
 
 from conftest import spark_rows
 from ledgerlens.functions import categories
-from ledgerlens.operators import incremental
-from ledgerlens.plans.warehouse_jobs import DataQualityError, WarehouseTables, daily_refresh, mart_sql
+from ledgerlens.operators import incremental, quality
+from ledgerlens.operators.warehouse import categorised_transactions, stage_transactions
+from ledgerlens.plans.kept_warehouse import KeptWarehouse
+from ledgerlens.plans.warehouse_jobs import DataQualityError, WarehouseTables, build_marts, explanations, mart_sql
 from ledgerlens.session import read_if_written
 from ledgerlens.sources.rules import load_category_rules
 from ledgerlens.sources.tables import RAW_TRANSACTIONS, read_table
-from ledgerlens.streaming.warehouse import fact_table, start_warehouse_stream
-
-
-def test_daily_runs_match_replay(spark, sf001, tmp_path):
-    raw = read_table(spark, sf001, "raw_transactions")
-    rules = load_category_rules(read_table(spark, sf001, "category_rules"))
-    days = sorted(r[0] for r in raw.select(F.to_date("_loaded_at")).distinct().collect())[:6]
-    warehouse = str(tmp_path / "warehouse")
-    for i, day in enumerate(days):
-        run_at = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-        loads = raw.filter(F.to_date("_loaded_at") == F.lit(day))
-        attempts = 2 if i == 2 else 1          # the third run is retried
-        for _ in range(attempts):
-            try:
-                daily_refresh(spark, warehouse, rules, run_at, new_loads=loads, fail_on_test_failure=True)
-            except DataQualityError:
-                pass
-    last = dt.datetime.combine(days[-1] + dt.timedelta(days=1), dt.time())
-    seen = raw.filter(F.col("_loaded_at") < F.lit(last))
-    cols = ["statement_id", "seq", "_loaded_at", "transaction_id", "category", "is_anomaly", "inserted_at"]
-    stored = spark.read.parquet(f"{warehouse}/fact").withColumn(
-        "inserted_at", F.col("inserted_at"))
-    assert spark_rows(stored, cols) == spark_rows(incremental.replay_fact_increments(seen, rules), cols)
-    history = spark.read.parquet(f"{warehouse}/history").filter(
-        F.col("run") == last.strftime("%Y%m%dT%H%M%S")).drop("run")
-    hcols = ["merchant", "category", "valid_from", "valid_to"]
-    assert spark_rows(history, hcols) == spark_rows(incremental.replay_history(seen, rules), hcols)
-    report = spark.read.parquet(f"{warehouse}/runs/{last.strftime('%Y%m%dT%H%M%S')}/quality_report")
-    assert report.count() == 36
+from ledgerlens.streaming.warehouse import start_warehouse_stream
+
+
+FACT = ["statement_id", "seq", "_loaded_at", "transaction_id", "category", "is_anomaly", "inserted_at"]
+
+
+def replayed(raw, rules):
+    return incremental.replay_fact_increments(raw, rules), incremental.replay_history(raw, rules)
+
+
+def same_tables(kept, raw, rules):
+    """Facts and history equal a replay, and the marts and tests those of a rebuild on the same facts."""
+    facts, history = replayed(raw, rules)
+    assert spark_rows(kept.fact(), FACT) == spark_rows(facts, FACT)
+    assert spark_rows(kept.history()) == spark_rows(history)
+    rows = categorised_transactions(stage_transactions(raw), rules)
+    rebuilt = build_marts(rows, rows, facts.drop("inserted_at")).as_dict()
+    for name, df in kept.tables().as_dict().items():
+        assert name == "fact" or spark_rows(df, rebuilt[name].columns) == spark_rows(rebuilt[name]), name
+    assert spark_rows(kept.quality_report()) == spark_rows(quality.quality_report(rebuilt))
+    assert spark_rows(kept.explanations()) == spark_rows(explanations(facts))
+
+
+@pytest.fixture(scope="module")
+def ledger(spark, sf001):
+    return read_table(spark, sf001, "raw_transactions"), load_category_rules(read_table(spark, sf001, "category_rules"))
+
+
+def test_daily_runs_match_replay(spark, ledger, tmp_path):
+    raw, rules = ledger
+    days = sorted(r[0] for r in raw.select(F.to_date("_loaded_at")).distinct().collect())[:3]
+    kept = KeptWarehouse(spark, str(tmp_path / "warehouse"))
+    for day in days:
+        kept.append(raw.filter(F.to_date("_loaded_at") == F.lit(day)), name=str(day))
+        try:
+            kept.refresh(rules, fail_on_test_failure=True)
+        except DataQualityError:
+            assert not kept.quality_report().where("failures > 0").isEmpty()
+    same_tables(kept, raw.filter(F.to_date("_loaded_at") <= F.lit(days[-1])), rules)
+
+
+def test_parts_in_any_order_and_repeats_match_replay(spark, ledger, tmp_path):
+    """Years in three parts that cut through days, the oldest last, and everything once more."""
+    raw, rules = ledger
+    kept = KeptWarehouse(spark, str(tmp_path / "warehouse"))
+    part = F.when(F.col("_loaded_at") < "2024-06-01", 3).when(F.pmod(F.xxhash64("statement_id"), F.lit(2)) == 0, 1).otherwise(2)
+    for k in (1, 2, 3):
+        assert kept.append(raw.where(part == k), name=str(k)) and not kept.append(raw, name=str(k))
+        assert kept.refresh(rules) and not kept.refresh(rules)
+    same_tables(kept, raw, rules)
+    before = kept.fact().count()
+    kept.append(raw.withColumn("_loaded_at", F.col("_loaded_at") + F.expr("interval 900 days")))
+    assert kept.refresh(rules, with_marts=False) and kept.fact().count() == before
+    assert kept.raw().count() == 2 * raw.count()
+
+
+def test_a_run_reads_what_its_loads_need(spark, ledger, tmp_path):
+    """The rows that a run stages are those of its own loads and of the run before."""
+    raw, rules = ledger
+    kept = KeptWarehouse(spark, str(tmp_path / "warehouse"))
+    last = raw.agg(F.max(F.to_date("_loaded_at"))).first()[0]
+    kept.append(raw.where(F.to_date("_loaded_at") < F.lit(last)))
+    kept.refresh(rules, with_marts=False)
+    kept.append(raw.where(F.to_date("_loaded_at") == F.lit(last)))
+    kept.refresh(rules, with_marts=False)
+    staged = spark.read.parquet(f"{kept.path}/staged").groupBy("version").count().orderBy("count").collect()
+    days = sorted((r[0] for r in raw.select(F.to_date("_loaded_at")).distinct().collect()))[-2:]
+    assert staged[0]["count"] <= raw.where(F.to_date("_loaded_at").isin(days)).count() < staged[1]["count"] / 2
+
+
+def test_an_append_or_a_run_that_fails_leaves_nothing(spark, ledger, tmp_path, monkeypatch):
+    raw, rules = ledger
+    kept = KeptWarehouse(spark, str(tmp_path / "warehouse"))
+    kept.append(raw.limit(100))
+    kept.refresh(rules)
+    facts = spark_rows(kept.fact())
+    broken = raw.withColumn("narration", F.when(F.col("seq") == 3, F.raise_error(F.lit("made to fail"))).otherwise(F.col("narration")))
+    with pytest.raises(Exception):
+        kept.append(broken.repartition(8))
+    assert kept.raw().count() == 100 and kept.loads().agg(F.sum("loaded_rows")).first()[0] == 100
+    kept.append(raw)
+    monkeypatch.setattr("ledgerlens.plans.kept_warehouse.explanations", lambda fact: fact.select(F.raise_error(F.lit("made to fail"))))
+    with pytest.raises(Exception):
+        kept.refresh(rules)
+    assert spark_rows(kept.fact()) == facts
+    monkeypatch.undo()
+    assert kept.refresh(rules)
+    same_tables(kept, raw.unionByName(raw.limit(100)), rules)
 
 
 def test_categories_do_not_depend_on_the_number_of_rules(spark):
@@ -79,16 +140,19 @@ def test_stream_of_partial_days_equals_the_replay(spark, tmp_path):
         start_warehouse_stream(stream, rules, str(tmp_path / "w"), str(tmp_path / "c"), available_now=True).awaitTermination()
     columns = ["statement_id", "seq", "transaction_id", "is_anomaly", "inserted_at"]
     want = incremental.replay_fact_increments(spark.read.parquet(f"{inbox}/*"), rules)
-    assert want.count() == 2 and spark_rows(fact_table(spark, str(tmp_path / "w")), columns) == spark_rows(want, columns)
+    assert want.count() == 2 and spark_rows(KeptWarehouse(spark, str(tmp_path / "w")).fact(), columns) == spark_rows(want, columns)
 
 
-def test_history_keeps_a_merchant_without_category(spark):
-    at = dt.datetime(2025, 3, 1)
-    history = spark.createDataFrame([], "merchant string, category string, valid_from timestamp, valid_to timestamp")
-    dominant = spark.createDataFrame([("m", None)], "merchant string, category string")
+def test_history_keeps_a_merchant_without_category(spark, ledger, tmp_path):
+    raw, _ = ledger
+    rules = spark.createDataFrame([(1, 1, 1, None, "", False)],
+                                  "rule_rank long, line_no long, priority long, category string, keyword string, requires_credit boolean")
+    kept = KeptWarehouse(spark, str(tmp_path / "warehouse"))
+    row = raw.where("narration is not null").limit(1)
     for day in range(3):
-        history = incremental.advance_history(history, dominant, at + dt.timedelta(days=day))
-    assert [tuple(r) for r in history.collect()] == [("m", None, at, None)]
+        kept.append(row.withColumn("_loaded_at", F.expr(f"timestamp'2025-03-0{day + 1} 00:00:00'")).withColumn("balance", F.lit(float(day))))
+        kept.refresh(rules, with_marts=False)
+    assert [tuple(r)[1:] for r in kept.history().collect()] == [(None, dt.datetime(2025, 3, 2), None)]
 
 
 def test_read_errors_are_not_empty_tables(spark, tmp_path):
