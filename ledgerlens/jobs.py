@@ -21,6 +21,7 @@ from ledgerlens.functions.text import merchant_warehouse as merchant_warehouse_e
 from ledgerlens.functions.categories import categorise as categorise_rows
 from ledgerlens.operators import extract, incremental, layout, marts, quality, report, warehouse
 from ledgerlens.plans import report_batch, warehouse_jobs
+from ledgerlens.plans.folder_load import folder_to_warehouse as load_folder
 from ledgerlens.plans.kept_warehouse import KeptWarehouse
 from ledgerlens.session import checkpoint, job_dir
 from ledgerlens.sources import files as file_ops
@@ -210,6 +211,11 @@ def account_cash_flow(spark: SparkSession, root: str) -> DataFrame:
     return report.account_cash_flow(report.ledger_from_raw(_t(spark, root, "raw_transactions")))
 
 
+def balance_breaks(spark: SparkSession, root: str) -> DataFrame:
+    """Rows whose printed balance doesn't follow from the amounts: lost, doubled or misread transactions."""
+    return report.balance_breaks(report.ledger_from_raw(_t(spark, root, "raw_transactions")))
+
+
 def statement_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Months without a statement between an account's statements, to spot missing uploads."""
     return report.statement_coverage(_t(spark, root, "raw_transactions"))
@@ -539,3 +545,12 @@ def folder_reports(spark: SparkSession, root: str) -> DataFrame:
     """From whole PDF files to reports in one call: admit, decode, extract, clean, summarise, flag and write."""
     return report_batch.folder_reports(_t(spark, root, "statement_pdfs"), _rules(spark, root), _t(spark, root, "bank_layouts"),
                                        job_dir(spark, "folder_reports"))
+
+
+def folder_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Loads whole PDF files into a new kept warehouse and returns its fact table."""
+    kept = KeptWarehouse(spark, job_dir(spark, "warehouse"))
+    fact = load_folder(kept, _t(spark, root, "statement_pdfs"), _rules(spark, root), _t(spark, root, "bank_layouts"),
+                       fail_on_test_failure=False)
+    return fact.select(F.col("statement_id").alias("path"), "seq", "account_id", "txn_date", "merchant", "debit_amount",
+                       "credit_amount", "balance", "category", "bank_name", "is_anomaly", "inserted_at")

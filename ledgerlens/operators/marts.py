@@ -38,9 +38,9 @@ def dim_date(staged: DataFrame) -> DataFrame:
         dow.alias("day_of_week"), dow.isin(1, 7).alias("is_weekend"))
 
 
-def merchant_totals(categorised: DataFrame) -> DataFrame:
-    """Rows (n) and first and last date per merchant and category; NULL merchants count as one."""
-    return categorised.groupBy("merchant", "category").agg(
+def merchant_totals(categorised: DataFrame, *more: str) -> DataFrame:
+    """Rows (n) and first and last date per merchant, category and ``more``; NULL merchants count as one."""
+    return categorised.groupBy("merchant", "category", *more).agg(
         F.count(F.lit(1)).alias("n"), F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date"))
 
 
@@ -70,18 +70,18 @@ def dim_category(categorised: DataFrame) -> DataFrame:
                        category_group(F.col("category")).alias("category_group"))
 
 
-def month_totals(fact: DataFrame) -> DataFrame:
-    """Income, expense and count per account and calendar month."""
-    return fact.groupBy("account_id", F.trunc("txn_date", "month").alias("month")).agg(
+def month_totals(fact: DataFrame, *more: str) -> DataFrame:
+    """Income, expense and count per account, calendar month and ``more``."""
+    return fact.groupBy("account_id", F.trunc("txn_date", "month").alias("month"), *more).agg(
         F.coalesce(F.sum("credit_amount"), F.lit(0)).cast(MONEY).alias("income"),
         F.coalesce(F.sum("debit_amount"), F.lit(0)).cast(MONEY).alias("expense"),
         F.count(F.lit(1)).alias("txn_count"))
 
 
-def category_totals(fact: DataFrame) -> DataFrame:
-    """Money and count per account and category; a row counts its debit, or its credit without one."""
+def category_totals(fact: DataFrame, *more: str) -> DataFrame:
+    """Money and count per account, category and ``more``; a row counts its debit, or its credit without one."""
     amount = F.when(F.col("debit_amount") > 0, F.col("debit_amount")).otherwise(F.col("credit_amount"))
-    return fact.groupBy("account_id", "category").agg(
+    return fact.groupBy("account_id", "category", *more).agg(
         F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY).alias("total_amount"), F.count(F.lit(1)).alias("txn_count"))
 
 

@@ -13,10 +13,12 @@ broadcasts them when small and splits a skewed account otherwise.
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.categories import categorise, keyword_matches
+from ledgerlens.functions.categories import categorise, keyword_matches, matching_rules
 from ledgerlens.functions.keys import name_key, transaction_id
 from ledgerlens.functions.outliers import debit_sums, is_unusual
 from ledgerlens.functions.parsing import strip_ws, to_money
@@ -119,3 +121,40 @@ def anomaly_context(fact: DataFrame) -> DataFrame:
 def warehouse_facts(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """Raw table to fact in one plan: stage, categorise, score."""
     return fact_transactions(categorised_transactions(stage_transactions(raw), rules))
+
+
+def changed_rules(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rules of two normalised rule files that only one of them has.
+
+    Where the rules that both have stand in another order, all rules count as changed. Rule
+    files are configuration that people write, so they are compared on the driver.
+    """
+    names = ["priority", "category", "keyword", "requires_credit"]
+    old, new = ([tuple(r) for r in rules.orderBy("rule_rank").select(*names).collect()] for rules in (before, after))
+    common = Counter(old) & Counter(new)
+
+    def split(rules: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+        left, kept, changed = Counter(common), [], []
+        for rule in rules:
+            (kept if left[rule] > 0 else changed).append(rule)
+            left[rule] -= 1
+        return kept, changed
+
+    (kept_old, changed_old), (kept_new, changed_new) = split(old), split(new)
+    changed = changed_old + changed_new if kept_old == kept_new else old + new
+    return before.sparkSession.createDataFrame(
+        [(k, k, *rule) for k, rule in enumerate(changed)],
+        "rule_rank long, line_no long, priority long, category string, keyword string, requires_credit boolean")
+
+
+def rule_change_impact(staged: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """What an edited rule file would change: rows and money per account, old and new category.
+
+    Only rows that a changed rule matches are decided again, by both files; nothing is written.
+    """
+    hit = F.size(matching_rules(changed_rules(before, after), "narration", "credit_amount")) > 0
+    rows = categorise(staged.where(hit), before, "narration", "credit_amount", "old_category")
+    rows = categorise(rows, after, "narration", "credit_amount", "new_category")
+    return (rows.where(~F.col("old_category").eqNullSafe(F.col("new_category")))
+            .groupBy("account_id", "old_category", "new_category")
+            .agg(F.count(F.lit(1)).alias("txn_count"), *[F.sum(c).cast("decimal(18,2)").alias(c) for c in ("debit_amount", "credit_amount")]))

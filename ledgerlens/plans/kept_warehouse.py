@@ -149,17 +149,14 @@ class KeptWarehouse:
                              .withColumn("run", run_number("_loaded_at")), "staged", version)
         self._written(rows.select("load_key", "transaction_id", "run", F.trunc("txn_date", "month").alias("month")), "seen", version, "month")
 
-        def state(name: str, of_rows: Callable[[DataFrame], DataFrame], source: DataFrame) -> DataFrame:
-            """Sums before the last run and over it, apart; returns those of all runs."""
+        def state(name: str, sums: DataFrame) -> DataFrame:
+            """Add ``sums``, those before the last run and over it apart, to earlier ones; returns those of all runs."""
             keys, merge = STATES[name]
-            parts = [of_rows(source.where(F.col("run") < last)).withColumn("last_run", F.lit(False)),
-                     of_rows(source.where(F.col("run") == last)).withColumn("last_run", F.lit(True))]
-            kinds = dict(parts[0].dtypes)
-            if base:
-                parts.append(earlier(name).select(*parts[0].columns))
-            both = parts[0].union(parts[1]) if len(parts) == 2 else parts[0].union(parts[1]).union(parts[2])
+            kinds = dict(sums.dtypes)
             summed = lambda df, *by: df.groupBy(*by).agg(*[f(c).cast(kinds[c]).alias(c) for c, f in merge.items()])
-            return summed(self._written(summed(both, *keys, "last_run"), f"state/{name}", version), *keys)
+            if base:
+                sums = summed(sums.unionByName(earlier(name)), *keys, "last_run")
+            return summed(self._written(sums, f"state/{name}", version), *keys)
 
         def earlier(name: str) -> DataFrame | None:
             if base:
@@ -167,12 +164,13 @@ class KeptWarehouse:
 
         facts = fact_after_runs(rows, earlier_ids=None if seen is None else seen.select("transaction_id"), earlier_sums=earlier("accounts"))
         facts = self._written(facts.withColumn("run", (F.unix_seconds("inserted_at") / SECONDS_PER_DAY).cast("int")), "fact", version)
-        state("accounts", lambda df: df.groupBy("account_id").agg(*debit_sums("debit_amount")), rows)
+        of_last = lambda df: df.withColumn("last_run", F.col("run") == last)
+        state("accounts", of_last(rows).groupBy("account_id", "last_run").agg(*debit_sums("debit_amount")))
         openings = category_openings(rows, earlier("merchants"))
         self._written(openings.withColumn("run", (F.unix_seconds("valid_from") / SECONDS_PER_DAY).cast("int")), "history", version)
-        merchants = state("merchants", marts.merchant_totals, rows)
-        months = state("months", marts.month_totals, facts)
-        spend = state("spend", marts.category_totals, facts)
+        merchants = state("merchants", marts.merchant_totals(of_last(rows), "last_run"))
+        months = state("months", marts.month_totals(of_last(facts), "last_run"))
+        spend = state("spend", marts.category_totals(of_last(facts), "last_run"))
         commit = lambda: self._commit("runs", len(runs), "version string, first int, last int, loads int", version, start, last, len(loads))
         if not with_marts:
             commit()

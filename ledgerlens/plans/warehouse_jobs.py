@@ -8,7 +8,8 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import ParseException, PySparkException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import marts
@@ -30,32 +31,30 @@ class DataQualityError(RuntimeError):
     """Raised after a run wrote its report when a declared test failed."""
 
 
-def raw_landing(words: DataFrame, cells: DataFrame, page_text: DataFrame, layouts: DataFrame,
-                loaded_at, accounts: DataFrame | None = None) -> DataFrame:
-    """Extracted transactions shaped as raw rows of one load.
+def raw_landing(words: DataFrame, cells: DataFrame, page_text: DataFrame, layouts: DataFrame, loaded_at) -> DataFrame:
+    """Extracted transactions shaped as raw rows of one load, stamped ``loaded_at``."""
+    return landed(extract_transactions(words, cells, page_text, layouts)).withColumn("_loaded_at", F.lit(loaded_at).cast("timestamp"))
+
+
+def landed(tx: DataFrame) -> DataFrame:
+    """Extracted transactions as raw rows, without account and load time.
 
     Repeats within a statement (date, first 30 narration characters, debit,
     credit) keep the smallest seq; the statement period is the min and max
     date of the kept rows; an empty reference becomes NULL; amounts become
-    doubles; every row carries ``loaded_at``. ``accounts`` (statement_id,
-    account_id) fills the account when known.
+    doubles.
     """
-    tx = extract_transactions(words, cells, page_text, layouts)
     kept = dedupe_statement(tx.select("statement_id", "seq", F.col("date").alias("txn_date"), "narration",
                                       F.col("debit"), F.col("credit"), "ref_no", "value_date", "balance",
                                       F.col("bank").alias("bank_name")))
     period = kept.groupBy("statement_id").agg(F.min("txn_date").alias("statement_period_start"),
                                               F.max("txn_date").alias("statement_period_end"))
-    rows = kept.join(period, "statement_id").select(
+    return kept.join(period, "statement_id").select(
         "statement_id", "seq", "txn_date", "narration",
         F.when(F.col("ref_no") != "", F.col("ref_no")).alias("ref_no"), "value_date",
         F.col("debit").cast("double").alias("debit"), F.col("credit").cast("double").alias("credit"),
         F.col("balance").cast("double").alias("balance"), "bank_name",
-        "statement_period_start", "statement_period_end",
-        F.lit(loaded_at).cast("timestamp").alias("_loaded_at"))
-    if accounts is not None:
-        rows = rows.join(accounts.select("statement_id", "account_id"), "statement_id", "left")
-    return rows
+        "statement_period_start", "statement_period_end")
 
 
 def raw_append_report(loads: DataFrame) -> DataFrame:
@@ -168,21 +167,91 @@ def overwrite_fact(raw: DataFrame, rules: DataFrame, fact_path: str) -> DataFram
     return fact.sparkSession.read.parquet(fact_path)
 
 
+# Functions that call code of any kind.
+OPEN_FUNCTIONS = re.compile(r"'(reflect|try_reflect|java_method)\(", re.IGNORECASE)
+# What may stand before the first word of a query: white space, parentheses and comments.
+QUERY = re.compile(r"(?:\s|\(|--[^\n]*\n|/\*.*?\*/)*(?:select|with)\b", re.IGNORECASE | re.DOTALL)
+
+
+def _scala(items) -> list:
+    return [items.apply(k) for k in range(items.size())]
+
+
+def foreign_names(plan, own: frozenset[str]) -> set[str]:
+    """Names that a parsed query reads which are not in ``own``.
+
+    A WITH name counts only where it is in scope: in the definitions after its own (in its own
+    too if the clause is recursive) and in the query that the clause belongs to.
+    """
+    kind, found = plan.getClass().getSimpleName(), set()
+    if kind == "UnresolvedWith":
+        for entry in _scala(plan.cteRelations()):
+            name = entry._1().lower()
+            found |= foreign_names(entry._2().child(), own | {name} if plan.allowRecursion() else own)
+            own = own | {name}
+    elif kind == "UnresolvedRelation":
+        name = ".".join(part.lower() for part in _scala(plan.multipartIdentifier()))
+        return set() if name in own else {name}
+    elif kind == "UnresolvedTableValuedFunction":
+        return {f"{'.'.join(_scala(plan.name()))}()"}
+    for part in _scala(plan.children()) + _scala(plan.subqueries()):
+        found |= foreign_names(part, own)
+    return found
+
+
+def checked_question(spark: SparkSession, sql: str) -> str:
+    """The question as a subquery, or ValueError unless it is one query that reads the marts only.
+
+    As a subquery, a statement that writes doesn't parse.
+    """
+    text = sql.strip().rstrip(";")
+    question = f"SELECT * FROM (\n{text}\n)"
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    try:
+        parser.parsePlan(text)
+        plan = parser.parsePlan(question)
+    except ParseException as error:
+        raise ValueError("only one SELECT or WITH query can be asked") from error
+    if not QUERY.match(text) or OPEN_FUNCTIONS.search(plan.toString()):
+        raise ValueError("only one SELECT or WITH query can be asked")
+    others = foreign_names(plan, frozenset(MART_VIEWS))
+    if others:
+        raise ValueError(f"can't read {', '.join(sorted(others))}; there are {', '.join(MART_VIEWS)}")
+    return question
+
+
 def mart_sql(tables: WarehouseTables, sql: str, max_rows: int = MART_SQL_MAX_ROWS) -> DataFrame:
     """Answer a read-only question over the six marts, at most ``max_rows`` rows.
 
     The marts are temporary views (fct_transactions, dim_date, dim_merchant,
-    dim_category, agg_monthly_summary, agg_category_spend). The text runs only as a
-    subquery, so a statement that writes doesn't parse, and naming any other table,
-    view, function that returns a table, or file raises ValueError.
+    dim_category, agg_monthly_summary, agg_category_spend). A text that is no single
+    query, or reads any other table, view, function that returns a table, or file,
+    raises ValueError before anything runs.
     """
     spark = tables.fact.sparkSession
-    question = f"SELECT * FROM (\n{sql.strip().rstrip(';')}\n)"
-    plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(question).toString()
-    named = {n.strip().lower() for n in re.findall(r"UnresolvedRelation \[([^\]]*)\]", plan)}
-    own = {n.strip().lower() for names in re.findall(r"CTE \[([^\]]*)\]", plan) for n in names.split(",")}
-    if (named - own - set(MART_VIEWS)) or "UnresolvedTableValuedFunction" in plan:
-        raise ValueError(f"only these tables can be read: {', '.join(MART_VIEWS)}")
+    question = checked_question(spark, sql)
     for name, df in tables.views().items():
         df.createOrReplaceTempView(name)
     return spark.sql(question).limit(max_rows)
+
+
+def mart_questions(tables: WarehouseTables, questions: list[tuple[int, str]], answers: str,
+                   max_rows: int = MART_SQL_MAX_ROWS) -> DataFrame:
+    """Answer a list of saved questions (question_id, SQL), each checked before it runs.
+
+    Returns question_id, status and row_count: 'rejected' where :func:`mart_sql` refuses the
+    text, 'error' where it fails, else 'answered'. The rows of each answered question are
+    written to its own folder below ``answers``, as one JSON text each (column row).
+    """
+    spark, found = tables.fact.sparkSession, []
+    for number, sql in questions:
+        path = f"{answers}/question_id={number}"
+        try:
+            rows = mart_sql(tables, sql, max_rows)
+            rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")).write.mode("overwrite").parquet(path)
+            found.append((number, "answered", spark.read.schema("row string").parquet(path).count()))
+        except ValueError:
+            found.append((number, "rejected", None))
+        except PySparkException:
+            found.append((number, "error", None))
+    return spark.createDataFrame(found, "question_id long, status string, row_count long")

@@ -5,13 +5,15 @@ from __future__ import annotations
 import pytest
 
 from ledgerlens import jobs
+from ledgerlens.operators.report import balance_breaks, ledger_from_raw
+from ledgerlens.sources.tables import read_table
 
 from conftest import duck, duck_rows, spark_rows, sql_text
 
 ORACLE_QUERIES = ["statement_scan", "statement_admission", "statement_rejects", "category_rules_load",
                   "dedupe_loads", "reload_audit", "check_freshness", "lines_by_grid", "detect_bank",
                   "surrogate_key", "dim_date", "normalise_amounts",
-                  "account_cash_flow", "statement_coverage"]
+                  "account_cash_flow", "statement_coverage", "balance_breaks"]
 
 
 @pytest.mark.parametrize("name", ORACLE_QUERIES)
@@ -21,3 +23,9 @@ def test_query_matches_sql(spark, data_dir, name, scale):
     df = getattr(jobs, name)(spark, root)
     columns = df.columns
     assert spark_rows(df, columns) == duck_rows(duck(root), sql_text(name), columns)
+
+
+def test_balances_carry_over_between_runs_of_rows(spark, sf01):
+    ledger = ledger_from_raw(read_table(spark, sf01, "raw_transactions"))
+    whole = balance_breaks(ledger)
+    assert spark_rows(balance_breaks(ledger, rows_at_once=3)) == spark_rows(whole) and whole.count() > 100

@@ -11,6 +11,8 @@ import brute
 import brute_ledger
 from conftest import rows_of, spark_rows
 from ledgerlens import jobs
+from ledgerlens.plans.folder_load import folder_to_warehouse
+from ledgerlens.plans.kept_warehouse import KeptWarehouse
 from ledgerlens.plans.report_batch import folder_reports
 from ledgerlens.session import job_dir
 from ledgerlens.sources.files import decode_files, statement_decode
@@ -113,6 +115,28 @@ def test_folder_reports(spark, case):
     assert spark_rows(jobs.folder_reports(spark, case["root"]), columns) == rows_of(want, columns)
 
 
+def test_folder_to_warehouse(spark, case):
+    files, kept = {f["path"]: f for f in case["files"]}, {}
+    for t in sorted(plain_transactions(case, spark), key=lambda t: (t["statement_id"], t["seq"])):
+        kept.setdefault((t["statement_id"], t["date"], t["narration"][:30], t["debit"], t["credit"]), t)
+    raw = [{**t, "txn_date": t["date"], "bank_name": t["bank"], "account_id": files[t["statement_id"]]["account_id"],
+            "_loaded_at": files[t["statement_id"]]["modification_time"], **{c: float(t[c]) for c in ("debit", "credit", "balance")}}
+           for t in kept.values()]
+    rules = brute_ledger.load_rules([r.asDict() for r in read_table(spark, case["root"], "category_rules").collect()])
+    want = [{**r, "path": r["statement_id"]} for r in brute_ledger.daily_fact(raw, rules)]
+    columns = ["path", "seq", "account_id", "txn_date", "merchant", "debit_amount", "credit_amount", "category", "is_anomaly", "inserted_at"]
+    assert want and spark_rows(jobs.folder_to_warehouse(spark, case["root"]), columns) == rows_of(want, columns)
+
+
+def test_loading_a_folder_again_changes_nothing(spark, sf001):
+    pdfs, rules, layouts = (read_table(spark, sf001, name) for name in ("statement_pdfs", "category_rules", "bank_layouts"))
+    kept = KeptWarehouse(spark, job_dir(spark, "twice"))
+    rules = load_category_rules(rules)
+    first = spark_rows(folder_to_warehouse(kept, pdfs, rules, layouts, fail_on_test_failure=False))
+    rows = kept.raw().count()
+    assert first == spark_rows(folder_to_warehouse(kept, pdfs, rules, layouts)) and kept.raw().count() == rows
+
+
 def test_a_stream_of_files_gives_the_same_reports(spark, sf001):
     files = read_table(spark, sf001, "statement_pdfs")
     rules, layouts = load_category_rules(read_table(spark, sf001, "category_rules")), read_table(spark, sf001, "bank_layouts")

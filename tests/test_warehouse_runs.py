@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from conftest import spark_rows
 from ledgerlens.functions import categories
 from ledgerlens.operators import incremental, quality
-from ledgerlens.operators.warehouse import categorised_transactions, stage_transactions
+from ledgerlens.operators.warehouse import categorised_transactions, rule_change_impact, stage_transactions
 from ledgerlens.plans.kept_warehouse import KeptWarehouse
-from ledgerlens.plans.warehouse_jobs import DataQualityError, WarehouseTables, build_marts, explanations, mart_sql
+from ledgerlens.plans.warehouse_jobs import DataQualityError, WarehouseTables, build_marts, explanations, mart_questions, mart_sql
 from ledgerlens.session import read_if_written
 from ledgerlens.sources.rules import load_category_rules
 from ledgerlens.sources.tables import RAW_TRANSACTIONS, read_table
@@ -175,3 +175,41 @@ def test_mart_questions_only_read_marts(spark, tmp_path):
         with pytest.raises((ValueError, ParseException)):
             mart_sql(tables, text)
     assert not (tmp_path / "out").exists()
+
+
+def test_with_names_count_only_in_their_scope(spark, tmp_path):
+    one = spark.range(3).selectExpr("cast(id as string) transaction_id")
+    tables = WarehouseTables(*[one] * 6)
+    one.createOrReplaceTempView("hidden")
+    answered = ["WITH a AS (SELECT * FROM dim_date), b AS (SELECT * FROM a) SELECT * FROM B",
+                "with hidden as (select 1 as x) select * from hidden",
+                "(SELECT * FROM FCT_Transactions) -- all of them", "/* both */ SELECT * FROM dim_date WHERE EXISTS (SELECT 1 FROM dim_merchant)",
+                "WITH RECURSIVE r AS (SELECT 1 AS n UNION ALL SELECT n + 1 FROM r WHERE n < 3) SELECT * FROM r",
+                "SELECT 1 AS a, 2 AS a"]
+    rejected = ["WITH hidden AS (SELECT * FROM hidden) SELECT * FROM hidden",
+                "WITH a AS (SELECT * FROM b), b AS (SELECT 1) SELECT * FROM a",
+                "SELECT * FROM (WITH hidden AS (SELECT 1) SELECT * FROM hidden) JOIN hidden",
+                "SELECT (WITH a AS (SELECT 1 AS x) SELECT x FROM a) FROM a", "SELECT * FROM dim_date WHERE 1 IN (SELECT 1 FROM hidden)",
+                "SELECT * FROM default.dim_date", "SELECT 1) UNION ALL (SELECT 1 FROM hidden", "TABLE dim_date", "SELECT 1; DROP VIEW hidden",
+                "SELECT reflect('java.lang.System', 'getProperty', 'user.dir')", "", "SET x = 1", "CACHE TABLE c AS SELECT 1"]
+    found = mart_questions(tables, [(k, q) for k, q in enumerate(answered + rejected + ["SELECT 1 / 0", answered[0]])], str(tmp_path)).collect()
+    statuses = {r["question_id"]: r["status"] for r in found}
+    wrong = [(q, statuses[k]) for k, q in enumerate(answered + rejected) if statuses[k] != ("answered" if q in answered else "rejected")]
+    assert not wrong and [r["status"] for r in found[-2:]] == ["error", "answered"] and found[0]["row_count"] == 3
+    rows = spark.read.parquet(str(tmp_path)).where("question_id = 0").collect()
+    assert sorted(r["row"] for r in rows) == [f'{{"transaction_id":"{k}"}}' for k in range(3)]
+
+
+def test_rule_changes_equal_two_categorisations(spark, ledger):
+    """Rules added, removed, edited and put in another order; the narrations are real, the edits made up."""
+    raw, rules = ledger
+    staged = stage_transactions(raw)
+    rows = rules.orderBy("rule_rank").collect()
+    lists = {"same": rows, "removed": rows[5:], "moved": rows[::-1], "edited": [r if k % 7 else type(r)(**{**r.asDict(), "category": None}) for k, r in enumerate(rows)]}
+    for name, edited in lists.items():
+        after = spark.createDataFrame([(k, *tuple(r)[1:]) for k, r in enumerate(edited)], rules.schema)
+        both = categories.categorise(categories.categorise(staged, rules, "narration", "credit_amount", "a"), after, "narration", "credit_amount", "b")
+        want = (both.where("not a <=> b").groupBy("account_id", F.col("a").alias("old_category"), F.col("b").alias("new_category"))
+                .agg(F.count("*").alias("txn_count"), F.sum("debit_amount").alias("debit_amount"), F.sum("credit_amount").alias("credit_amount")))
+        got = spark_rows(rule_change_impact(staged, rules, after))
+        assert got == spark_rows(want) and bool(got) == (name != "same")
