@@ -13,19 +13,19 @@ from xxhash import xxh3_64_intdigest
 from ledgerlens.llm.common import map_texts, stored
 
 BINS = 128  # minimum hashes in a signature, 16 bits each
-LONG_WORD = 24  # a longer run without white space is parsed in pieces of 8 characters
+LONG_WORD = 24  # a longer run without white space is parsed character by character
 MASK = (1 << 64) - 1
 
 
 def phrases(text: str) -> set[int]:
     """Hashes of the Lempel-Ziv (1978) phrases of the text's words.
 
-    A phrase is the longest one seen before plus one word, so phrases grow where
+    Text without spaces, such as Chinese, is parsed by its characters. A phrase is the longest one seen before plus one word, so phrases grow where
     the text repeats itself.
     """
     words = text.split()
     if words and len(max(words, key=len)) > LONG_WORD:
-        words = [p for w in words for p in ([w[k:k + 8] for k in range(0, len(w), 8)] if len(w) > LONG_WORD else [w])]
+        words = [p for w in words for p in (w if len(w) > LONG_WORD else [w])]
     seen: set[int] = set()
     phrase = 0
     for word in map(xxh3_64_intdigest, words):
@@ -66,7 +66,7 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").transform(map_texts, sign, "doc_id long, fingerprint string")
 
 
-TRIAL = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+TRIAL = ("doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
          "near_edited double, near_next double")
 
 
@@ -74,8 +74,8 @@ def _trial(doc_id, text: str, sign: np.ndarray, after: str, after_sign: np.ndarr
     cut = len(text) // 3
     edited = text[:len(text) - cut] + after[:cut]
     edited_sign = signature(edited)
-    return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), sign.tobytes().hex(),
-            edited_sign.tobytes().hex(), likeness(sign, edited_sign), likeness(sign, after_sign))
+    return (doc_id, len(text), hashlib.sha256(edited.encode()).hexdigest(), sign.tobytes(),
+            edited_sign.tobytes(), likeness(sign, edited_sign), likeness(sign, after_sign))
 
 
 def edit_trial(docs: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def edit_trial(docs: DataFrame) -> DataFrame:
 
     def compare(batches):
         fields = [*[f.split()[0] for f in TRIAL.split(", ")], "edge", "text"]
-        kinds = [pa.int64(), pa.int64(), *[pa.string()] * 3, pa.float64(), pa.float64(), pa.int32(), pa.string()]
+        kinds = [pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary(), pa.float64(), pa.float64(), pa.int32(), pa.string()]
         last = None
         for batch in batches:
             rows = []
@@ -123,4 +123,5 @@ def edit_trial(docs: DataFrame) -> DataFrame:
     edges = (tried.where("edge is not null").select("doc_id", "edge", "text")
              .withColumn("after", F.coalesce(F.lead("text").over(ranges), F.first("text").over(ranges)))
              .where("edge = 1").select("doc_id", "text", "after"))
-    return tried.where("edge is null").drop("edge", "text").union(edges.transform(map_texts, join_up, TRIAL))
+    both = tried.where("edge is null").drop("edge", "text").union(edges.transform(map_texts, join_up, TRIAL))
+    return both.withColumns({c: F.lower(F.hex(c)) for c in ("fingerprint", "edited_fingerprint")})

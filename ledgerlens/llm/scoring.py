@@ -22,7 +22,6 @@ SHARES = 16  # steps in which the share of a context's known successors is held
 PROBES = 8
 BITS = 12  # of the filter, for each entry
 LEAST = 2  # an n-gram seen less often isn't held
-CONTEXT = 0x5851F42D4C957F2D  # tells an n-gram's key as a context from its own
 
 
 def hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -91,9 +90,10 @@ class Filter:
     def _place(self, entries: np.ndarray, probe: int) -> np.ndarray:
         return (entries + np.uint64(probe) * (mixed(entries) | np.uint64(1))) % self.size
 
-    def values(self, keys: np.ndarray) -> np.ndarray:
+    def values(self, keys: np.ndarray, most: int = 1 << 10) -> np.ndarray:
+        """Each key's value, or ``most`` where it is higher."""
         found, left, level = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys)), 1
-        while len(left):
+        while len(left) and level <= most:
             entries = mixed(keys[left] + np.uint64(level))
             for k in range(PROBES):
                 place = self._place(entries, k)
@@ -115,16 +115,68 @@ class Blocks:
     parts: list[Broadcast | None]  # None where a range has no keys
 
     def values(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's value; a repeated key is looked up once."""
         keys, back = np.unique(keys, return_inverse=True)
-        n = np.uint64(len(self.parts))
-        edges = np.searchsorted(((keys >> np.uint64(40)) * n) >> np.uint64(24), np.arange(len(self.parts) + 1, dtype=np.uint64))
-        found = np.zeros(len(keys), dtype=np.int64)
+        return self._read(keys, 1 << 10)[back]
+
+    def holds(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each key has a value."""
+        return self._read(keys, 1) > 0
+
+    def _read(self, keys: np.ndarray, most: int) -> np.ndarray:
+        found, block = np.zeros(len(keys), dtype=np.int64), block_of(keys, len(self.parts))
+        if len(self.parts) < 1 << 16:
+            block = block.astype(np.uint16)  # sorted much faster
+        order = np.argsort(block, kind="stable")
+        edges = np.searchsorted(block[order], np.arange(len(self.parts) + 1))
         for part, start, end in zip(self.parts, edges, edges[1:]):
             if part is not None and start < end:
-                found[start:end] = part.value.values(keys[start:end])
+                found[order[start:end]] = part.value.values(keys[order[start:end]], most)
                 if getattr(part, "_path", None):
                     del part._value  # read again from the local file when needed
-        return found[back]
+        return found
+
+
+def block_of(keys: np.ndarray, n: int) -> np.ndarray:
+    """Which of ``n`` equal ranges each key is in."""
+    return (((keys >> np.uint64(40)) * np.uint64(n)) >> np.uint64(24)).astype(np.int64)
+
+
+def packed(keys: np.ndarray, n: int, **columns: np.ndarray) -> pa.Table:
+    """The keys and their ``columns`` as one row for each of ``n`` ranges, with all its values as bytes.
+
+    So a shuffle moves a few long rows instead of one for each n-gram.
+    """
+    order = np.argsort(keys)
+    keys = keys[order]
+    block = block_of(keys, n)
+    starts = np.flatnonzero(np.diff(block, prepend=-1))
+    cut = lambda values: pa.array([part.tobytes() for part in np.split(values, starts[1:])] if len(starts) else [], pa.binary())
+    return pa.table({"block": block[starts], "keys": cut(keys), **{name: cut(values[order]) for name, values in columns.items()}})
+
+
+def unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in table[name]])
+
+
+def merged(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys, the sum of each one's values, and a place where it stood."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
+    return keys[starts], np.add.reduceat(values[order], starts) if len(starts) else values, order[starts]
+
+
+def filter_row(block: pa.ChunkedArray, held: Filter) -> pa.Table:
+    return pa.table({"block": block[:1], "filter": pa.array([pickle.dumps(held)], pa.binary())})
+
+
+def sent(filters: DataFrame, n: int) -> Blocks:
+    """Send the filters of ``n`` ranges (block, filter) to the workers, one after the other."""
+    parts: list[Broadcast | None] = [None] * n
+    for row in filters.toLocalIterator():
+        parts[row["block"]] = filters.sparkSession.sparkContext.broadcast(pickle.loads(row["filter"]))
+    return Blocks(parts)
 
 
 def blocks(entries: DataFrame, size: int) -> Blocks:
@@ -133,15 +185,15 @@ def blocks(entries: DataFrame, size: int) -> Blocks:
     n = entries.agg(F.coalesce(F.sum("value"), F.lit(0))).first()[0] // size + 1
 
     def build(table: pa.Table) -> pa.Table:
-        held = Filter(table["key"].to_numpy().view(np.uint64), table["value"].to_numpy())
-        return pa.table({"block": table["block"][:1], "filter": pa.array([pickle.dumps(held)], pa.binary())})
+        return filter_row(table["block"], Filter(table["key"].to_numpy().view(np.uint64), table["value"].to_numpy()))
 
-    built = stored(entries.withColumn("block", F.expr(f"shiftright(shiftrightunsigned(key, 40) * {n}L, 24)"))
-                   .groupBy("block").applyInArrow(build, "block long, filter binary"), "filter")
-    parts: list[Broadcast | None] = [None] * n
-    for row in built.toLocalIterator():
-        parts[row["block"]] = entries.sparkSession.sparkContext.broadcast(pickle.loads(row["filter"]))
-    return Blocks(parts)
+    return sent(stored(entries.withColumn("block", F.expr(f"shiftright(shiftrightunsigned(key, 40) * {n}L, 24)"))
+                       .groupBy("block").applyInArrow(build, "block long, filter binary"), "filter"), n)
+
+
+def level(counts: np.ndarray) -> np.ndarray:
+    """Counts on the filter's logarithmic scale, from 1."""
+    return (np.floor(np.log(counts / LEAST) / np.log(STEP) + 1e-9) + 1).astype(np.int64)
 
 
 @dataclass
@@ -151,30 +203,61 @@ class Model:
     distinct: int
     words: np.ndarray  # the common words, sorted, and their counts
     counts: np.ndarray
-    grams: list[Blocks]  # for each length of n-gram, from single words on
+    single: Blocks  # levels of the words
+    longer: list[tuple[Blocks, Blocks]]  # for each length from two words on: levels of n-grams, and shares of contexts
 
 
-def _counted(texts: DataFrame, order: int, shorter: Blocks | None = None) -> DataFrame:
-    """Counts of the n-grams of ``order`` words: key, context, n.
+def _counted(texts: DataFrame) -> DataFrame:
+    """How often each word occurs: word, n."""
 
-    Only those are counted whose first and last part, one word shorter, are in ``shorter``.
+    def count(batches):
+        for _, words, _, _, _ in gathered(batches, 3_000_000):
+            words, n = np.unique(words, return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+
+    return texts.select("text").transform(map_texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def _held(texts: DataFrame, order: int, shorter: Blocks, n: int) -> tuple[Blocks, Blocks]:
+    """Filters of the n-grams of ``order`` words and of their contexts, in ``n`` ranges of keys.
+
+    Only n-grams whose first and last part, one word shorter, are in ``shorter`` are counted.
     """
 
     def count(batches):
-        for _, words, _, _, place in gathered(batches, 3_000_000):
-            keys = context = words
-            if order > 1:
-                for _ in range(order - 2):
-                    keys = longer(keys, words)
-                there = (place >= order - 2) & (shorter.values(keys) > 0)
-                use = np.flatnonzero((place >= order - 1) & there & np.roll(there, 1))
-                keys, context = longer(keys, words)[use], np.roll(keys, 1)[use]
-            keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(context[first].view(np.int64)), pa.array(n)],
-                                             ["key", "context", "n"])
-
-    return texts.select("text").transform(map_texts, count, "key long, context long, n long").groupBy("key").agg(
-        F.first("context").alias("context"), F.sum("n").alias("n"))
+        for _, words, _, _, place in gathered(batches, 2_000_000):
+            keys = words
+            for _ in range(order - 2):
+                keys = longer(keys, words)
+            there = (place >= order - 2) & shorter.holds(keys)
+            use = np.flatnonzero((place >= order - 1) & there & np.roll(there, 1))
+            keys, times, at = merged(longer(keys, words)[use], np.ones(len(use), np.int64))
+            context = words
+            for _ in range(order - 2):
+                context = longer(context, words)
+            yield from packed(keys, n, contexts=context[use[at] - 1], counts=times.astype(np.uint32)).to_batches()
+
+    def build(table: pa.Table) -> pa.Table:
+        contexts = unpacked(table, "contexts", np.uint64)
+        keys, counts, at = merged(unpacked(table, "keys", np.uint64), unpacked(table, "counts", np.uint32).astype(np.int64))
+        use = counts >= LEAST
+        levels = level(counts[use])
+        of, sums, _ = merged(contexts[at[use]], STEP ** levels.astype(float))
+        known = packed(of, n, sums=sums)
+        own = filter_row(table["block"], Filter(keys[use], levels))
+        none = lambda k: pa.nulls(k, pa.binary())
+        return pa.concat_tables([own.append_column("keys", none(1)).append_column("sums", none(1)),
+                                 pa.table({"block": known["block"], "filter": none(len(known)), "keys": known["keys"], "sums": known["sums"]})])
+
+    def shares(table: pa.Table) -> pa.Table:
+        keys, sums, _ = merged(unpacked(table, "keys", np.uint64), unpacked(table, "sums", np.float64))
+        share = np.ceil(sums / STEP ** shorter.values(keys).astype(float) * SHARES - 1e-9)
+        return filter_row(table["block"], Filter(keys, np.maximum(share, 1).astype(np.int64)))
+
+    counted = texts.select("text").transform(map_texts, count, "block long, keys binary, contexts binary, counts binary")
+    built = stored(counted.groupBy("block").applyInArrow(build, "block long, filter binary, keys binary, sums binary"), "grams")
+    contexts = built.where("filter is null").select("block", "keys", "sums").groupBy("block").applyInArrow(shares, "block long, filter binary")
+    return sent(built.where("filter is not null").select("block", "filter"), n), sent(stored(contexts, "contexts"), n)
 
 
 def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block: int = 1 << 22) -> Model:
@@ -183,25 +266,22 @@ def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block:
     The count of every word stays in a distributed table; the words that make up at
     least one in ``common_words`` of all tokens, so at most that many, are also sent to
     the workers. Every n-gram seen at least ``LEAST`` times goes into a Bloom filter,
-    which grows with the texts and so is built and sent in blocks of about ``block``
-    entries. It holds an n-gram's count on a logarithmic scale, and for a context the
-    share of it that the filter's longer n-grams account for.
+    which grows with the texts and so is built and sent in blocks, one for about
+    ``block`` tokens. It holds an n-gram's count on a logarithmic scale, and for a context the
+    share of it that the filter's longer n-grams account for, by their counts on that scale.
     """
-    vocabulary = stored(_counted(texts, 1).select(F.col("key").alias("word"), "n"), "vocabulary")
+    vocabulary = stored(_counted(texts), "vocabulary")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     table = vocabulary.where(F.col("n") * F.lit(common_words) >= tokens).toArrow()
     words = table["word"].to_numpy().view(np.uint64)
     rank = np.argsort(words)
-    level = (F.floor(F.log(F.col("n") / LEAST) / float(np.log(STEP)) + 1e-9) + 1).cast("long").alias("value")
-    shorter = vocabulary.where(F.col("n") >= LEAST).select(F.col("word").alias("key"), "n")
-    grams = [blocks(shorter.select("key", level), block)]
+    value = (F.floor(F.log(F.col("n") / LEAST) / float(np.log(STEP)) + 1e-9) + 1).cast("long").alias("value")
+    single = blocks(vocabulary.where(F.col("n") >= LEAST).select(F.col("word").alias("key"), value), block)
+    held, shorter = [], single
     for n in range(2, order + 1):
-        found = stored(_counted(texts, n, grams[-1]).where(F.col("n") >= LEAST), "grams")
-        known = found.groupBy(F.col("context").alias("key")).agg(F.sum("n").alias("known")).join(shorter, "key")
-        share = F.ceil(F.col("known") / F.col("n") * SHARES).cast("long").alias("value")
-        grams.append(blocks(found.select("key", level).union(known.select(F.col("key").bitwiseXOR(F.lit(CONTEXT)), share)), block))
-        shorter = found.select("key", "n")
-    return Model(vocabulary, tokens, distinct, words[rank], table["n"].to_numpy()[rank], grams)
+        held.append(_held(texts, n, shorter, tokens // block + 1))
+        shorter = held[-1][0]
+    return Model(vocabulary, tokens, distinct, words[rank], table["n"].to_numpy()[rank], single, held)
 
 
 def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
@@ -215,23 +295,25 @@ def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
     counts of all others are joined to them by word. Repeated rows give repeated scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.words, model.counts))
-    total, grams = model.tokens + 0.1 * (model.distinct + 1), model.grams
+    total, single, held = model.tokens + 0.1 * (model.distinct + 1), model.single, model.longer
 
     def read(batches):
         words, counts = shared.value
         row = TaskContext.get().partitionId() << 40
-        for ids, found, starts, lengths, place in gathered(batches, 1 << 20):
+        for ids, found, starts, lengths, place in gathered(batches, 1 << 19):
             at = find(words, found)
             common = at >= 0
             plain = np.where(common, (counts[at] + 0.1) / total, 1.0) if len(counts) else np.ones(len(found))
             # A word's probability is chance + rest * its plain one, which only follows by join if it isn't common.
             chance, rest = np.where(common, plain, 0.0), np.where(common, 0.0, 1.0)
-            keys, known = found, grams[0].values(found)
-            for n, held in enumerate(grams[1:], 2):
+            keys, known = found, single.values(found)
+            for n, (grams, contexts) in enumerate(held, 2):
                 after = np.flatnonzero((place >= n - 1) & (np.roll(known, 1) > 0))
                 next_keys = longer(keys, found)
-                levels, left = np.split(held.values(np.concatenate((next_keys[after], keys[after - 1] ^ np.uint64(CONTEXT)))), 2)
+                levels, left = grams.values(next_keys[after]), contexts.values(keys[after - 1])
                 ratio = np.where(levels > 0, np.minimum(1.0, STEP ** (levels - known[after - 1]).astype(float)), 0.0)
+                # Rounded counts can add up to more than the context's; its successors then share one.
+                ratio /= np.maximum(left / SHARES, 1.0)
                 left = 1 - trust * np.minimum(left, SHARES) / SHARES
                 chance[after] = trust * ratio + left * chance[after]
                 rest[after] *= left
