@@ -16,6 +16,7 @@ LOCAL = re.compile(r"[A-Za-z0-9._%+-]*\Z")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]++(?:\.[0-9]+){3}")
 RUN = re.compile(r"[0-9]+")
+LETTERS = re.compile(r"[A-Za-z]*")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 URL = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*\Z")
@@ -80,9 +81,11 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
             scheme = URL.search(text, max(past["url"], at - 16), at)
             if scheme and (m := ADDRESS.match(text, at)):
                 take("url", m, scheme.start(), bool)
-        elif at >= past["account"] and (m := ACCOUNT.match(text, last + 1)):
-            past["account"] = m.end()
-            if 6 <= len(digits(m[1])) <= 34:
+        elif at >= past["account"]:
+            m = ACCOUNT.match(text, last + 1)
+            # Without a number after this run of letters, cues later in the run have none either.
+            past["account"] = m.end() if m else LETTERS.match(text, last + 1).end()
+            if m and 6 <= len(digits(m[1])) <= 34:
                 found.append((m.start(1), m.end(1), "account"))
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -90,19 +90,31 @@ class Filter:
     def _place(self, entries: np.ndarray, probe: int) -> np.ndarray:
         return (entries + np.uint64(probe) * (mixed(entries) | np.uint64(1))) % self.size
 
-    def values(self, keys: np.ndarray, most: int = 1 << 10) -> np.ndarray:
-        """Each key's value, or ``most`` where it is higher."""
-        found, left, level = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys)), 1
-        while len(left) and level <= most:
-            entries = mixed(keys[left] + np.uint64(level))
-            for k in range(PROBES):
-                place = self._place(entries, k)
-                there = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-                left, entries = left[there], entries[there]
-            found[left] = level
-            level += 1
+    def has(self, keys: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
+        """Whether each key has the level asked for."""
+        found, left = np.zeros(len(keys), dtype=bool), np.arange(len(keys))
+        entries = mixed(keys + np.asarray(levels, dtype=np.uint64))
+        for k in range(PROBES):
+            place = self._place(entries, k)
+            there = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
+            left, entries = left[there], entries[there]
+        found[left] = True
         return found
 
+    def values(self, keys: np.ndarray) -> np.ndarray:
+        """Each key's value. A key has all levels up to it, so it is found by doubling and halving steps."""
+        low, asking, step = np.zeros(len(keys), dtype=np.int64), np.arange(len(keys)), 1
+        high = low.copy()
+        while len(asking):
+            there = self.has(keys[asking], step)
+            low[asking[there]], high[asking[~there]] = step, step
+            asking, step = asking[there], step * 2
+        while len(asking := np.flatnonzero(high - low > 1)):
+            middle = (low[asking] + high[asking]) // 2
+            there = self.has(keys[asking], middle)
+            low[asking[there]], high[asking[~there]] = middle[there], middle[~there]
+        return low
+
 
 def _levels(values: np.ndarray) -> np.ndarray:
     return (np.arange(values.sum()) - np.repeat(np.cumsum(values) - values, values) + 1).astype(np.uint64)
@@ -114,16 +126,18 @@ class Blocks:
 
     parts: list[Broadcast | None]  # None where a range has no keys
 
-    def values(self, keys: np.ndarray) -> np.ndarray:
-        """Each key's value; a repeated key is looked up once."""
-        keys, back = np.unique(keys, return_inverse=True)
-        return self._read(keys, 1 << 10)[back]
+    def values(self, keys: np.ndarray, repeated: bool = False) -> np.ndarray:
+        """Each key's value; with ``repeated``, equal keys are looked up once."""
+        if repeated:
+            keys, back = np.unique(keys, return_inverse=True)
+            return self._read(keys, Filter.values)[back]
+        return self._read(keys, Filter.values)
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
         """Whether each key has a value."""
-        return self._read(keys, 1) > 0
+        return self._read(keys, lambda held, own: held.has(own, 1)) > 0
 
-    def _read(self, keys: np.ndarray, most: int) -> np.ndarray:
+    def _read(self, keys: np.ndarray, read: Callable[[Filter, np.ndarray], np.ndarray]) -> np.ndarray:
         found, block = np.zeros(len(keys), dtype=np.int64), block_of(keys, len(self.parts))
         if len(self.parts) < 1 << 16:
             block = block.astype(np.uint16)  # sorted much faster
@@ -131,7 +145,7 @@ class Blocks:
         edges = np.searchsorted(block[order], np.arange(len(self.parts) + 1))
         for part, start, end in zip(self.parts, edges, edges[1:]):
             if part is not None and start < end:
-                found[order[start:end]] = part.value.values(keys[order[start:end]], most)
+                found[order[start:end]] = read(part.value, keys[order[start:end]])
                 if getattr(part, "_path", None):
                     del part._value  # read again from the local file when needed
         return found
@@ -300,17 +314,17 @@ def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
     def read(batches):
         words, counts = shared.value
         row = TaskContext.get().partitionId() << 40
-        for ids, found, starts, lengths, place in gathered(batches, 1 << 19):
+        for ids, found, starts, lengths, place in gathered(batches, 1 << 20):
             at = find(words, found)
             common = at >= 0
             plain = np.where(common, (counts[at] + 0.1) / total, 1.0) if len(counts) else np.ones(len(found))
             # A word's probability is chance + rest * its plain one, which only follows by join if it isn't common.
             chance, rest = np.where(common, plain, 0.0), np.where(common, 0.0, 1.0)
-            keys, known = found, single.values(found)
+            keys, known = found, single.values(found, repeated=True)
             for n, (grams, contexts) in enumerate(held, 2):
                 after = np.flatnonzero((place >= n - 1) & (np.roll(known, 1) > 0))
                 next_keys = longer(keys, found)
-                levels, left = grams.values(next_keys[after]), contexts.values(keys[after - 1])
+                levels, left = grams.values(next_keys[after]), contexts.values(keys[after - 1], repeated=True)
                 ratio = np.where(levels > 0, np.minimum(1.0, STEP ** (levels - known[after - 1]).astype(float)), 0.0)
                 # Rounded counts can add up to more than the context's; its successors then share one.
                 ratio /= np.maximum(left / SHARES, 1.0)

@@ -88,10 +88,11 @@ def reshard(docs: DataFrame, old_shard: Column, size: Column, shards: int, block
     sizes reach the driver, at most old shards x blocks of them. New shards get
     near equal bytes, and as few bytes as possible leave the shard they are in.
     Repeated rows are kept; a null old shard is shard 0 and a null size 0; an empty
-    table gives an empty result.
+    table gives an empty result. Columns of ``docs`` named like the new ones are replaced.
     """
-    cut = docs.withColumns({"old_shard": F.coalesce(old_shard.cast("int"), F.lit(0)),
-                            "__size": F.coalesce(size.cast("long"), F.lit(0)),
+    kept = [c for c in docs.columns if c not in ("old_shard", "shard", "slot")]
+    cut = docs.select(*kept, old_shard.cast("int").alias("old_shard"), size.cast("long").alias("__size")).withColumns({"old_shard": F.coalesce("old_shard", F.lit(0)),
+                            "__size": F.coalesce("__size", F.lit(0)),
                             "__block": F.pmod(id_hash("doc_id"), F.lit(blocks)).cast("int")})
     sums = [tuple(r) for r in cut.groupBy("old_shard", "__block").agg(F.sum("__size"), F.count(F.lit(1))).collect()]
     to = place_blocks([s[:3] for s in sums], shards) if sums else []
@@ -99,7 +100,7 @@ def reshard(docs: DataFrame, old_shard: Column, size: Column, shards: int, block
                                               "old_shard int, __block int, shard int")
     placed = cut.join(F.broadcast(moves), ["old_shard", "__block"]).drop("__block", "__size")
     return numbered(placed, "shard", ["doc_id"], sum(s[3] for s in sums), "slot").select(
-        *docs.columns, "old_shard", "shard", "slot")
+        *kept, "old_shard", "shard", "slot")
 
 
 def rewrite_shards(placed: DataFrame, path: str | None = None, all_shards: bool = False) -> DataFrame:

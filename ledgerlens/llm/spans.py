@@ -44,7 +44,8 @@ def drop_repeated_spans(docs: DataFrame, min_words: int = 25) -> DataFrame:
 
     The first occurrence, by doc_id and place, stays. Returns all columns of
     ``docs`` with the shortened text, plus removed: array of the (start, end)
-    character spans taken out of the original text, empty for an untouched one.
+    character spans taken out of the original text, empty for an untouched one. A
+    column of that name in ``docs`` is replaced.
     Null and empty texts and rows without doc_id stay as they are; rows that share
     a doc_id count as one document.
     """
