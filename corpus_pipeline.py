@@ -20,9 +20,10 @@ def identified(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
     Out go texts without letters and those of which no language has half the letters.
     """
-    found = language.identify(docs.select("doc_id", "text", *[c for c in docs.columns if c not in ("doc_id", "text", "score")]),
-                              language.train(docs))
-    return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5)).select(*docs.columns)
+    own = F.struct(*[c for c in docs.columns if c != "text"]).alias("own")  # kept apart from the model's columns
+    found = language.identify(docs.select("doc_id", "text", own), language.train(docs))
+    return (found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= 0.5))
+            .select(*[F.col("text") if c == "text" else F.col("own").getField(c).alias(c) for c in docs.columns]))
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -31,10 +32,18 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near copies."""
+    """Keep the document with the smallest doc_id of each group of near copies.
+
+    Of rows that repeat both doc_id and text, one stays; rows without doc_id all stay.
+    """
     groups = jaccard.similar_documents(docs)
     copies = groups.where("component_id <> doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    repeated = stored(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
