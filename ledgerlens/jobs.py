@@ -19,7 +19,7 @@ from ledgerlens.functions.parsing import parse_amount, parse_date
 from ledgerlens.functions.text import merchant_report as merchant_report_expr
 from ledgerlens.functions.text import merchant_warehouse as merchant_warehouse_expr
 from ledgerlens.functions.categories import categorise as categorise_rows
-from ledgerlens.operators import extract, incremental, layout, marts, quality, report, warehouse
+from ledgerlens.operators import accounts, extract, incremental, layout, marts, quality, report, warehouse
 from ledgerlens.plans import report_batch, warehouse_jobs
 from ledgerlens.plans.folder_load import folder_to_warehouse as load_folder
 from ledgerlens.plans.kept_warehouse import KeptWarehouse
@@ -554,3 +554,29 @@ def folder_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
                        fail_on_test_failure=False)
     return fact.select(F.col("statement_id").alias("path"), "seq", "account_id", "txn_date", "merchant", "debit_amount",
                        "credit_amount", "balance", "category", "bank_name", "is_anomaly", "inserted_at")
+
+
+# ---- accounts and payees -------------------------------------------------------------
+
+def average_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Average and lowest daily closing balance per account and month."""
+    return accounts.average_balances(_raw(spark, root))
+
+
+def monthly_payments(spark: SparkSession, root: str) -> DataFrame:
+    """What each account pays once a month, such as subscriptions, rent and loan instalments."""
+    return accounts.monthly_payments(_staged(spark, root))
+
+
+def payee_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which merchant names are the same payee, by the payment handles they share."""
+    return accounts.payee_groups(checkpoint(_staged(spark, root)))
+
+
+def recover_unread_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions of statements that their detected layout can't read, in the layout that fits. The
+    statements that no layout reads are written beside the job's other files."""
+    rows, unreadable = extract.recover_unread(*[_t(spark, root, name) for name in (
+        "statement_words", "statement_cells", "page_text", "bank_layouts")])
+    unreadable.write.parquet(f"{job_dir(spark, 'recovered')}/unreadable")
+    return rows

@@ -10,11 +10,12 @@ statement from 1 in page order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import parse_amount, parse_date, sql_string, strip_ws
 from ledgerlens.operators.layout import WordTable, detect_bank, merge_lines, sequence_by_page
+from ledgerlens.session import checkpoint
 
 TRANSACTION_COLUMNS = ["statement_id", "seq", "date", "narration", "ref_no", "value_date",
                        "debit", "credit", "balance"]
@@ -75,3 +76,32 @@ def extract_transactions(words: DataFrame, cells: DataFrame, page_text: DataFram
     pnb_rows = (extract_pnb(cells.join(pnb_ids, "statement_id", "left_semi"))
                 .withColumn("bank", F.lit("PNB")))
     return word_rows.unionByName(pnb_rows.select(*cols))
+
+
+# A first page with this text is read in the bank's layout.
+BANK_NAMES = {"HDFC": "HDFC", "CUB": "CITY UNION BANK", "IOB": "INDIAN OVERSEAS BANK", "SBI": "STATE BANK OF INDIA"}
+
+
+def recover_unread(words: DataFrame, cells: DataFrame, page_text: DataFrame, layouts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Transactions of the statements that their detected bank's layout can't read.
+
+    Each such statement is read in every word layout. The one with the most transactions whose
+    balance follows from the one before is chosen, then the one with more transactions, then
+    the first of ``BANK_NAMES``. Returns the transactions with the layout as bank, and the
+    statement_id of those that no layout reads.
+    """
+    read = extract_transactions(words, cells, page_text, layouts).select("statement_id").distinct()
+    unread = checkpoint(words.select("statement_id").distinct().join(read, "statement_id", "left_anti"))
+    own = words.join(unread, "statement_id", "left_semi")
+    tries = None
+    for rank, (bank, name) in enumerate(BANK_NAMES.items()):
+        as_bank = unread.select("statement_id", F.lit(1).alias("page"), F.lit(name).alias("text"))
+        rows = extract_layout(own, as_bank, layouts, bank).withColumns({"bank": F.lit(bank), "rank": F.lit(rank)})
+        tries = rows if tries is None else tries.unionByName(rows)
+    before = F.lag("balance").over(Window.partitionBy("statement_id", "bank").orderBy("seq"))
+    fits = ((F.col("debit") > 0) | (F.col("credit") > 0)) & (F.col("balance") == before + F.col("credit") - F.col("debit"))
+    tries = checkpoint(tries.withColumn("fits", F.coalesce(fits, F.lit(False))))
+    best = (tries.groupBy("statement_id", "bank", "rank").agg(F.count_if("fits").alias("fit"), F.count(F.lit(1)).alias("n"))
+            .groupBy("statement_id").agg(F.max_by("bank", F.struct("fit", "n", -F.col("rank"))).alias("bank")))
+    return (tries.join(best, ["statement_id", "bank"], "left_semi").select("statement_id", "seq", "bank", *TRANSACTION_COLUMNS[2:]),
+            unread.join(best, "statement_id", "left_anti"))
