@@ -2,28 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import shared_dir
-
-
-def new_path(df: DataFrame, name: str) -> str:
-    """A fresh path below the cluster's shared folder."""
-    return f"{shared_dir(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet in the shared folder and read it back.
+from ledgerlens.operators.components import components
+from ledgerlens.session import new_path, stored
 
-    Later reads prune columns, and a lost executor costs no recomputation of
-    what came before.
-    """
-    path = new_path(df, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["components", "id_hash", "map_texts", "new_path", "numbered", "stored"]
 
 
 def map_texts(df: DataFrame, function, schema: str, rows: int = 1_000) -> DataFrame:
@@ -59,29 +44,3 @@ def numbered(df: DataFrame, group: str, ids: list[str], rows: int, name: str,
             .join(shifts, [group, "__bucket"])
             .withColumn(name, F.col("__shift") + F.col("__place"))
             .drop("__bucket", "__place", "__shift"))
-
-
-def components(links: DataFrame) -> DataFrame:
-    """Connected components of the undirected ``links`` (columns a, b).
-
-    Returns id, component (its smallest id) for every linked id. Alternates
-    large-star and small-star steps, each a grouped minimum joined back, until
-    every id points at its component's smallest; the number of rounds grows with
-    the logarithm of the longest chain.
-    """
-    edges = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-                   "links")
-    mark = None
-    while True:
-        both = edges.union(edges.select("b", "a"))
-        low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        large = both.join(low, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        low = large.groupBy("a").agg(F.min("b").alias("low"))
-        small = large.join(low, "a").where("b > low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        edges = stored(small.union(low).distinct(), "links")
-        now = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if now == mark or not now[0]:
-            break
-        mark = now
-    return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).union(
-        edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
