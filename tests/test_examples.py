@@ -31,12 +31,13 @@ def _one(spark, values, expr, schema="t string"):
 
 
 def test_amounts(spark):
-    got = _one(spark, ["₹1,096,031.57", "1,905.85", "₹75.00", "", None, "abc", "0.00", "-50.00", "Rs.500", "1.2.3",
-                       "12,345.00 Cr.", "5.", ".5", "0.005"], parse_amount("t"))
-    assert got == {"₹1,096,031.57": Decimal("1096031.57"), "1,905.85": Decimal("1905.85"), "₹75.00": Decimal("75.00"),
-                   "": 0, None: 0, "abc": 0, "0.00": 0, "-50.00": Decimal("50.00"), "Rs.500": Decimal("0.50"),
-                   "1.2.3": 0, "12,345.00 Cr.": 0, "5.": Decimal("5.00"), ".5": Decimal("0.50"),
-                   "0.005": Decimal("0.01")}
+    """Only digits and dots count; what they don't make a number of is 0. All texts are made up."""
+    marks = {"INR 42,17,908.26 Dr": "4217908.26", "(318.40)": "318.40", "7 250": "7250", "-50.00": "50", "+0007.1*": "7.10"}
+    dots = {"12,345.00 Cr.": "0", "1.2.3": "0", ".": "0", "Rs.500": "0.50", "64.": "64"}
+    rounded = {"19.995": "20.00", "3.1449": "3.14"}
+    nothing = {None: "0", " ": "0", "nil": "0"}
+    want = {text: Decimal(amount) for part in (marks, dots, rounded, nothing) for text, amount in part.items()}
+    assert _one(spark, list(want), parse_amount("t")) == want
 
 
 def test_dates(spark):
@@ -149,7 +150,7 @@ def test_rows_below_the_footer_are_no_transactions(spark):
         page += [(day, 31.0, y), (payee, 64.0, y), (amount, 425.0, y), ("8,000.00", 585.0, y)]
     page += [("STATEMENT", 66.0, 190.0), ("SUMMARY", 130.0, 190.0), ("05/02/2024", 31.0, 204.0), ("355.50", 425.0, 204.0)]
     w, pt, lay = _page(spark, page)
-    rows = extract.extract_layout(layout.WordTable(w, pt, lay), "HDFC").collect()
+    rows = extract.extract_layout(w, pt, lay, "HDFC").collect()
     assert sorted((r.seq, r.debit) for r in rows) == [(1, Decimal("45.50")), (2, Decimal("310.00"))]
 
 
@@ -159,7 +160,7 @@ def test_a_wrapped_narration_is_joined(spark):
         ("Date", 31.0, 90.0), ("Narration", 64.0, 90.0),
         ("17/11/2024", 31.0, 131.0), ("NEFT", 64.0, 131.0), ("OAK", 95.0, 131.0), ("7,250.00", 505.0, 131.0),
         ("FURNITURE", 64.0, 143.0), ("REFUND", 64.0, 155.0)])
-    rows = extract.extract_layout(layout.WordTable(w, pt, lay), "HDFC").collect()
+    rows = extract.extract_layout(w, pt, lay, "HDFC").collect()
     assert [(r.narration, r.credit, r.date) for r in rows] == [("NEFT OAK FURNITURE REFUND", Decimal("7250.00"), dt.date(2024, 11, 17))]
 
 
