@@ -6,7 +6,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.common import map_texts
@@ -21,12 +21,17 @@ def split_words(text: str) -> list[bytes]:
     return text.lower().encode("utf-8", "replace").translate(SEPARATE).split()
 
 
-def seed_keys(words: np.ndarray, base: int) -> np.ndarray:
-    """One number for every run of ``SEED`` words, -1 where an unknown word (0) is in it."""
-    if len(words) < SEED:
+def word_count(text: str) -> Column:
+    """How many words ``split_words`` finds in a column."""
+    return F.size(F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9\x{80}-\x{10FFFF}]+"), F.lit(0)))
+
+
+def seed_keys(words: np.ndarray, base: int, size: int = SEED) -> np.ndarray:
+    """One number for every run of ``size`` words, -1 where an unknown word (0) is in it."""
+    if len(words) < size:
         return np.zeros(0, dtype=np.int64)
-    runs = np.lib.stride_tricks.sliding_window_view(words, SEED)
-    return np.where((runs > 0).all(axis=1), runs @ base ** np.arange(SEED, dtype=np.int64), -1)
+    runs = np.lib.stride_tricks.sliding_window_view(words, size)
+    return np.where((runs > 0).all(axis=1), runs @ base ** np.arange(size, dtype=np.int64), -1)
 
 
 def align(items: list[np.ndarray], passages: list[np.ndarray]) -> np.ndarray:
@@ -55,6 +60,11 @@ class Items:
         self.words = {w: k + 1 for k, w in enumerate(sorted({w for t in texts for w in t}))}
         self.texts = [self.numbers(t) for t in texts]
         self.keys = self.item = self.place = np.zeros(0, dtype=np.int64)
+        self.phrases: dict[int, dict[int, list[int]]] = {}  # items shorter than a seed: length, key, items
+        for k, words in enumerate(self.texts):
+            if len(words) < SEED:
+                key = int(seed_keys(words, len(self.words) + 1, len(words))[0])
+                self.phrases.setdefault(len(words), {}).setdefault(key, []).append(k)
 
     def numbers(self, words: list[bytes]) -> np.ndarray:
         return np.fromiter(map(self.words.get, words, repeat(0)), np.int64, len(words))
@@ -68,12 +78,22 @@ class Items:
         rarity = -np.log((counts + 1.0) / (counts.sum() + 1.0))
         chosen = []
         for k, words in enumerate(self.texts):
+            if len(words) < SEED:
+                continue
             keys = seed_keys(words, len(self.words) + 1)
             worth = np.lib.stride_tricks.sliding_window_view(rarity[words], SEED).sum(axis=1)
             spans = np.lib.stride_tricks.sliding_window_view(worth, min(reach, len(worth)))
             chosen += [(keys[p], k, p) for p in np.unique(spans.argmax(axis=1) + np.arange(len(spans)))]
         self.keys, self.item, self.place = np.array(sorted(chosen), dtype=np.int64).reshape(-1, 3).T
 
+    def short_items(self, words: np.ndarray) -> list[tuple[int, int, int]]:
+        """(item, first word, end) of the first place of every item that is shorter than a seed."""
+        found = []
+        for size, items in self.phrases.items():
+            keys, first = np.unique(seed_keys(words, len(self.words) + 1, size), return_index=True)
+            found += [(k, at, at + size) for key, at in zip(keys.tolist(), first.tolist()) for k in items.get(key, ())]
+        return found
+
     def candidates(self, words: np.ndarray) -> list[tuple[int, int, int]]:
         """(item, first word, end) of the passages of a document that share a seed with an item."""
         keys = seed_keys(words, len(self.words) + 1)
@@ -101,8 +121,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, mi
     Columns: doc_id, item_id, score (see ``align``), first_word and end_word of the
     passage. The benchmark is taken in blocks of ``ITEMS_AT_ONCE`` items, each
     compared with all documents through its rare seeds. Items under ``min_words``
-    words are too short to tell a copy from chance and are left out, as are null
-    texts. Repeated rows give repeated pairs.
+    words are too short to tell an edited copy from chance, so only their exact words
+    count. Null texts and texts without words are never found. Repeated rows give
+    repeated pairs.
     """
     texts = docs.where("text is not null").select(F.col("doc_id").cast("long"), "text")
     blocks = benchmark.count() // ITEMS_AT_ONCE + 1
@@ -116,7 +137,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_score: float = 0.5, mi
 
 def _leaks_of(texts: DataFrame, block: DataFrame, min_score: float, min_words: int, reach: int) -> DataFrame:
     rows = [(r["item_id"], split_words(r["text"])) for r in block.where("text is not null").select("item_id", "text").toLocalIterator()]
-    rows = [(i, w) for i, w in rows if len(w) >= min_words]
+    rows = [(i, w) for i, w in rows if w]
     items = Items([i for i, _ in rows], [w for _, w in rows])
     context = texts.sparkSession.sparkContext
     plain = context.broadcast(items)
@@ -142,7 +163,7 @@ def _leaks_of(texts: DataFrame, block: DataFrame, min_score: float, min_words: i
                 places, ours, theirs = [], [], []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1)):
                     words = items.numbers(split_words(text.as_py()))
-                    for item, a, b in items.candidates(words):
+                    for item, a, b in items.candidates(words) + items.short_items(words):
                         places.append((doc_id, items.ids[item], a, b))
                         ours.append(items.texts[item])
                         theirs.append(words[a:b])
@@ -150,7 +171,8 @@ def _leaks_of(texts: DataFrame, block: DataFrame, min_score: float, min_words: i
                 by_length = sorted(range(len(places)), key=lambda k: len(theirs[k]))
                 for some in (by_length[k:k + 256] for k in range(0, len(places), 256)):
                     for k, score in zip(some, align([ours[k] for k in some], [theirs[k] for k in some]).tolist()):
-                        if score >= min_score and score > best.get(places[k][:2], (0,))[0]:
+                        least = min_score if len(ours[k]) >= min_words else 1
+                        if score >= least and score > best.get(places[k][:2], (0,))[0]:
                             best[places[k][:2]] = (score, *places[k][2:])
                 if best:
                     yield pa.RecordBatch.from_arrays(

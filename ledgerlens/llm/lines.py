@@ -5,6 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.common import stored
+
+BROADCAST_LINES = 4_000_000  # hashes of 8 bytes; beyond that, texts are shuffled to their site's lines
+PARTS = 64
+
 
 def boilerplate_lines(docs: DataFrame, site: str, ratio: float, min_pages: int) -> DataFrame:
     """Per site, the hashes of lines on more than ``ratio`` of its pages.
@@ -23,14 +28,22 @@ def boilerplate_lines(docs: DataFrame, site: str, ratio: float, min_pages: int)
             .groupBy("s.site").agg(F.collect_set("line").alias("common")))
 
 
-def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05, min_pages: int = 5) -> DataFrame:
+def drop_boilerplate(docs: DataFrame, site: str = "source", ratio: float = 0.05, min_pages: int = 2) -> DataFrame:
     """Return ``docs`` without the lines on more than ``ratio`` of their site's pages.
 
-    ``site`` names the column with a page's host. Lines on fewer than ``min_pages``
-    pages always stay, so small sites keep their text. Null and empty texts stay as
+    ``site`` names the column with a page's host. A line on fewer than ``min_pages``
+    pages isn't repeated and stays. Null and empty texts stay as
     they are; pages without a site form one site; copies of a page count as one.
     """
-    common = boilerplate_lines(docs, site, ratio, min_pages).select(F.col("site").alias("__site"), F.col("common").alias("__common"))
+    common = stored(boilerplate_lines(docs, site, ratio, min_pages), "common-lines")
+    common = common.select(F.col("site").alias("__site"), F.col("common").alias("__common"))
+    same = docs[site].eqNullSafe(common["__site"])
+    if (common.agg(F.sum(F.size("__common") + 10)).first()[0] or 0) <= BROADCAST_LINES:
+        joined = docs.join(F.broadcast(common), same, "left")
+    else:  # a site may hold a third of all pages, so its pages are dealt over several keys
+        common = common.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+        part = F.pmod(F.xxhash64(docs["text"]), F.lit(PARTS))
+        joined = docs.join(common, same & (part == common["__part"]), "left")
     kept = F.expr("""case when __common is null then text else array_join(filter(split(text, '\\n'),
         l -> not array_contains(__common, xxhash64(trim(l)))), '\\n') end""")
-    return docs.join(common, docs[site].eqNullSafe(common["__site"]), "left").withColumn("text", kept).select(*docs.columns)
+    return joined.withColumn("text", kept).select(*docs.columns)

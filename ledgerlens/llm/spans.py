@@ -12,37 +12,31 @@ from xxhash import xxh3_64_intdigest
 
 from ledgerlens.llm.common import map_texts, stored
 
-SENTENCE = re.compile(r"[^.!?\n]*(?:[.!?\n]+\s*|$)")
+# White space after a full stop, question or exclamation mark, a line's end, or a full-width mark.
+END = re.compile(r"(?:(?<=[.!?])\s|\n|[\u3002\uff01\uff1f])\s*")
+PARTS = 64  # a repeated run's rows are dealt over as many join keys
 
 
-def sentence_runs(text: str, min_words: int) -> list[tuple[int, int, int]]:
-    """(hash, start, end) of the runs of consecutive sentences that count as a passage.
+def sentence_runs(text: str, long_sentence: int) -> list[tuple[int, int, int]]:
+    """(hash, start, end) of every two consecutive sentences, and of every single one of ``long_sentence`` words.
 
-    From every sentence on, and up to every sentence, the shortest run of at least
-    two sentences and ``min_words`` words; besides, any single sentence of twice as
-    many words. White space and letter case don't count.
+    A longer run occurs again exactly where all the pairs in it do, so pairs cover the
+    same sentences as runs of every length. White space and letter case don't count.
     """
-    found = [m.span() for m in SENTENCE.finditer(text) if m.end() > m.start()]
-    words = [text[a:b].lower().split() for a, b in found]
-    found = [f for f, w in zip(found, words) if w]
-    words = [w for w in words if w]
-    if not words:
-        return []
-    hashes = np.array([xxh3_64_intdigest(" ".join(w)) for w in words], dtype=np.uint64).tobytes()
-    total = np.concatenate(([0], np.cumsum([len(w) for w in words])))
-    n, every = len(words), np.arange(len(words))
-    until = np.maximum(np.searchsorted(total, total[:-1] + min_words), every + 2)
-    since = np.minimum(np.searchsorted(total, total[1:] - min_words, "right") - 1, every - 1)
-    runs = {(i, j) for i, j in zip(every.tolist(), until.tolist()) if j <= n}
-    runs |= {(i, j + 1) for i, j in zip(since.tolist(), every.tolist()) if i >= 0}
-    runs |= {(i, i + 1) for i in np.flatnonzero(np.diff(total) >= 2 * min_words).tolist()}
-    return [(xxh3_64_intdigest(hashes[8 * i:8 * j]) - (1 << 63), found[i][0], found[j - 1][1]) for i, j in runs]
-
-
-def drop_repeated_spans(docs: DataFrame, min_words: int = 25) -> DataFrame:
-    """Remove from ``docs`` every sentence in a run that occurs earlier in the corpus.
-
-    The first occurrence, by doc_id and place, stays. Returns all columns of
+    edges = [0, *(m.end() for m in END.finditer(text)), len(text)]
+    found = [(a, b, w) for a, b in zip(edges, edges[1:]) if (w := text[a:b].lower().split())]
+    hashes = [xxh3_64_intdigest(" ".join(w)) for _, _, w in found]
+    both = np.array(hashes, dtype=np.uint64).tobytes()
+    runs = [(xxh3_64_intdigest(both[8 * k:8 * k + 16]), found[k][0], found[k + 1][1]) for k in range(len(found) - 1)]
+    runs += [(h, a, b) for h, (a, b, w) in zip(hashes, found) if len(w) >= long_sentence]
+    return [(h - (1 << 63), a, b) for h, a, b in runs]
+
+
+def drop_repeated_spans(docs: DataFrame, long_sentence: int = 50) -> DataFrame:
+    """Remove from ``docs`` every run of two or more sentences that occurs earlier in the corpus.
+
+    So goes a single sentence of at least ``long_sentence`` words. The first
+    occurrence, by doc_id and place, stays. Returns all columns of
     ``docs`` with the shortened text, plus removed: array of the (start, end)
     character spans taken out of the original text, empty for an untouched one. A
     column of that name in ``docs`` is replaced.
@@ -54,16 +48,20 @@ def drop_repeated_spans(docs: DataFrame, min_words: int = 25) -> DataFrame:
         for batch in batches:
             for part in (batch.slice(k, 256) for k in range(0, batch.num_rows, 256)):
                 rows = [(h, doc_id, a, b) for doc_id, text in zip(part.column(0).to_pylist(), part.column(1))
-                        for h, a, b in sentence_runs(text.as_py(), min_words)]
+                        for h, a, b in sentence_runs(text.as_py(), long_sentence)]
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (
                         pa.int64(), pa.int64(), pa.int32(), pa.int32()))], ["run", "id", "start", "end"])
 
     spans = stored(docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), "text")
                    .transform(map_texts, runs, "run long, id long, start int, end int"), "runs")
-    repeated = (spans.groupBy("run").agg(F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last"))
-                .where("first <> last").select("run", "first"))
-    later = (spans.join(repeated, "run").where("struct(id, start) <> first")
+    # A run may hold a third of all rows: its first place goes to each of the parts that its rows are dealt over.
+    spans = spans.withColumn("part", F.pmod(F.xxhash64("id", "start"), F.lit(PARTS)).cast("int"))
+    repeated = (spans.groupBy("run").agg(F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last"),
+                                         F.expr("bit_or(shiftleft(1L, part))").alias("parts"))
+                .where("first <> last")
+                .select("run", "first", F.explode(F.expr(f"filter(sequence(0, {PARTS - 1}), p -> getbit(parts, p) = 1)")).alias("part")))
+    later = (spans.join(repeated, ["run", "part"]).where("struct(id, start) <> first")
              .groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("__spans")))
 
     columns = [c for c in docs.columns if c != "removed"]
