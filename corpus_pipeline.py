@@ -47,8 +47,12 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that hold a benchmark item, exact or edited."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet"))
+    """Drop the documents that hold a benchmark item, exact or edited.
+
+    Items of one or two words, such as bare answers, occur in clean documents too and drop none.
+    """
+    items = spark.read.parquet(f"{root}/benchmark.parquet")
+    leaks = decontamination.find_leaks(docs, items.where(decontamination.word_count("text") >= 3))
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
