@@ -19,7 +19,7 @@ from ledgerlens.functions.parsing import parse_amount, parse_date
 from ledgerlens.functions.text import merchant_report as merchant_report_expr
 from ledgerlens.functions.text import merchant_warehouse as merchant_warehouse_expr
 from ledgerlens.functions.categories import categorise as categorise_rows
-from ledgerlens.operators import accounts, extract, incremental, layout, marts, quality, report, warehouse
+from ledgerlens.operators import accounts, extract, incremental, keywords, layout, marts, quality, report, warehouse
 from ledgerlens.plans import report_batch, warehouse_jobs
 from ledgerlens.plans.folder_load import folder_to_warehouse as load_folder
 from ledgerlens.plans.kept_warehouse import KeptWarehouse
@@ -392,6 +392,11 @@ def rule_coverage(spark: SparkSession, root: str) -> DataFrame:
     return marts.rule_coverage(_staged(spark, root), _rules(spark, root))
 
 
+def keyword_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Keywords that, added to the rule file, would cover the most spending that no rule matches yet."""
+    return keywords.keyword_suggestions(_staged(spark, root), _rules(spark, root))
+
+
 # ---- incremental tables --------------------------------------------------------
 
 def _kept(spark: SparkSession, root: str, name: str, with_marts: bool = False) -> KeptWarehouse:
