@@ -15,6 +15,7 @@ from ledgerlens.llm.common import components, map_texts, stored
 # agree in at least a fifth of all blocks, so they miss each other in 72 of them about once in
 # ten million times; more alike sets far less often.
 BLOCKS, WIDTH = 72, 0.64
+ROW, COLUMN, WHOLE = range(3)  # a set's side in a comparison of chunks; WHOLE where a family is one chunk
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -106,33 +107,49 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(F.lit(100 + percent) * F.col("common") >= F.lit(percent) * F.col("sizes")).select("a", "b")
 
 
-def compared(members: DataFrame, percent: int, volume: int = 1_000_000) -> DataFrame:
+def unsettled(shared: DataFrame, near: DataFrame) -> DataFrame:
+    """Groups of sets that share a sketch key but aren't all connected yet: family, id, component, size.
+
+    ``shared`` (key, id, size) holds the keys of more than one set, ``near`` the components so
+    far. Keys of the same sets make one group.
+    """
+    held = shared.join(near, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    groups = held.groupBy("key").agg(F.min("component").alias("first"), F.max("component").alias("last"), F.bit_xor(F.xxhash64("id")).alias("name1"),
+                                     F.bit_xor(F.xxhash64("id", F.lit(1))).alias("name2")).where("first < last")
+    families = groups.groupBy("name1", "name2").agg(F.min("key").alias("key"))
+    return held.join(families.select("key"), "key").select(F.col("key").alias("family"), "id", "component", "size")
+
+
+def compared(members: DataFrame, sets: DataFrame, percent: int, volume: int = 1_000_000) -> DataFrame:
     """Links between the sets of one family that pivots left apart, as pairs (a, b).
 
-    ``members``: family, id, component, shingles. Whoever isn't in the family's largest
-    component is compared with all members. Both sides are cut into chunks of about
-    ``volume`` n-grams, where each set counts as 300 more, as the pairs take memory too.
-    Each pair of chunks is one group of bounded size, in which
+    ``members``: family, id, component, size. Whoever isn't in the family's largest
+    component is compared with all members. A family of more than about ``volume`` n-grams,
+    where each set counts as 300 more, as the pairs take memory too, is cut into chunks on both
+    sides. Each pair of chunks is one group of bounded size, in which
     common n-grams are counted by matrix products. A group returns every id with the
     smallest one it is connected to, not all its pairs.
     """
-    parts = members.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("shingles") + 300).alias("volume"))
-    families = parts.groupBy("family").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("volume").alias("all"),
-                                           F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    strays = parts.join(families, "family").where("component <> main.component").groupBy("family").agg(F.sum("volume").alias("stray"))
-    chunks = families.join(strays, "family").select(
-        "family", F.col("main.component").alias("main"), (F.col("stray") / volume + 1).cast("int").alias("rows"),
-        (F.col("all") / volume + 1).cast("int").alias("columns"))
+    parts = members.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("size") + 300).alias("volume"))
+    chunks = parts.groupBy("family").agg(F.max(F.struct("n", "component", "volume")).alias("main"), F.sum("volume").alias("all")).where(
+        F.col("all") > volume).select("family", F.col("main.component").alias("main"), ((F.col("all") - F.col("main.volume")) / volume + 1).cast("int").alias("rows"),
+                                      (F.col("all") / volume + 1).cast("int").alias("columns"))
     # One family may hold most sets, so it is dealt over many tasks.
     dealt = members.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(64)).cast("int")).join(
-        chunks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(63)))), ["family", "part"])
-    row = dealt.where("component <> main").withColumns({
-        "i": F.pmod(F.xxhash64("id"), "rows").cast("int"), "j": F.explode(F.sequence(F.lit(0), F.col("columns") - 1)), "side": F.lit(0)})
-    column = dealt.withColumns({
-        "j": F.pmod(F.xxhash64("id"), "columns").cast("int"), "i": F.explode(F.sequence(F.lit(0), F.col("rows") - 1)), "side": F.lit(1)})
+        chunks.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(63)))), ["family", "part"], "left")
+    placed = lambda df, i, j, side: df.withColumn("i", i).withColumn("j", j).select("family", "i", "j", F.lit(side).alias("side"), "id", "component")
+    among = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    places = (placed(dealt.where("main is null"), F.lit(0), F.lit(0), WHOLE)
+              .union(placed(dealt.where("component <> main"), among("rows"), every("columns"), ROW))
+              .union(placed(dealt.where("main is not null"), every("rows"), among("columns"), COLUMN)))
 
     def compare(table: pa.Table) -> pa.Table:
         ids, side = table["id"].to_numpy(), table["side"].to_numpy()
+        is_row, is_column = side == ROW, side != ROW
+        if side[0] == WHOLE:
+            _, own, n = np.unique(table["component"].to_numpy(), return_inverse=True, return_counts=True)
+            is_row = own != np.argmax(n)
         lists = table["shingles"].combine_chunks()
         sizes = lists.value_lengths().to_numpy()
         owner = np.repeat(np.arange(len(ids)), sizes)
@@ -141,13 +158,14 @@ def compared(members: DataFrame, percent: int, volume: int = 1_000_000) -> DataF
         owner, element = owner[shared], np.unique(element[shared], return_inverse=True)[1]
         order = np.argsort(element, kind="stable")
         owner, element = owner[order], element[order]
-        common = np.zeros((np.count_nonzero(side == 0), np.count_nonzero(side == 1)), dtype=np.float32)
-        for first in range(0, int(element[-1]) + 1 if len(element) else 0, 2048):
-            own = slice(*np.searchsorted(element, (first, first + 2048)))
-            there = np.zeros((len(ids), 2048), dtype=np.float32)
+        common = np.zeros((np.count_nonzero(is_row), np.count_nonzero(is_column)), dtype=np.float32)
+        width = min(2048, int(element[-1]) + 1) if len(element) else 1
+        for first in range(0, int(element[-1]) + 1 if len(element) else 0, width):
+            own = slice(*np.searchsorted(element, (first, first + width)))
+            there = np.zeros((len(ids), width), dtype=np.float32)
             there[owner[own], element[own] - first] = 1
-            common += there[side == 0] @ there[side == 1].T
-        rows, columns = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+            common += there[is_row] @ there[is_column].T
+        rows, columns = np.flatnonzero(is_row), np.flatnonzero(is_column)
         linked = np.empty(common.shape, dtype=bool)
         for k, row in enumerate(rows):  # row by row, as wide integers of all pairs take much memory
             linked[k] = (100 + percent) * common[k].astype(np.int64) >= percent * (sizes[row] + sizes[columns])
@@ -162,8 +180,7 @@ def compared(members: DataFrame, percent: int, volume: int = 1_000_000) -> DataF
         apart = low != ids
         return pa.table({"a": low[apart], "b": ids[apart]})
 
-    return row.union(column.select(*row.columns)).select("family", "i", "j", "side", "id", "shingles").groupBy(
-        "family", "i", "j").applyInArrow(compare, "a long, b long")
+    return places.join(sets.withColumnRenamed("doc_id", "id"), "id").groupBy("family", "i", "j").applyInArrow(compare, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -173,7 +190,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     is at least ``percent`` %; component_id is the smallest doc_id reachable by links.
     Documents with equal sets are one from the start. Of the sets with a common sketch
     key, each is first compared with the smallest id alone. Sets that are connected by
-    then need no more comparing; the others of their family are compared with all of it.
+    then need no more comparing; the others are compared with all sets they share a key with.
     A text without words links with nothing. Rows that share a doc_id count as one
     document for links; each returns a row.
     """
@@ -181,9 +198,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     equal = stored(table.where("n_shingles > 0 and doc_id is not null").groupBy("name1", "name2")
                    .agg(F.min("doc_id").alias("id")), "equal")
     keys = table.join(equal.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.explode("keys").alias("key"), F.col("doc_id").alias("id"))
+        F.explode("keys").alias("key"), F.col("doc_id").alias("id"), F.col("n_shingles").alias("size"))
     pivots = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("last")).where("a < last").select("key", "a")
-    stars = stored(keys.join(pivots, "key").where("id > a").select("a", F.col("id").alias("b")).distinct(), "stars")
+    shared = stored(keys.join(pivots, "key").groupBy("key", "id").agg(F.min("a").alias("a"), F.max("size").alias("size")), "shared")
+    stars = stored(shared.where("id > a").select("a", F.col("id").alias("b")).distinct(), "stars")
 
     def sets_of(batches):
         for batch in batches:
@@ -192,15 +210,12 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
     # Dealt by doc_id at every size: the ids grow with the documents.
-    family = components(stars)
     sets = stored(docs.select(F.col("doc_id").cast("long"), "text").hint("merge").join(
-        family.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        shared.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
         .transform(map_texts, sets_of, "doc_id long, shingles array<long>"), "sets")
     links = stored(verified(stars, sets, percent), "links")
-    members = (family.withColumnRenamed("component", "family").join(components(links), "id", "left")
-               .withColumn("component", F.coalesce("component", "id"))
-               .join(sets.withColumnRenamed("doc_id", "id"), "id"))
-    final = components(links.union(compared(members, percent)))
+    members = stored(unsettled(shared, components(links)), "members")
+    final = components(links.union(compared(members, sets, percent)))
     named = equal.join(final, "id", "left").select("name1", "name2", F.coalesce("component", "id").alias("component_id"))
     return table.select("doc_id", "n_shingles", "name1", "name2").join(named, ["name1", "name2"], "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.coalesce("component_id", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"))
