@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.warehouse import FACT_COLUMNS, FACT_Z, categorised_transactions, stage_transactions
 from ledgerlens.functions.keys import name_key
 from ledgerlens.functions.outliers import debit_sums, is_unusual
-from ledgerlens.session import checkpoint
+from ledgerlens.session import broadcast_if_small, stored
 
 INCREMENTAL_COLUMNS = ["statement_id", "seq", "_loaded_at", "transaction_id", "account_id", "txn_date",
                        "merchant", "debit_amount", "credit_amount", "category", "is_anomaly", "inserted_at"]
 
 
 SECONDS_PER_DAY = 86_400
+LATE_BROADCAST_MAX = 500_000  # transaction ids that occur in several runs; with more, rows are shuffled by id
 
 
 def run_instant(loaded_at) -> F.Column:
@@ -45,12 +46,12 @@ def run_instant(loaded_at) -> F.Column:
 
 def replay_fact_increments(raw: DataFrame, rules: DataFrame, z: float = FACT_Z) -> DataFrame:
     """The fact table after every daily run, with inserted_at."""
-    return fact_after_runs(checkpoint(categorised_transactions(stage_transactions(raw), rules)), z)
+    return fact_after_runs(stored(categorised_transactions(stage_transactions(raw), rules), "categorised"), z)
 
 
 def fact_after_runs(categorised: DataFrame, z: float = FACT_Z, earlier_ids: DataFrame | None = None,
                     earlier_sums: DataFrame | None = None) -> DataFrame:
-    """The facts that the runs of these stored rows insert (the rows are read three times).
+    """The facts that the runs of these stored rows insert (the rows are read several times).
 
     ``earlier_ids`` holds the transaction_id of earlier runs' facts, ``earlier_sums`` each
     account's debit sums over earlier runs' rows.
@@ -64,11 +65,15 @@ def fact_after_runs(categorised: DataFrame, z: float = FACT_Z, earlier_ids: Data
         per_run = per_run.unionByName(earlier_sums.select("account_id", *sums).join(touched, "account_id", "left_semi"),
                                       allowMissingColumns=True)
     stats = per_run.select("account_id", "run_at", *[F.sum(c).over(upto).alias(c) for c in sums])
-    first_run = cat.groupBy("transaction_id").agg(F.min("run_at").alias("_first_run"))
+    # Few ids occur in several runs, so those are looked up and not every row is shuffled by its id.
+    runs = cat.where("run_at is not null").groupBy("transaction_id").agg(F.min("run_at").alias("_until"), F.max("run_at").alias("_last"))
     if earlier_ids is not None:
-        first_run = first_run.join(earlier_ids, "transaction_id", "left_anti")
-    inserted = (cat.join(first_run, "transaction_id")
-                .filter(F.col("run_at") == F.col("_first_run"))
+        known = earlier_ids.select("transaction_id").distinct().withColumn("_known", F.lit(True))
+        runs = runs.join(known, "transaction_id", "left").withColumn("_until", F.when(F.col("_known").isNull(), F.col("_until")))
+    late = stored(runs.where("_until is null or _until < _last").select("transaction_id", "_until", F.lit(True).alias("_late")), "late-copies")
+    inserted = (cat.where("transaction_id is not null and run_at is not null")
+                .join(broadcast_if_small(late, LATE_BROADCAST_MAX), "transaction_id", "left")
+                .where(F.col("_late").isNull() | (F.col("run_at") == F.col("_until")))
                 .join(stats, ["account_id", "run_at"], "left"))
     return inserted.select(
         *[c for c in FACT_COLUMNS if c not in ("merchant_key", "category_key", "is_anomaly")],

@@ -7,6 +7,7 @@ import pytest
 
 from conftest import spark_rows
 from ledgerlens import jobs
+from ledgerlens.operators import incremental
 
 MAIN_JOBS = ["extract_transactions", "clean_and_enrich", "statement_summary", "stage_transactions",
              "fact_transactions", "fact_incremental", "merchant_category_history", "agg_monthly_summary",
@@ -54,3 +55,8 @@ def test_session_time_zone_does_not_change_results(spark, sf001, name):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert utc_rows == other_rows
+
+
+def test_facts_are_not_shuffled_by_transaction_id(spark, sf001):
+    raw, rules = jobs._raw(spark, sf001), jobs._rules(spark, sf001)
+    assert "hashpartitioning(transaction_id" not in _plan(incremental.replay_fact_increments(raw, rules))
