@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -71,6 +73,12 @@ def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(sorted_keys[at] == distinct, at, -1)[back]
 
 
+def distinct_of(keys: np.ndarray) -> np.ndarray:
+    """The distinct keys, sorted. ``np.unique`` takes many times as long."""
+    keys = np.sort(keys)
+    return keys[np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1]))]
+
+
 def longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Keys of the n-grams that add each position's word to the n-gram that ends before it."""
     return np.concatenate((keys[:1], mixed(keys[:-1] * np.uint64(0x9E3779B97F4A7C15) + words[1:])))
@@ -94,10 +102,12 @@ class Filter:
         """Whether each key has the level asked for."""
         found, left = np.zeros(len(keys), dtype=bool), np.arange(len(keys))
         entries = mixed(keys + np.asarray(levels, dtype=np.uint64))
-        for k in range(PROBES):
-            place = self._place(entries, k)
-            there = (self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            left, entries = left[there], entries[there]
+        steps = mixed(entries) | np.uint64(1)
+        for _ in range(PROBES):
+            place = entries - entries // self.size * self.size  # faster than %
+            there = np.flatnonzero((self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
+            left, steps = left[there], steps[there]
+            entries = entries[there] + steps
         found[left] = True
         return found
 
@@ -122,33 +132,15 @@ def _levels(values: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Blocks:
-    """A filter of any size in blocks by ranges of keys; a worker holds one block at a time."""
-
-    parts: list[Broadcast | None]  # None where a range has no keys
-
-    def values(self, keys: np.ndarray, repeated: bool = False) -> np.ndarray:
-        """Each key's value; with ``repeated``, equal keys are looked up once."""
-        if repeated:
-            keys, back = np.unique(keys, return_inverse=True)
-            return self._read(keys, Filter.values)[back]
-        return self._read(keys, Filter.values)
-
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        """Whether each key has a value."""
-        return self._read(keys, lambda held, own: held.has(own, 1)) > 0
-
-    def _read(self, keys: np.ndarray, read: Callable[[Filter, np.ndarray], np.ndarray]) -> np.ndarray:
-        found, block = np.zeros(len(keys), dtype=np.int64), block_of(keys, len(self.parts))
-        if len(self.parts) < 1 << 16:
-            block = block.astype(np.uint16)  # sorted much faster
-        order = np.argsort(block, kind="stable")
-        edges = np.searchsorted(block[order], np.arange(len(self.parts) + 1))
-        for part, start, end in zip(self.parts, edges, edges[1:]):
-            if part is not None and start < end:
-                found[order[start:end]] = read(part.value, keys[order[start:end]])
-                if getattr(part, "_path", None):
-                    del part._value  # read again from the local file when needed
-        return found
+    """A filter of any size in blocks by ranges of keys. They stay in a table; keys are brought to their block."""
+
+    table: DataFrame  # block, filter; without a row where a range has no keys
+    parts: range  # numbers of all ranges
+
+
+def opened(table: pa.Table, name: str) -> Filter:
+    """The filter in the first row of a table's column."""
+    return pickle.loads(table[name][0].as_buffer())
 
 
 def block_of(keys: np.ndarray, n: int) -> np.ndarray:
@@ -185,24 +177,14 @@ def filter_row(block: pa.ChunkedArray, held: Filter) -> pa.Table:
     return pa.table({"block": block[:1], "filter": pa.array([pickle.dumps(held)], pa.binary())})
 
 
-def sent(filters: DataFrame, n: int) -> Blocks:
-    """Send the filters of ``n`` ranges (block, filter) to the workers, one after the other."""
-    parts: list[Broadcast | None] = [None] * n
-    for row in filters.toLocalIterator():
-        parts[row["block"]] = filters.sparkSession.sparkContext.broadcast(pickle.loads(row["filter"]))
-    return Blocks(parts)
-
-
-def blocks(entries: DataFrame, size: int) -> Blocks:
-    """Filter over ``entries`` (key, value), with about ``size`` levels in each block."""
-    entries = stored(entries, "entries")
-    n = entries.agg(F.coalesce(F.sum("value"), F.lit(0))).first()[0] // size + 1
+def blocks(entries: DataFrame, n: int) -> Blocks:
+    """Filter over ``entries`` (key, value) in ``n`` ranges of keys."""
 
     def build(table: pa.Table) -> pa.Table:
         return filter_row(table["block"], Filter(table["key"].to_numpy().view(np.uint64), table["value"].to_numpy()))
 
-    return sent(stored(entries.withColumn("block", F.expr(f"shiftright(shiftrightunsigned(key, 40) * {n}L, 24)"))
-                       .groupBy("block").applyInArrow(build, "block long, filter binary"), "filter"), n)
+    return Blocks(stored(entries.withColumn("block", F.expr(f"shiftright(shiftrightunsigned(key, 40) * {n}L, 24)"))
+                         .groupBy("block").applyInArrow(build, "block long, filter binary"), "filter"), range(n))
 
 
 def level(counts: np.ndarray) -> np.ndarray:
@@ -232,23 +214,17 @@ def _counted(texts: DataFrame) -> DataFrame:
     return texts.select("text").transform(map_texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def _held(texts: DataFrame, order: int, shorter: Blocks, n: int) -> tuple[Blocks, Blocks]:
-    """Filters of the n-grams of ``order`` words and of their contexts, in ``n`` ranges of keys.
-
-    Only n-grams whose first and last part, one word shorter, are in ``shorter`` are counted.
-    """
+def _held(texts: DataFrame, order: int, shorter: Blocks) -> tuple[Blocks, Blocks]:
+    """Filters of the n-grams of ``order`` words and of their contexts, in the ranges of ``shorter``, which holds the contexts' levels."""
+    n = len(shorter.parts)
 
     def count(batches):
         for _, words, _, _, place in gathered(batches, 2_000_000):
-            keys = words
-            for _ in range(order - 2):
-                keys = longer(keys, words)
-            there = (place >= order - 2) & shorter.holds(keys)
-            use = np.flatnonzero((place >= order - 1) & there & np.roll(there, 1))
-            keys, times, at = merged(longer(keys, words)[use], np.ones(len(use), np.int64))
             context = words
             for _ in range(order - 2):
                 context = longer(context, words)
+            use = np.flatnonzero(place >= order - 1)
+            keys, times, at = merged(longer(context, words)[use], np.ones(len(use), np.int64))
             yield from packed(keys, n, contexts=context[use[at] - 1], counts=times.astype(np.uint32)).to_batches()
 
     def build(table: pa.Table) -> pa.Table:
@@ -263,15 +239,18 @@ def _held(texts: DataFrame, order: int, shorter: Blocks, n: int) -> tuple[Blocks
         return pa.concat_tables([own.append_column("keys", none(1)).append_column("sums", none(1)),
                                  pa.table({"block": known["block"], "filter": none(len(known)), "keys": known["keys"], "sums": known["sums"]})])
 
-    def shares(table: pa.Table) -> pa.Table:
+    def shares(held: pa.Table, table: pa.Table) -> pa.Table:
+        if not len(table):
+            return table.select(["block", "keys"]).rename_columns(["block", "filter"])
         keys, sums, _ = merged(unpacked(table, "keys", np.uint64), unpacked(table, "sums", np.float64))
-        share = np.ceil(sums / STEP ** shorter.values(keys).astype(float) * SHARES - 1e-9)
+        share = np.ceil(sums / STEP ** opened(held, "filter").values(keys).astype(float) * SHARES - 1e-9)
         return filter_row(table["block"], Filter(keys, np.maximum(share, 1).astype(np.int64)))
 
     counted = texts.select("text").transform(map_texts, count, "block long, keys binary, contexts binary, counts binary")
     built = stored(counted.groupBy("block").applyInArrow(build, "block long, filter binary, keys binary, sums binary"), "grams")
-    contexts = built.where("filter is null").select("block", "keys", "sums").groupBy("block").applyInArrow(shares, "block long, filter binary")
-    return sent(built.where("filter is not null").select("block", "filter"), n), sent(stored(contexts, "contexts"), n)
+    contexts = built.where("filter is null").select("block", "keys", "sums")
+    contexts = shorter.table.groupBy("block").cogroup(contexts.groupBy("block")).applyInArrow(shares, "block long, filter binary")
+    return Blocks(built.where("filter is not null").select("block", "filter"), shorter.parts), Blocks(stored(contexts, "contexts"), shorter.parts)
 
 
 def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block: int = 1 << 22) -> Model:
@@ -280,7 +259,7 @@ def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block:
     The count of every word stays in a distributed table; the words that make up at
     least one in ``common_words`` of all tokens, so at most that many, are also sent to
     the workers. Every n-gram seen at least ``LEAST`` times goes into a Bloom filter,
-    which grows with the texts and so is built and sent in blocks, one for about
+    which grows with the texts and so is built and kept in blocks, one for about
     ``block`` tokens. It holds an n-gram's count on a logarithmic scale, and for a context the
     share of it that the filter's longer n-grams account for, by their counts on that scale.
     """
@@ -290,14 +269,81 @@ def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block:
     words = table["word"].to_numpy().view(np.uint64)
     rank = np.argsort(words)
     value = (F.floor(F.log(F.col("n") / LEAST) / float(np.log(STEP)) + 1e-9) + 1).cast("long").alias("value")
-    single = blocks(vocabulary.where(F.col("n") >= LEAST).select(F.col("word").alias("key"), value), block)
+    single = blocks(vocabulary.where(F.col("n") >= LEAST).select(F.col("word").alias("key"), value), tokens // block + 1)
     held, shorter = [], single
     for n in range(2, order + 1):
-        held.append(_held(texts, n, shorter, tokens // block + 1))
+        held.append(_held(texts, n, shorter))
         shorter = held[-1][0]
     return Model(vocabulary, tokens, distinct, words[rank], table["n"].to_numpy()[rank], single, held)
 
 
+def squeezed(places: np.ndarray) -> bytes:
+    """Places as compressed bytes: first the lowest byte of each, then the next ones, which are mostly alike."""
+    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _coded(docs: DataFrame, size: int) -> DataFrame:
+    """Texts of about ``size`` words in each row: row, ids, lengths, their distinct word hashes and each word's place among these."""
+
+    def code(batches):
+        row = TaskContext.get().partitionId() << 40
+        for ids, found, _, lengths, _ in gathered(batches, size):
+            words, at = np.unique(found, return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
+                 *[pa.array([x], pa.binary()) for x in (lengths.astype(np.int64).tobytes(), words.tobytes(), squeezed(at))]],
+                ["row", "ids", "lengths", "words", "places"])
+            row += len(ids)
+
+    return stored(docs.select(F.col("doc_id").cast("long"), "text").transform(
+        map_texts, code, "row long, ids array<long>, lengths binary, words binary, places binary"), "texts")
+
+
+def _decoded(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct word hashes, each word's place among them, text lengths, and each word's place in its text."""
+    lengths = np.frombuffer(row["lengths"], np.int64)
+    n = int(lengths.sum())
+    at = np.frombuffer(pa.decompress(row["places"], 4 * n, codec="zstd"), np.uint8).reshape(4, n).T.copy().view("<u4")[:, 0]
+    return np.frombuffer(row["words"], np.uint64), at, lengths, np.arange(n) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _looked_up(texts: DataFrame, order: int, levels: Blocks, shares: Blocks | None) -> DataFrame:
+    """Levels, and shares as contexts, of the distinct n-grams of ``order`` words in each row of ``texts``.
+
+    Returns row, block, length, levels and shares, with one byte for each n-gram by order of keys.
+    """
+    n = len(levels.parts)
+
+    def ask(batches):
+        for row in (row for batch in batches for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist()):
+            own, at, _, place = _decoded(row)
+            keys = words = own[at]
+            for _ in range(order - 1):
+                keys = longer(keys, words)
+            asked = packed(distinct_of(keys[place >= order - 1]), n)
+            yield from asked.append_column("row", pa.array([row["row"]] * len(asked), pa.int64())).to_batches()
+
+    def read(held: pa.Table, asked: pa.Table) -> pa.Table:
+        if not len(asked):
+            return pa.table({"row": asked["row"], "block": asked["block"], "levels": asked["keys"], "shares": asked["keys"]})
+        keys = unpacked(asked, "keys", np.uint64)
+        found = np.zeros((2, len(keys)), np.uint8)  # the largest count has 196 levels
+        if len(held):
+            found[0] = opened(held, "filter").values(keys)
+            if held["shares"][0].is_valid:
+                known = np.flatnonzero(found[0])
+                found[1, known] = np.minimum(opened(held, "shares").values(keys[known]), 255)
+        ends = np.cumsum([len(part.as_buffer()) // 8 for part in asked["keys"]])[:-1]
+        cut = lambda values: pa.array([part.tobytes() for part in np.split(values, ends)], pa.binary())
+        return pa.table({"row": asked["row"], "block": asked["block"], "levels": cut(found[0]), "shares": cut(found[1])})
+
+    asked = texts.select("row", "lengths", "words", "places").mapInArrow(ask, "block long, keys binary, row long")
+    held = (levels.table.withColumn("shares", F.lit(None).cast("binary")) if shares is None else
+            levels.table.join(shares.table.withColumnRenamed("filter", "shares"), "block", "left"))
+    return stored(held.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
+        read, "row long, block long, levels binary, shares binary").withColumn("length", F.lit(order)), "levels")
+
+
 def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
     """Score every whole text of ``docs`` (doc_id, text; null counts as empty).
 
@@ -309,46 +355,59 @@ def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
     counts of all others are joined to them by word. Repeated rows give repeated scores.
     """
     shared = docs.sparkSession.sparkContext.broadcast((model.words, model.counts))
-    total, single, held = model.tokens + 0.1 * (model.distinct + 1), model.single, model.longer
+    total, orders = model.tokens + 0.1 * (model.distinct + 1), len(model.longer) + 1
+    texts = _coded(docs, 1 << 20)
+    levels, shares = [model.single, *[own for own, _ in model.longer]], [*[contexts for _, contexts in model.longer], None]
+    held = reduce(DataFrame.unionByName, [_looked_up(texts, k, *pair) for k, pair in enumerate(zip(levels, shares), 1)])
 
-    def read(batches):
+    def mix(texts: pa.Table, held: pa.Table) -> pa.Table:
         words, counts = shared.value
-        row = TaskContext.get().partitionId() << 40
-        for ids, found, starts, lengths, place in gathered(batches, 1 << 20):
-            at = find(words, found)
-            common = at >= 0
-            plain = np.where(common, (counts[at] + 0.1) / total, 1.0) if len(counts) else np.ones(len(found))
-            # A word's probability is chance + rest * its plain one, which only follows by join if it isn't common.
-            chance, rest = np.where(common, plain, 0.0), np.where(common, 0.0, 1.0)
-            keys, known = found, single.values(found, repeated=True)
-            for n, (grams, contexts) in enumerate(held, 2):
-                after = np.flatnonzero((place >= n - 1) & (np.roll(known, 1) > 0))
-                next_keys = longer(keys, found)
-                levels, left = grams.values(next_keys[after]), contexts.values(keys[after - 1], repeated=True)
-                ratio = np.where(levels > 0, np.minimum(1.0, STEP ** (levels - known[after - 1]).astype(float)), 0.0)
-                # Rounded counts can add up to more than the context's; its successors then share one.
-                ratio /= np.maximum(left / SHARES, 1.0)
-                left = 1 - trust * np.minimum(left, SHARES) / SHARES
-                chance[after] = trust * ratio + left * chance[after]
-                rest[after] *= left
-                keys, known = next_keys, np.zeros(len(found), dtype=np.int64)
-                known[after] = levels
-            rare = np.flatnonzero(~common)
-            sums = lambda x: np.add.reduceat(x, starts)
-            bounds = np.searchsorted(rare, np.append(starts, len(found)))
-            others = pa.StructArray.from_arrays([pa.array(found[rare].view(np.int64)), pa.array(chance[rare].astype(np.float32)),
-                                                 pa.array(rest[rare].astype(np.float32))], ["word", "chance", "rest"])
-            result = pa.RecordBatch.from_arrays([
-                pa.array(np.arange(row, row + len(starts))), ids, pa.array(lengths), pa.array(sums(common.astype(np.int64))),
-                pa.array(sums(np.log10(plain))), pa.array(sums(np.log10(np.where(common, chance, 1.0)))),
-                pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), others)],
-                ["row", "doc_id", "n_tokens", "known", "base", "own", "rare"])
-            yield from (result.slice(k, 500) for k in range(0, len(starts), 500))
-            row += len(starts)
-
-    parts = stored(docs.select(F.col("doc_id").cast("long"), "text").transform(
-        map_texts, read, "row long, doc_id long, n_tokens long, known long, base double, own double, "
-                         "rare array<struct<word:long,chance:float,rest:float>>"), "parts")
+        row = texts.to_pylist()[0]
+        own_words, at, lengths, place = _decoded(row)
+        found, at = own_words[at], find(words, own_words)[at]
+        starts = np.cumsum(lengths) - lengths
+        held = held.sort_by([("length", "ascending"), ("block", "ascending")])
+
+        def looked_up(keys: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+            own, use = held.filter(pc.equal(held["length"], order)), np.flatnonzero(place >= order - 1)
+            result = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
+            if len(use):
+                back = np.unique(keys[use], return_inverse=True)[1]
+                for column, name in zip(result, ("levels", "shares")):
+                    column[use] = unpacked(own, name, np.uint8)[back]
+            return result
+
+        common = at >= 0
+        plain = np.where(common, (counts[at] + 0.1) / total, 1.0) if len(counts) else np.ones(len(found))
+        # A word's probability is chance + rest * its plain one, which only follows by join if it isn't common.
+        chance, rest = np.where(common, plain, 0.0), np.where(common, 0.0, 1.0)
+        keys, (known, shares) = found, looked_up(found, 1)
+        for n in range(2, orders + 1):
+            after = np.flatnonzero((place >= n - 1) & (np.roll(known, 1) > 0))
+            keys = longer(keys, found)
+            next_levels, next_shares = looked_up(keys, n)
+            levels, left = next_levels[after], shares[after - 1]
+            ratio = np.where(levels > 0, np.minimum(1.0, STEP ** (levels - known[after - 1]).astype(float)), 0.0)
+            # Rounded counts can add up to more than the context's; its successors then share one.
+            ratio /= np.maximum(left / SHARES, 1.0)
+            left = 1 - trust * np.minimum(left, SHARES) / SHARES
+            chance[after] = trust * ratio + left * chance[after]
+            rest[after] *= left
+            known, shares = np.zeros(len(found), dtype=np.int64), next_shares
+            known[after] = levels
+        rare = np.flatnonzero(~common)
+        sums = lambda x: np.add.reduceat(x, starts)
+        bounds = np.searchsorted(rare, np.append(starts, len(found)))
+        others = pa.StructArray.from_arrays([pa.array(found[rare].view(np.int64)), pa.array(chance[rare].astype(np.float32)),
+                                             pa.array(rest[rare].astype(np.float32))], ["word", "chance", "rest"])
+        return pa.table({
+            "row": np.arange(row["row"], row["row"] + len(starts)), "doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": lengths,
+            "known": sums(common.astype(np.int64)), "base": sums(np.log10(plain)), "own": sums(np.log10(np.where(common, chance, 1.0))),
+            "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), others)})
+
+    parts = stored(texts.groupBy("row").cogroup(held.groupBy("row")).applyInArrow(
+        mix, "row long, doc_id long, n_tokens long, known long, base double, own double, "
+             "rare array<struct<word:long,chance:float,rest:float>>"), "parts")
     plain = (F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total)
     rare = (parts.select("row", F.inline("rare")).join(model.vocabulary, "word", "left").groupBy("row").agg(
         F.sum(F.log10(plain)).alias("base_log"), F.sum(F.log10(F.col("chance") + F.col("rest") * plain)).alias("log"), F.count("n").alias("more")))
