@@ -64,8 +64,9 @@ class KeptWarehouse:
             f"{self.path}/log/{kind}/number={number}")
 
     def _written(self, df: DataFrame, name: str, version: str, *partitions: str) -> DataFrame:
+        """Write a table's rows of one version. Ids and digests are hexadecimal, which zstd halves and snappy keeps whole."""
         path = f"{self.path}/{name}/version={version}"
-        df.write.mode("overwrite").partitionBy(*partitions).parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").partitionBy(*partitions).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def _rows(self, name: str, before: int = NO_END) -> DataFrame | None:

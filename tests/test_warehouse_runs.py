@@ -59,6 +59,16 @@ def test_daily_runs_match_replay(spark, ledger, tmp_path):
     same_tables(kept, raw.filter(F.to_date("_loaded_at") <= F.lit(days[-1])), rules)
 
 
+def test_kept_tables_are_stored_with_zstd(spark, ledger, tmp_path):
+    raw, rules = ledger
+    kept = KeptWarehouse(spark, str(tmp_path / "warehouse"))
+    kept.append(raw.limit(50))
+    kept.refresh(rules)
+    for name in ("raw", "staged", "seen", "fact"):
+        files = [p.name for p in (tmp_path / "warehouse" / name).rglob("*.parquet")]
+        assert files and all(f.endswith(".zstd.parquet") for f in files), name
+
+
 def test_parts_in_any_order_and_repeats_match_replay(spark, ledger, tmp_path):
     """Years in three parts that cut through days, the oldest last, and everything once more."""
     raw, rules = ledger
