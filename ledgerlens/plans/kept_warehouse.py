@@ -140,13 +140,15 @@ class KeptWarehouse:
         start, last = base["last"] if base else 0, max(r["last"] for r in loads if r["last"] is not None)
         version = new_version()
 
+        # Copies are removed by the key that seen rows are looked up by, so rows are shuffled once for both.
         raw = self.raw(start).withColumn("load_key", load_key())
+        staged = stage_transactions(raw, "load_key", key=["load_key"])
         seen = self._rows("seen", start) if base else None
         if seen is not None:
             months = [r[0] for r in raw.select(F.trunc("txn_date", "month")).distinct().collect()]
             seen = seen.where(F.col("month").isin(months) | F.col("month").isNull())
-            raw = raw.join(seen.select("load_key"), "load_key", "left_anti")
-        rows = self._written(categorised_transactions(stage_transactions(raw, "load_key"), rules)
+            staged = staged.join(seen.select("load_key"), "load_key", "left_anti")
+        rows = self._written(categorised_transactions(staged, rules)
                              .withColumn("run", run_number("_loaded_at")), "staged", version)
         self._written(rows.select("load_key", "transaction_id", "run", F.trunc("txn_date", "month").alias("month")), "seen", version, "month")
 

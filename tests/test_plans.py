@@ -7,7 +7,7 @@ import pytest
 
 from conftest import spark_rows
 from ledgerlens import jobs
-from ledgerlens.operators import incremental
+from ledgerlens.operators import incremental, warehouse
 
 MAIN_JOBS = ["extract_transactions", "clean_and_enrich", "statement_summary", "stage_transactions",
              "fact_transactions", "fact_incremental", "merchant_category_history", "agg_monthly_summary",
@@ -60,3 +60,16 @@ def test_session_time_zone_does_not_change_results(spark, sf001, name):
 def test_facts_are_not_shuffled_by_transaction_id(spark, sf001):
     raw, rules = jobs._raw(spark, sf001), jobs._rules(spark, sf001)
     assert "hashpartitioning(transaction_id" not in _plan(incremental.replay_fact_increments(raw, rules))
+
+
+def test_staged_rows_are_shuffled_once_to_look_up_seen_ones(spark, sf001):
+    """One shuffle for the raw rows, whose copies are removed, and one for the keys seen."""
+    seen = spark.createDataFrame([("k",)], "load_key string")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        raw = jobs._raw(spark, sf001).withColumn("load_key", warehouse.load_key())
+        plan = _plan(warehouse.stage_transactions(raw, "load_key", key=["load_key"]).join(seen, "load_key", "left_anti"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    assert plan.count("Exchange hashpartitioning") == 2
