@@ -40,8 +40,8 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of every text under a model learnt from nine tenths of them."""
     docs = documents(spark, root)
-    model = scoring.train(docs.where(remainder(10) != 0))
-    return scoring.score(docs, model).select(
+    model, scores = scoring.train_and_score(docs, remainder(10) != 0)
+    return scores.select(
         "doc_id", (remainder(10) == 0).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", "score")
 

@@ -11,72 +11,74 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from ledgerlens.llm.common import map_texts, stored
 from ledgerlens.llm.jaccard import mixed
 
-END = np.uint64(xxh3_64_intdigest(b""))  # ends every text; no word is empty
 STEP = 1.25  # counts are known up to this factor
 SHARES = 16  # steps in which the share of a context's known successors is held
-PROBES = 8
-BITS = 12  # of the filter, for each entry
+PROBES = 5
+BITS = 16  # of the filter, for each entry
 LEAST = 2  # an n-gram seen less often isn't held
+PORTION = 6 << 20  # bytes of text, about a million words, that are worked on at a time
 
 
-def hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Word hashes of the texts, one after the other, each with ``END``; and where each text starts.
+def words_of(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """Words of the texts, one after the other, each text with an empty word as its end; and each one's number of words.
 
     Letters A-Z count as lower case; words end at ASCII white space.
     """
-    found = [(t.as_py() or "").encode().lower().split() for t in texts]
-    starts = np.cumsum([0, *(len(f) + 1 for f in found)])
-    words = np.full(starts[-1], END, dtype=np.uint64)
-    for start, own in zip(starts, found):
-        words[start:start + len(own)] = np.fromiter(map(xxh3_64_intdigest, own), np.uint64, len(own))
-    return words, starts[:-1]
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.fill_null("")))
+    # Splitting leaves an empty word after a space at the end, and as the only one of an empty text.
+    found = pc.ascii_split_whitespace(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(texts, "", " ")))
+    return found.flatten().dictionary_encode(), pc.list_value_length(found).to_numpy().astype(np.int64)
 
 
-def gathered(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple]:
-    """First column, word hashes, text starts and lengths, and each word's place in its text.
-
-    Texts (the last column) are joined up to about ``size`` words, for all of which a
-    filter is read once.
-    """
-    parts: list[tuple] = []
-
-    def joined():
-        first, words, starts = zip(*parts)
-        parts.clear()
-        before = np.cumsum([0, *map(len, words)])
-        words, starts = np.concatenate(words), np.concatenate([s + n for s, n in zip(starts, before)])
-        lengths = np.diff(np.append(starts, len(words)))
-        return pa.concat_arrays(first), words, starts, lengths, np.arange(len(words)) - np.repeat(starts, lengths)
-
+def portions(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """The batches' rows, joined up to about ``size`` bytes."""
+    parts: list[pa.RecordBatch] = []
+    held = 0
     for batch in batches:
-        for part in (batch.slice(k, 500) for k in range(0, batch.num_rows, 500)):
-            parts.append((part.column(0), *hashes(part.column(part.num_columns - 1))))
-            if sum(len(words) for _, words, _ in parts) >= size:
-                yield joined()
+        for part in (batch.slice(k, 100) for k in range(0, batch.num_rows, 100)):
+            parts.append(part)
+            held += part.nbytes
+            if held >= size:
+                yield pa.Table.from_batches(parts)
+                parts, held = [], 0
     if parts:
-        yield joined()
+        yield pa.Table.from_batches(parts)
 
 
 def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """Place of each key in ``sorted_keys``, -1 where it isn't there."""
     if not len(sorted_keys) or not len(keys):
         return np.full(len(keys), -1)
-    distinct, back = np.unique(keys, return_inverse=True)
-    at = np.minimum(np.searchsorted(sorted_keys, distinct), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == distinct, at, -1)[back]
+    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
+    return np.where(sorted_keys[at] == keys, at, -1)
+
 
+def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order in which equal keys follow each other by size, and where in it each distinct key starts.
 
-def distinct_of(keys: np.ndarray) -> np.ndarray:
-    """The distinct keys, sorted. ``np.unique`` takes many times as long."""
-    keys = np.sort(keys)
-    return keys[np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1]))]
+    A key's lowest bits make room for its place, as sorting numbers is many times faster
+    than ``np.argsort`` or ``np.unique``. 40 bits and more are left of it.
+    """
+    bits = np.uint64(len(keys).bit_length())
+    both = (keys >> bits << bits) | np.arange(len(keys), dtype=np.uint64)
+    both.sort()
+    order = (both & ((np.uint64(1) << bits) - np.uint64(1))).astype(np.int64)
+    both >>= bits
+    return order, np.flatnonzero(np.concatenate((both[:1] == both[:1], both[1:] != both[:-1])))
+
+
+def numbers(order: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Each key's number among the distinct ones, from what ``grouped`` returns."""
+    result = np.empty(len(order), np.int64)
+    result[order] = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
+    return result
 
 
 def longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -85,31 +87,37 @@ def longer(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 class Filter:
-    """Bloom filter over (key, level): a key's value is the number of levels found in a row."""
+    """Bloom filter over (key, level): a key's value is the number of levels found in a row.
+
+    All bits of an entry lie in one 64-bit word, so asking for it reads the memory once.
+    """
 
     def __init__(self, keys: np.ndarray, values: np.ndarray):
-        entries = mixed(np.repeat(keys, values) + _levels(values))
-        self.size = np.uint64(max(64, len(entries) * BITS))
-        bits = np.zeros(int(self.size), dtype=bool)
+        self._hold(np.repeat(keys, values) + _levels(values), BITS)
+
+    def _hold(self, entries: np.ndarray, bits_each: int) -> None:
+        entries = mixed(entries)
+        self.size = np.uint64(len(entries) * bits_each // 64 + 1)
+        bits = np.zeros(int(self.size) * 64, dtype=bool)
+        word = self._word(entries) << np.uint64(6)
         for k in range(PROBES):
-            bits[self._place(entries, k)] = True
-        self.bits = np.packbits(bits, bitorder="little")
+            bits[word | self._bit(entries, k)] = True
+        self.bits = np.packbits(bits, bitorder="little").view("<u8")
+
+    def _word(self, entries: np.ndarray) -> np.ndarray:
+        return ((entries >> np.uint64(32)) * self.size) >> np.uint64(32)
 
-    def _place(self, entries: np.ndarray, probe: int) -> np.ndarray:
-        return (entries + np.uint64(probe) * (mixed(entries) | np.uint64(1))) % self.size
+    @staticmethod
+    def _bit(entries: np.ndarray, probe: int) -> np.ndarray:
+        return (entries >> np.uint64(6 * probe)) & np.uint64(63)
 
     def has(self, keys: np.ndarray, levels: np.ndarray | int) -> np.ndarray:
         """Whether each key has the level asked for."""
-        found, left = np.zeros(len(keys), dtype=bool), np.arange(len(keys))
         entries = mixed(keys + np.asarray(levels, dtype=np.uint64))
-        steps = mixed(entries) | np.uint64(1)
-        for _ in range(PROBES):
-            place = entries - entries // self.size * self.size  # faster than %
-            there = np.flatnonzero((self.bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8)) & 1)
-            left, steps = left[there], steps[there]
-            entries = entries[there] + steps
-        found[left] = True
-        return found
+        asked = np.uint64(1) << self._bit(entries, 0)
+        for k in range(1, PROBES):
+            asked |= np.uint64(1) << self._bit(entries, k)
+        return (self.bits[self._word(entries)] & asked) == asked
 
     def values(self, keys: np.ndarray) -> np.ndarray:
         """Each key's value. A key has all levels up to it, so it is found by doubling and halving steps."""
@@ -126,6 +134,19 @@ class Filter:
         return low
 
 
+class ShareFilter(Filter):
+    """Bloom filter over the binary digits of each key's value, from 1 to 31.
+
+    Shares are mostly large, so they have far fewer digits than levels.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray):
+        self._hold(np.concatenate([keys[values >> k & 1 > 0] + np.uint64(k) for k in range(5)]), 2 * BITS)
+
+    def values(self, keys: np.ndarray) -> np.ndarray:
+        return sum(self.has(keys, k).astype(np.int64) << k for k in range(5))
+
+
 def _levels(values: np.ndarray) -> np.ndarray:
     return (np.arange(values.sum()) - np.repeat(np.cumsum(values) - values, values) + 1).astype(np.uint64)
 
@@ -144,33 +165,39 @@ def opened(table: pa.Table, name: str) -> Filter:
 
 
 def block_of(keys: np.ndarray, n: int) -> np.ndarray:
-    """Which of ``n`` equal ranges each key is in."""
-    return (((keys >> np.uint64(40)) * np.uint64(n)) >> np.uint64(24)).astype(np.int64)
+    """Which of ``n`` equal ranges each key is in, by its first 16 bits."""
+    return (((keys >> np.uint64(48)) * np.uint64(n)) >> np.uint64(16)).astype(np.int64)
+
+
+def inner(keys: np.ndarray) -> np.ndarray:
+    """The next 32 bits of each key, which stand for it in its range."""
+    return (keys >> np.uint64(16)).astype(np.uint32)
+
+
+def widened(keys: np.ndarray) -> np.ndarray:
+    """Keys of a filter from what ``inner`` returns, with room for levels between them."""
+    return keys.astype(np.uint64) << np.uint64(32)
+
+
+def cut(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The values as bytes, in parts from each of ``starts`` on."""
+    values = np.ascontiguousarray(values)
+    ends = np.append(starts, len(values)) * values.itemsize
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values)])
 
 
 def packed(keys: np.ndarray, n: int, **columns: np.ndarray) -> pa.Table:
-    """The keys and their ``columns`` as one row for each of ``n`` ranges, with all its values as bytes.
+    """Sorted keys and their ``columns`` as one row for each of ``n`` ranges, with all its values as bytes.
 
     So a shuffle moves a few long rows instead of one for each n-gram.
     """
-    order = np.argsort(keys)
-    keys = keys[order]
     block = block_of(keys, n)
     starts = np.flatnonzero(np.diff(block, prepend=-1))
-    cut = lambda values: pa.array([part.tobytes() for part in np.split(values, starts[1:])] if len(starts) else [], pa.binary())
-    return pa.table({"block": block[starts], "keys": cut(keys), **{name: cut(values[order]) for name, values in columns.items()}})
+    return pa.table({"block": block[starts], "keys": cut(inner(keys), starts), **{name: cut(values, starts) for name, values in columns.items()}})
 
 
 def unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.concatenate([np.frombuffer(part.as_buffer(), kind) for part in table[name]])
-
-
-def merged(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys, the sum of each one's values, and a place where it stood."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    starts = np.flatnonzero(np.concatenate((keys[:1] == keys[:1], keys[1:] != keys[:-1])))
-    return keys[starts], np.add.reduceat(values[order], starts) if len(starts) else values, order[starts]
+    return np.concatenate([np.zeros(0, kind), *(np.frombuffer(part.as_buffer(), kind) for part in table[name])])
 
 
 def filter_row(block: pa.ChunkedArray, held: Filter) -> pa.Table:
@@ -181,9 +208,10 @@ def blocks(entries: DataFrame, n: int) -> Blocks:
     """Filter over ``entries`` (key, value) in ``n`` ranges of keys."""
 
     def build(table: pa.Table) -> pa.Table:
-        return filter_row(table["block"], Filter(table["key"].to_numpy().view(np.uint64), table["value"].to_numpy()))
+        keys = widened(inner(table["key"].to_numpy().view(np.uint64)))
+        return filter_row(table["block"], Filter(keys, table["value"].to_numpy()))
 
-    return Blocks(stored(entries.withColumn("block", F.expr(f"shiftright(shiftrightunsigned(key, 40) * {n}L, 24)"))
+    return Blocks(stored(entries.withColumn("block", F.expr(f"shiftright(shiftrightunsigned(key, 48) * {n}L, 16)"))
                          .groupBy("block").applyInArrow(build, "block long, filter binary"), "filter"), range(n))
 
 
@@ -203,15 +231,63 @@ class Model:
     longer: list[tuple[Blocks, Blocks]]  # for each length from two words on: levels of n-grams, and shares of contexts
 
 
+def _squeezed(places: np.ndarray) -> bytes:
+    """Places as compressed bytes: first the lowest byte of each, then the next ones, which are mostly alike."""
+    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _coded(texts: DataFrame, learn: Column) -> DataFrame:
+    """Texts of about a million words in each row, so that they are split into words only once.
+
+    Returns row, ids, learn and lengths (of each text), their distinct words' hashes and each word's place among these.
+    """
+
+    def code(batches):
+        row = TaskContext.get().partitionId() << 40
+        for part in portions(batches, PORTION):
+            part = part.combine_chunks()
+            words, lengths = words_of(part["text"].combine_chunks())
+            hashes = np.fromiter(map(xxh3_64_intdigest, words.dictionary.cast(pa.binary()).to_pylist()), np.uint64, len(words.dictionary))
+            learnt = part["learn"].to_numpy().astype(bool)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row]), pa.ListArray.from_arrays(pa.array([0, len(part)], pa.int32()), part["doc_id"].combine_chunks()),
+                 *[pa.array([x], pa.binary()) for x in (learnt.tobytes(), lengths.tobytes(), hashes.tobytes(), _squeezed(words.indices.to_numpy()))]],
+                ["row", "ids", "learn", "lengths", "words", "places"])
+            row += len(part)
+
+    ids = F.col("doc_id").cast("long") if "doc_id" in texts.columns else F.lit(None).cast("long")
+    return stored(texts.select(ids.alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), "text").transform(
+        map_texts, code, "row long, ids array<long>, learn binary, lengths binary, words binary, places binary"), "texts")
+
+
+def _decoded(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct word hashes, each word's place among them, text lengths, and each word's place in its text."""
+    lengths = np.frombuffer(row["lengths"], np.int64)
+    n = int(lengths.sum())
+    at = np.frombuffer(pa.decompress(row["places"], 4 * n, codec="zstd"), np.uint8).reshape(4, n).T.copy().view("<u4")[:, 0]
+    return np.frombuffer(row["words"], np.uint64), at, lengths, np.arange(n) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist())
+
+
+def _learnt(row: dict, lengths: np.ndarray) -> np.ndarray:
+    """Whether each word is in a text to learn from."""
+    return np.repeat(np.frombuffer(row["learn"], bool), lengths)
+
+
 def _counted(texts: DataFrame) -> DataFrame:
     """How often each word occurs: word, n."""
 
     def count(batches):
-        for _, words, _, _, _ in gathered(batches, 3_000_000):
-            words, n = np.unique(words, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
+        for row in _rows(batches):
+            words, at, lengths, _ = _decoded(row)
+            n = np.bincount(at[_learnt(row, lengths)], minlength=len(words))
+            yield pa.RecordBatch.from_arrays([pa.array(words[n > 0].view(np.int64)), pa.array(n[n > 0])], ["word", "n"])
 
-    return texts.select("text").transform(map_texts, count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return (texts.select("learn", "lengths", "words", "places").mapInArrow(count, "word long, n long")
+            .groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def _held(texts: DataFrame, order: int, shorter: Blocks) -> tuple[Blocks, Blocks]:
@@ -219,41 +295,54 @@ def _held(texts: DataFrame, order: int, shorter: Blocks) -> tuple[Blocks, Blocks
     n = len(shorter.parts)
 
     def count(batches):
-        for _, words, _, _, place in gathered(batches, 2_000_000):
-            context = words
+        for row in _rows(batches):
+            words, at, lengths, place = _decoded(row)
+            context = words = words[at]
             for _ in range(order - 2):
                 context = longer(context, words)
-            use = np.flatnonzero(place >= order - 1)
-            keys, times, at = merged(longer(context, words)[use], np.ones(len(use), np.int64))
-            yield from packed(keys, n, contexts=context[use[at] - 1], counts=times.astype(np.uint32)).to_batches()
+            use = np.flatnonzero((place >= order - 1) & _learnt(row, lengths))
+            keys, context = longer(context, words)[use], context[use - 1]
+            places, starts = grouped(keys)
+            times, first = np.diff(np.append(starts, len(keys))), places[starts]
+            context = context[first]
+            yield from packed(keys[first], n, ranges=(context >> np.uint64(48)).astype(np.uint16), contexts=inner(context),
+                              counts=times.astype(np.uint32)).to_batches()
 
     def build(table: pa.Table) -> pa.Table:
-        contexts = unpacked(table, "contexts", np.uint64)
-        keys, counts, at = merged(unpacked(table, "keys", np.uint64), unpacked(table, "counts", np.uint32).astype(np.int64))
-        use = counts >= LEAST
-        levels = level(counts[use])
-        of, sums, _ = merged(contexts[at[use]], STEP ** levels.astype(float))
-        known = packed(of, n, sums=sums)
-        own = filter_row(table["block"], Filter(keys[use], levels))
+        keys = widened(unpacked(table, "keys", np.uint32))
+        places, starts = grouped(keys)
+        counts = np.add.reduceat(unpacked(table, "counts", np.uint32)[places], starts, dtype=np.int64)
+        use, first = counts >= LEAST, places[starts]
+        first, levels = first[use], level(counts[use])
+        own = filter_row(table["block"], Filter(keys[first], levels))
+        contexts = ((unpacked(table, "ranges", np.uint16)[first].astype(np.uint64) << np.uint64(48))
+                    | (unpacked(table, "contexts", np.uint32)[first].astype(np.uint64) << np.uint64(16)))
+        places, starts = grouped(contexts)
+        sums = np.add.reduceat(STEP ** levels[places].astype(float), starts) if len(starts) else np.zeros(0)
+        known = packed(contexts[places[starts]], n, sums=sums)
         none = lambda k: pa.nulls(k, pa.binary())
         return pa.concat_tables([own.append_column("keys", none(1)).append_column("sums", none(1)),
                                  pa.table({"block": known["block"], "filter": none(len(known)), "keys": known["keys"], "sums": known["sums"]})])
 
     def shares(held: pa.Table, table: pa.Table) -> pa.Table:
-        if not len(table):
-            return table.select(["block", "keys"]).rename_columns(["block", "filter"])
-        keys, sums, _ = merged(unpacked(table, "keys", np.uint64), unpacked(table, "sums", np.float64))
+        if not len(table) or not len(held):
+            return pa.table({"block": pa.array([], pa.int64()), "filter": pa.array([], pa.binary())})
+        keys = widened(unpacked(table, "keys", np.uint32))
+        places, starts = grouped(keys)
+        sums, keys = np.add.reduceat(unpacked(table, "sums", np.float64)[places], starts), keys[places[starts]]
         share = np.ceil(sums / STEP ** opened(held, "filter").values(keys).astype(float) * SHARES - 1e-9)
-        return filter_row(table["block"], Filter(keys, np.maximum(share, 1).astype(np.int64)))
+        # Both counts are rounded down by less than a step, so no share is over 1.25.
+        return filter_row(table["block"], ShareFilter(keys, np.clip(share, 1, 31).astype(np.int64)))
 
-    counted = texts.select("text").transform(map_texts, count, "block long, keys binary, contexts binary, counts binary")
+    counted = texts.select("learn", "lengths", "words", "places").mapInArrow(
+        count, "block long, keys binary, ranges binary, contexts binary, counts binary")
     built = stored(counted.groupBy("block").applyInArrow(build, "block long, filter binary, keys binary, sums binary"), "grams")
     contexts = built.where("filter is null").select("block", "keys", "sums")
     contexts = shorter.table.groupBy("block").cogroup(contexts.groupBy("block")).applyInArrow(shares, "block long, filter binary")
     return Blocks(built.where("filter is not null").select("block", "filter"), shorter.parts), Blocks(stored(contexts, "contexts"), shorter.parts)
 
 
-def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block: int = 1 << 22) -> Model:
+def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block: int = 1 << 21) -> Model:
     """Count the n-grams of all ``texts`` (column text; null counts as empty).
 
     The count of every word stays in a distributed table; the words that make up at
@@ -263,6 +352,10 @@ def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block:
     ``block`` tokens. It holds an n-gram's count on a logarithmic scale, and for a context the
     share of it that the filter's longer n-grams account for, by their counts on that scale.
     """
+    return _trained(_coded(texts, F.lit(True)), order, common_words, block)
+
+
+def _trained(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block: int = 1 << 21) -> Model:
     vocabulary = stored(_counted(texts), "vocabulary")
     tokens, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     table = vocabulary.where(F.col("n") * F.lit(common_words) >= tokens).toArrow()
@@ -277,71 +370,45 @@ def train(texts: DataFrame, order: int = 3, common_words: int = 1 << 22, block:
     return Model(vocabulary, tokens, distinct, words[rank], table["n"].to_numpy()[rank], single, held)
 
 
-def squeezed(places: np.ndarray) -> bytes:
-    """Places as compressed bytes: first the lowest byte of each, then the next ones, which are mostly alike."""
-    return pa.compress(places.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
-
-
-def _coded(docs: DataFrame, size: int) -> DataFrame:
-    """Texts of about ``size`` words in each row: row, ids, lengths, their distinct word hashes and each word's place among these."""
-
-    def code(batches):
-        row = TaskContext.get().partitionId() << 40
-        for ids, found, _, lengths, _ in gathered(batches, size):
-            words, at = np.unique(found, return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([row]), pa.ListArray.from_arrays(pa.array([0, len(ids)], pa.int32()), ids),
-                 *[pa.array([x], pa.binary()) for x in (lengths.astype(np.int64).tobytes(), words.tobytes(), squeezed(at))]],
-                ["row", "ids", "lengths", "words", "places"])
-            row += len(ids)
-
-    return stored(docs.select(F.col("doc_id").cast("long"), "text").transform(
-        map_texts, code, "row long, ids array<long>, lengths binary, words binary, places binary"), "texts")
-
-
-def _decoded(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct word hashes, each word's place among them, text lengths, and each word's place in its text."""
-    lengths = np.frombuffer(row["lengths"], np.int64)
-    n = int(lengths.sum())
-    at = np.frombuffer(pa.decompress(row["places"], 4 * n, codec="zstd"), np.uint8).reshape(4, n).T.copy().view("<u4")[:, 0]
-    return np.frombuffer(row["words"], np.uint64), at, lengths, np.arange(n) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-
-
 def _looked_up(texts: DataFrame, order: int, levels: Blocks, shares: Blocks | None) -> DataFrame:
     """Levels, and shares as contexts, of the distinct n-grams of ``order`` words in each row of ``texts``.
 
-    Returns row, block, length, levels and shares, with one byte for each n-gram by order of keys.
+    Returns row, length, block, n and found: of ``n`` n-grams by order of keys, compressed, first a byte
+    for each one's level and then one for each one's share.
     """
     n = len(levels.parts)
 
     def ask(batches):
-        for row in (row for batch in batches for k in range(batch.num_rows) for row in batch.slice(k, 1).to_pylist()):
+        for row in _rows(batches):
             own, at, _, place = _decoded(row)
-            keys = words = own[at]
-            for _ in range(order - 1):
-                keys = longer(keys, words)
-            asked = packed(distinct_of(keys[place >= order - 1]), n)
-            yield from asked.append_column("row", pa.array([row["row"]] * len(asked), pa.int64())).to_batches()
+            keys = own
+            if order > 1:
+                keys = words = own[at]
+                for _ in range(order - 1):
+                    keys = longer(keys, words)
+                keys = keys[place >= order - 1]
+            places, starts = grouped(keys)
+            asked = packed(keys[places[starts]], n)
+            yield from asked.append_column("row", pa.array(np.full(len(asked), row["row"]))).to_batches()
 
     def read(held: pa.Table, asked: pa.Table) -> pa.Table:
-        if not len(asked):
-            return pa.table({"row": asked["row"], "block": asked["block"], "levels": asked["keys"], "shares": asked["keys"]})
-        keys = unpacked(asked, "keys", np.uint64)
+        keys = widened(unpacked(asked, "keys", np.uint32))
         found = np.zeros((2, len(keys)), np.uint8)  # the largest count has 196 levels
         if len(held):
             found[0] = opened(held, "filter").values(keys)
             if held["shares"][0].is_valid:
                 known = np.flatnonzero(found[0])
-                found[1, known] = np.minimum(opened(held, "shares").values(keys[known]), 255)
-        ends = np.cumsum([len(part.as_buffer()) // 8 for part in asked["keys"]])[:-1]
-        cut = lambda values: pa.array([part.tobytes() for part in np.split(values, ends)], pa.binary())
-        return pa.table({"row": asked["row"], "block": asked["block"], "levels": cut(found[0]), "shares": cut(found[1])})
+                found[1, known] = opened(held, "shares").values(keys[known])
+        sizes = pc.binary_length(asked["keys"]).to_numpy().astype(np.int64) // 4
+        ends = np.cumsum(sizes)
+        parts = [pa.compress(found[:, end - size:end].tobytes(), codec="zstd", asbytes=True) for end, size in zip(ends, sizes)]
+        return pa.table({"row": asked["row"], "block": asked["block"], "n": sizes, "found": pa.array(parts, pa.binary())})
 
     asked = texts.select("row", "lengths", "words", "places").mapInArrow(ask, "block long, keys binary, row long")
     held = (levels.table.withColumn("shares", F.lit(None).cast("binary")) if shares is None else
             levels.table.join(shares.table.withColumnRenamed("filter", "shares"), "block", "left"))
     return stored(held.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(
-        read, "row long, block long, levels binary, shares binary").withColumn("length", F.lit(order)), "levels")
+        read, "row long, block long, n long, found binary").withColumn("length", F.lit(order)), "levels")
 
 
 def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
@@ -354,47 +421,55 @@ def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
     after the context without the first word. Common words are scored at once; the
     counts of all others are joined to them by word. Repeated rows give repeated scores.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.counts))
+    return _scored(_coded(docs, F.lit(False)), model, trust)
+
+
+def train_and_score(docs: DataFrame, learn: Column) -> tuple[Model, DataFrame]:
+    """``train`` on the texts for which ``learn`` holds and ``score`` all, with each text split into words once."""
+    texts = _coded(docs, learn)
+    model = _trained(texts)
+    return model, _scored(texts, model)
+
+
+def _scored(texts: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast((model.words, model.counts))
     total, orders = model.tokens + 0.1 * (model.distinct + 1), len(model.longer) + 1
-    texts = _coded(docs, 1 << 20)
     levels, shares = [model.single, *[own for own, _ in model.longer]], [*[contexts for _, contexts in model.longer], None]
     held = reduce(DataFrame.unionByName, [_looked_up(texts, k, *pair) for k, pair in enumerate(zip(levels, shares), 1)])
 
     def mix(texts: pa.Table, held: pa.Table) -> pa.Table:
         words, counts = shared.value
         row = texts.to_pylist()[0]
-        own_words, at, lengths, place = _decoded(row)
-        found, at = own_words[at], find(words, own_words)[at]
-        starts = np.cumsum(lengths) - lengths
+        own, at, lengths, place = _decoded(row)
+        found, starts = own[at], np.cumsum(lengths) - lengths
         held = held.sort_by([("length", "ascending"), ("block", "ascending")])
+        scale = STEP ** np.arange(-255.0, 256.0)
+
+        def looked_up(keys: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+            replies = held.filter(pc.equal(held["length"], length)).select(["n", "found"]).to_pylist()
+            parts = [np.frombuffer(pa.decompress(r["found"], 2 * r["n"], codec="zstd"), np.uint8).reshape(2, -1) for r in replies]
+            return tuple(np.concatenate([np.zeros((2, 0), np.uint8), *parts], axis=1)[:, numbers(*grouped(keys))])
 
-        def looked_up(keys: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-            own, use = held.filter(pc.equal(held["length"], order)), np.flatnonzero(place >= order - 1)
-            result = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64)
-            if len(use):
-                back = np.unique(keys[use], return_inverse=True)[1]
-                for column, name in zip(result, ("levels", "shares")):
-                    column[use] = unpacked(own, name, np.uint8)[back]
-            return result
-
-        common = at >= 0
-        plain = np.where(common, (counts[at] + 0.1) / total, 1.0) if len(counts) else np.ones(len(found))
+        common = find(words, own)
+        plain = np.where(common >= 0, (counts[common] + 0.1) / total, 1.0) if len(counts) else np.ones(len(own))
+        base, common = np.log10(plain)[at], (common >= 0)[at]
         # A word's probability is chance + rest * its plain one, which only follows by join if it isn't common.
-        chance, rest = np.where(common, plain, 0.0), np.where(common, 0.0, 1.0)
-        keys, (known, shares) = found, looked_up(found, 1)
+        chance, rest = np.where(common, plain[at], 0.0), np.where(common, 0.0, 1.0)
+        keys, (known, shares) = found, (x[at] for x in looked_up(own, 1))
         for n in range(2, orders + 1):
-            after = np.flatnonzero((place >= n - 1) & (np.roll(known, 1) > 0))
-            keys = longer(keys, found)
-            next_levels, next_shares = looked_up(keys, n)
-            levels, left = next_levels[after], shares[after - 1]
-            ratio = np.where(levels > 0, np.minimum(1.0, STEP ** (levels - known[after - 1]).astype(float)), 0.0)
+            keys, use = longer(keys, found), np.flatnonzero(place >= n - 1)
+            levels, next_shares = looked_up(keys[use], n)
+            after = known[use - 1] > 0
+            use, levels, next_shares = use[after], levels[after], next_shares[after]
+            left = shares[use - 1] / SHARES
+            ratio = np.where(levels > 0, np.minimum(1.0, scale[255 + levels.astype(np.int64) - known[use - 1]]), 0.0)
             # Rounded counts can add up to more than the context's; its successors then share one.
-            ratio /= np.maximum(left / SHARES, 1.0)
-            left = 1 - trust * np.minimum(left, SHARES) / SHARES
-            chance[after] = trust * ratio + left * chance[after]
-            rest[after] *= left
-            known, shares = np.zeros(len(found), dtype=np.int64), next_shares
-            known[after] = levels
+            ratio /= np.maximum(left, 1.0)
+            left = 1 - trust * np.minimum(left, 1.0)
+            chance[use] = trust * ratio + left * chance[use]
+            rest[use] *= left
+            known, shares = np.zeros((2, len(found)), np.uint8)
+            known[use], shares[use] = levels, next_shares
         rare = np.flatnonzero(~common)
         sums = lambda x: np.add.reduceat(x, starts)
         bounds = np.searchsorted(rare, np.append(starts, len(found)))
@@ -402,10 +477,10 @@ def score(docs: DataFrame, model: Model, trust: float = 0.95) -> DataFrame:
                                              pa.array(rest[rare].astype(np.float32))], ["word", "chance", "rest"])
         return pa.table({
             "row": np.arange(row["row"], row["row"] + len(starts)), "doc_id": pa.array(row["ids"], pa.int64()), "n_tokens": lengths,
-            "known": sums(common.astype(np.int64)), "base": sums(np.log10(plain)), "own": sums(np.log10(np.where(common, chance, 1.0))),
+            "known": sums(common.astype(np.int64)), "base": sums(base), "own": sums(np.log10(np.where(common, chance, 1.0))),
             "rare": pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), others)})
 
-    parts = stored(texts.groupBy("row").cogroup(held.groupBy("row")).applyInArrow(
+    parts = stored(texts.drop("learn").groupBy("row").cogroup(held.groupBy("row")).applyInArrow(
         mix, "row long, doc_id long, n_tokens long, known long, base double, own double, "
              "rare array<struct<word:long,chance:float,rest:float>>"), "parts")
     plain = (F.coalesce("n", F.lit(0)) + 0.1) / F.lit(total)
