@@ -81,6 +81,8 @@ CELL_COLUMNS = {
 }
 
 PAGE = ["statement_id", "page"]
+# A task sorts about this many words at most, whatever the size of the table.
+WORDS_PER_TASK = 1_000_000
 
 
 def _page_window() -> Window:
@@ -123,9 +125,12 @@ def statement_banks(ids: DataFrame, page_text: DataFrame) -> DataFrame:
 def words_by_page(words: DataFrame) -> DataFrame:
     """Words hash-partitioned by (statement_id, page), the partitioning every
     page-level step reuses. Key columns are never NULL; stating it before the
-    shuffle lets every branch share one exchange."""
+    shuffle lets every branch share one exchange. A table with more words than the
+    session's shuffle partitions should hold is dealt into more of them."""
+    parts = words.count() // WORDS_PER_TASK + 1
+    more = [parts] if parts > int(words.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
     return (words.filter(F.col("statement_id").isNotNull() & F.col("page").isNotNull() & F.col("top").isNotNull())
-            .repartition(*PAGE))
+            .repartition(*more, *PAGE))
 
 
 def _header_candidates(words: DataFrame) -> DataFrame:

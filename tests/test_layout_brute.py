@@ -7,6 +7,7 @@ import pytest
 import brute
 from conftest import rows_of, spark_rows
 from ledgerlens import jobs
+from ledgerlens.operators import layout
 from ledgerlens.sources.tables import read_table
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
@@ -175,3 +176,12 @@ def test_raw_landing(spark, case):
     cols = list(want[0].keys())
     got = jobs.raw_landing(spark, case["root"])
     assert spark_rows(got, cols) == rows_of(want, cols)
+
+
+def test_a_large_word_table_is_dealt_into_more_tasks(spark, case, monkeypatch):
+    pages = spark.range(1000).selectExpr("'made up' AS statement_id", "CAST(id AS INT) AS page", "1D AS top")
+    own = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(layout, "WORDS_PER_TASK", 1000 // (own + 5))
+    assert layout.words_by_page(pages).rdd.getNumPartitions() > own
+    monkeypatch.setattr(layout, "WORDS_PER_TASK", len(case["words"]) // (own + 5) + 1)
+    test_lines_by_gap(spark, case)
