@@ -21,7 +21,7 @@ from ledgerlens.llm.jaccard import mixed
 STEP = 1.25  # counts are known up to this factor
 SHARES = 16  # steps in which the share of a context's known successors is held
 PROBES = 5
-BITS = 16  # of the filter, for each entry
+BITS = 20  # of the filter, for each entry
 LEAST = 2  # an n-gram seen less often isn't held
 PORTION = 6 << 20  # bytes of text, about a million words, that are worked on at a time
 
